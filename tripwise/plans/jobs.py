@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
-from tripwise.operators import audit, impact, quality, reports, zones
+from tripwise.operators import audit, impact, imputation, quality, reports, zones
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import job_dir
@@ -341,3 +341,53 @@ def published_feed_months(spark: SparkSession, root: str) -> DataFrame:
     """Fleet and month files the index pages publish, and whether each has landed."""
     inp = C.inputs(spark, root)
     return links.published_feed_months(inp.index_pages, inp.landed_files)
+
+
+# ---------------------------------------------------------------- landed months and imputation
+
+def donor_month_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Uncleaned statistics per file month, both fleets pooled: the imputation donors."""
+    inp = C.inputs(spark, root)
+    return imputation.period_stats(imputation.feed_values(inp.yellow, inp.green))
+
+
+class MissingDonorError(RuntimeError):
+    """A donor file needed to impute a missing month has not landed."""
+
+
+def impute_missing_december(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """If the target month has not landed, blend its statistics from the donor months; stored.
+
+    Checks the landing listing first: when the month is present the stored table
+    is empty; when a donor file is absent the job fails before computing anything.
+    """
+    inp = C.inputs(spark, root)
+    missing = links.missing_periods(inp.landed_files, (cfg.target_period,)).count() > 0
+    values = imputation.feed_values(inp.yellow, inp.green)
+    result = imputation.impute_period(values, cfg.donor_weights)
+    if missing:
+        wanted = imputation.donor_files([p for p, _ in cfg.donor_weights])
+        names = spark.createDataFrame([(f,) for f in wanted], "file_name string")
+        absent = [r.file_name for r in names.join(inp.landed_files, "file_name", "left_anti").collect()]
+        if absent:
+            raise MissingDonorError(f"donor files not landed: {sorted(absent)}")
+    else:
+        result = result.where(F.lit(False))
+    return _store(spark, "impute_missing_december", "imputed_december_2025", result)
+
+
+def missing_month_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Forecast each requested month that has not landed from the monthly history."""
+    inp = C.inputs(spark, root)
+    stats = imputation.period_stats(imputation.feed_values(inp.yellow, inp.green))
+    forecast = imputation.forecast_period(stats, cfg.target_period)
+    gone = links.missing_periods(inp.landed_files, (cfg.target_period,))
+    return forecast.join(gone, "period", "left_semi")
+
+
+def feed_gap_report(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per fleet and month: landed copies, smallest landed size and rows delivered."""
+    inp = C.inputs(spark, root)
+    rows = (inp.yellow.select(F.lit("yellow").alias("fleet"), "source_file")
+            .unionByName(inp.green.select(F.lit("green").alias("fleet"), "source_file")))
+    return imputation.feed_gap(inp.landed_files, rows, cfg.gap_first_month, cfg.gap_last_month)
