@@ -9,20 +9,28 @@ from pyspark.sql.window import Window
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
 
-PAID = F.col("congestion_surcharge") > 0
-LEAKING = F.col("congestion_surcharge").isNull() | (F.col("congestion_surcharge") <= 0)
+
+
+def paid():
+    """The trip paid a positive congestion surcharge."""
+    return F.col("congestion_surcharge") > 0
+
+
+def leaking():
+    """The trip paid no positive surcharge: null, zero or negative."""
+    return F.col("congestion_surcharge").isNull() | (F.col("congestion_surcharge") <= 0)
 
 
 def leakage_trips(entering: DataFrame) -> DataFrame:
     """Entering trips whose surcharge is null, zero or negative."""
-    return entering.where(LEAKING)
+    return entering.where(leaking())
 
 
 def compliance_stats(entering: DataFrame) -> DataFrame:
     """One row: entering trips, and those that paid (null when there are none)."""
     return entering.agg(
         F.count(F.lit(1)).alias("total_entering"),
-        F.sum(F.when(PAID, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("compliant_trips"),
+        F.sum(F.when(paid(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias("compliant_trips"),
     )
 
 
@@ -46,7 +54,7 @@ def monthly_leakage(leakage: DataFrame) -> DataFrame:
 def monthly_compliance_rate(entering: DataFrame) -> DataFrame:
     """Per pickup month and fleet: entering, compliant, leaking and the compliance rate."""
     return (entering.groupBy(X.month_start().alias("month"), "taxi_type")
-            .agg(F.count(F.lit(1)).alias("entering"), X.count_if(PAID).alias("compliant"))
+            .agg(F.count(F.lit(1)).alias("entering"), X.count_if(paid()).alias("compliant"))
             .select("month", "taxi_type", "entering", "compliant",
                     (F.col("entering") - F.col("compliant")).alias("leaking"),
                     (F.col("compliant") / F.col("entering")).alias("compliance_rate")))
@@ -55,7 +63,7 @@ def monthly_compliance_rate(entering: DataFrame) -> DataFrame:
 def leakage_rate_by_pickup(entering: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per pickup location: entering, leaking, leakage rate, with borough and zone name."""
     counts = (entering.groupBy("pickup_loc")
-              .agg(F.count(F.lit(1)).alias("entering"), X.count_if(LEAKING).alias("leaking")))
+              .agg(F.count(F.lit(1)).alias("entering"), X.count_if(leaking()).alias("leaking")))
     names = bounded_broadcast(lookup.select(F.col("LocationID").cast("int").alias("pickup_loc"),
                                             F.col("Borough").alias("borough"), F.col("Zone").alias("zone")))
     return (counts.join(names, "pickup_loc", "left")
@@ -79,7 +87,7 @@ def hourly_zone_entries(entering: DataFrame) -> DataFrame:
     return (entering.groupBy(F.year("pickup_time").alias("year"),
                              X.weekday_sunday0().alias("weekday"),
                              F.hour("pickup_time").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("entries"), X.count_if(PAID).alias("paid")))
+            .agg(F.count(F.lit(1)).alias("entries"), X.count_if(paid()).alias("paid")))
 
 
 def cbd_fee_coverage(entering: DataFrame, fee_col: str = "cbd_congestion_fee") -> DataFrame:

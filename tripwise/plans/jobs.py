@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
 from tripwise.operators import audit, impact, imputation, quality, reports, zones
+from tripwise.plans import build, incremental
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import job_dir
@@ -351,10 +352,6 @@ def donor_month_stats(spark: SparkSession, root: str) -> DataFrame:
     return imputation.period_stats(imputation.feed_values(inp.yellow, inp.green))
 
 
-class MissingDonorError(RuntimeError):
-    """A donor file needed to impute a missing month has not landed."""
-
-
 def impute_missing_december(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """If the target month has not landed, blend its statistics from the donor months; stored.
 
@@ -362,16 +359,9 @@ def impute_missing_december(spark: SparkSession, root: str, cfg: JobConfig = DEF
     is empty; when a donor file is absent the job fails before computing anything.
     """
     inp = C.inputs(spark, root)
-    missing = links.missing_periods(inp.landed_files, (cfg.target_period,)).count() > 0
-    values = imputation.feed_values(inp.yellow, inp.green)
-    result = imputation.impute_period(values, cfg.donor_weights)
-    if missing:
-        wanted = imputation.donor_files([p for p, _ in cfg.donor_weights])
-        names = spark.createDataFrame([(f,) for f in wanted], "file_name string")
-        absent = [r.file_name for r in names.join(inp.landed_files, "file_name", "left_anti").collect()]
-        if absent:
-            raise MissingDonorError(f"donor files not landed: {sorted(absent)}")
-    else:
+    missing = build.check_imputation(inp, cfg)
+    result = imputation.impute_period(imputation.feed_values(inp.yellow, inp.green), cfg.donor_weights)
+    if not missing:
         result = result.where(F.lit(False))
     return _store(spark, "impute_missing_december", "imputed_december_2025", result)
 
@@ -391,3 +381,32 @@ def feed_gap_report(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) ->
     rows = (inp.yellow.select(F.lit("yellow").alias("fleet"), "source_file")
             .unionByName(inp.green.select(F.lit("green").alias("fleet"), "source_file")))
     return imputation.feed_gap(inp.landed_files, rows, cfg.gap_first_month, cfg.gap_last_month)
+
+
+# ---------------------------------------------------------------- stored tables and incremental runs
+
+def overwrite_clean_trips(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Store clean trips partitioned by pickup month, replacing the last run; read them back."""
+    inp = C.inputs(spark, root)
+    out = job_dir(spark, "overwrite_clean_trips")
+    write_output(C.clean(inp, cfg).withColumn("month", X.month_start()), out, "clean_trips", ["month"])
+    return read_output(spark, out, "clean_trips").select(*CLEAN_COLUMNS, "month")
+
+
+def incremental_feed_ingest(spark: SparkSession, root: str, batch_size: int = 8) -> DataFrame:
+    """Append landed feed files to the unified table, a batch at a time, resumably."""
+    inp = C.inputs(spark, root)
+    table = f"{job_dir(spark, 'incremental_feed_ingest')}/{incremental.state_name(root)}"
+    return incremental.ingest_feed_files(spark, inp.yellow, inp.green, inp.landed_files, table, batch_size)
+
+
+def upsert_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, batch_size: int = 8) -> DataFrame:
+    """Keep the monthly KPI table current by merging the months each batch of files touches."""
+    inp = C.inputs(spark, root)
+    table = f"{job_dir(spark, 'upsert_monthly_kpis')}/{incremental.state_name(root)}"
+    return incremental.upsert_monthly_kpis(spark, inp.yellow, inp.green, inp.landed_files, table, cfg, batch_size)
+
+
+def build_all_outputs(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Run the whole job to the sixteen stored tables; one row per table with its row count."""
+    return build.build_outputs(spark, C.inputs(spark, root), job_dir(spark, "build_all_outputs"), cfg)
