@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -128,3 +128,41 @@ def trend_series(monthly: DataFrame, leakage: DataFrame, tipping: DataFrame) ->
                           "month", "total_trips", "total_revenue", "congestion_revenue",
                           "leakage_trips", "leakage_revenue", "avg_tip_ratio")
             .orderBy("seq"))
+
+
+def _long(df: DataFrame, panel: str, item: Column, metrics: list[str]) -> DataFrame:
+    """Stack ``metrics`` of ``df`` into rows ``panel, item, metric, value``."""
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return df.select(F.lit(panel).alias("panel"), item.cast("string").alias("item"), F.inline(cells))
+
+
+def dashboard_figures(monthly: DataFrame, zone_counts: DataFrame, leakage: DataFrame, heatmap: DataFrame,
+                      border: DataFrame, tipping: DataFrame, rain: DataFrame,
+                      year: int = 2025, before: int = 2024, after: int = 2025, k: int = 10) -> DataFrame:
+    """Every figure of the dashboard page as rows ``panel, item, metric, value``.
+
+    Panels: headline KPIs of ``year``, the before/after comparison (absent unless
+    both years have months), monthly trend, top revenue zones, leakage by month,
+    the weekday-by-hour speed grid, the border effect, tipping by month and daily
+    rain demand. Inputs are the stored summary tables, each small.
+    """
+    speed_metrics = [f"h{h:02d}" for h in HOURS]
+    parts = [
+        _long(yearly_kpis(monthly, year), "kpis", F.lit(str(year)),
+              ["total_trips", "total_revenue", "congestion_revenue", "avg_distance"]),
+        _long(before_after(monthly, before, after), "before_after", F.lit(f"{before}-{after}"),
+              ["after_trips", "trips_change_pct", "after_revenue", "revenue_change_pct",
+               "after_avg_duration", "duration_change"]),
+        _long(monthly, "trend", F.col("month"), ["total_trips", "total_revenue", "congestion_revenue"]),
+        _long(top_revenue_zones(zone_counts, k), "top_revenue_zones", F.col("pickup_loc"),
+              ["rank", "trip_count", "revenue"]),
+        _long(leakage, "leakage", F.col("month"), ["leakage_trips", "leakage_revenue"]),
+        _long(velocity_matrix(heatmap), "velocity", F.col("weekday"), speed_metrics),
+        _long(border, "border_effect", F.col("dropoff_loc"), ["trips_2024", "trips_2025", "percent_change"]),
+        _long(tipping, "tipping", F.col("month"), ["avg_surcharge", "avg_tip_ratio"]),
+        _long(rain, "rain", F.col("trip_date"), ["rainy", "trip_count"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
-from tripwise.operators import audit, impact, imputation, quality, reports, zones
+from tripwise.operators import approx, audit, impact, imputation, models, quality, reports, zones
 from tripwise.plans import build, incremental
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
-from tripwise.session import job_dir
+from tripwise.session import ensure_checkpoint_dir, job_dir
 from tripwise.sources import links, weather
 from tripwise.sources.outputs import read_output, write_output
 
@@ -410,3 +410,71 @@ def upsert_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT
 def build_all_outputs(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Run the whole job to the sixteen stored tables; one row per table with its row count."""
     return build.build_outputs(spark, C.inputs(spark, root), job_dir(spark, "build_all_outputs"), cfg)
+
+
+# ---------------------------------------------------------------- estimates and models
+
+def approx_speed_quantiles(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Median and 90th percentile speed of zone pickups by weekday and hour (sketch)."""
+    inp = C.inputs(spark, root)
+    return approx.speed_quantiles(C.clean(inp, cfg), C.zone(inp, cfg))
+
+
+def approx_fare_quantiles(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Fare percentiles per month and fleet (sketch)."""
+    return approx.fare_quantiles(C.clean(C.inputs(spark, root), cfg))
+
+
+def approx_distinct_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Distinct pickup/drop-off pairs per month (HyperLogLog++)."""
+    return approx.distinct_routes(C.clean(C.inputs(spark, root), cfg))
+
+
+def approx_top_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, support: float = 0.005) -> DataFrame:
+    """Routes carrying at least ``support`` of all clean trips, with their counts.
+
+    Route counts are aggregated once and checkpointed to the shared folder; the
+    total is read from that small table and the threshold applied to it.
+    """
+    ensure_checkpoint_dir(spark)
+    counts = approx.route_counts(C.clean(C.inputs(spark, root), cfg)).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return approx.heavy_routes(counts, total, support)
+
+
+def sampled_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
+                         fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """Monthly KPIs estimated from a random sample of clean trips."""
+    return approx.sampled_monthly_kpis(C.clean(C.inputs(spark, root), cfg), fraction, seed)
+
+
+def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Least-squares rain effect on daily clean trips, controlling for weekday."""
+    return models.rain_regression(_rain_days(spark, C.inputs(spark, root), cfg))
+
+
+def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, horizon: int = 14) -> DataFrame:
+    """Daily trip forecasts for the days after the last observed day."""
+    inp = C.inputs(spark, root)
+    w = impact.weather_in_range(weather.flatten_weather(inp.weather_payloads), cfg.weather_start, cfg.weather_end)
+    return models.demand_forecast(_rain_days(spark, inp, cfg), w, horizon, cfg.weather_start, cfg.weather_end)
+
+
+def fare_outlier_model(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Clean trips whose fare departs far from the fare their distance, duration, zones and time predict."""
+    inp = C.inputs(spark, root)
+    return models.fare_outliers(C.clean(inp, cfg), inp.zone_lookup)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Rebuild the stored summaries, then compute every dashboard figure from them."""
+    out = job_dir(spark, "dashboard_refresh")
+    build.build_outputs(spark, C.inputs(spark, root), out, cfg)
+
+    def load(name):
+        return read_output(spark, out, name)
+
+    return reports.dashboard_figures(load("monthly_kpis"), load("dashboard_zone_counts"), load("dashboard_leakage"),
+                                     load("velocity_heatmap"), load("border_effect"), load("crowding_out"),
+                                     load("rain_tax"), cfg.after_year, cfg.before_year, cfg.after_year,
+                                     cfg.top_revenue_k)

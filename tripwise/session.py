@@ -44,3 +44,11 @@ def output_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """Stable folder of one job's outputs; each run replaces what the last run wrote."""
     return f"{output_root(spark)}/{job}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; returns that folder."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
