@@ -51,12 +51,10 @@ def weekday_sunday0(ts: str | Column = "pickup_time") -> Column:
     return (F.dayofweek(col(ts)) - F.lit(1)).cast("int")
 
 
-def year_start(year: int) -> Column:
-    return F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-
-
 def ts_literal(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A wall-clock literal. Built from text: a Python datetime literal would be a zoned
+    timestamp and would shift by the session time zone when cast."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def since_year(ts: str | Column, year: int) -> Column:
