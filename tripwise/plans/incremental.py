@@ -76,6 +76,13 @@ def _log(spark: SparkSession, path: str, files: list[str], batch: int) -> None:
 INGEST_SCHEMA = T.StructType(TRIP_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 
 
+def ingest_batch(yellow: DataFrame, green: DataFrame, files: list[str], table: str) -> None:
+    """Write the rows of ``files`` into the unified table, replacing any earlier copy of them."""
+    rows = unified_trips(yellow.where(F.col("source_file").isin(files)),
+                         green.where(F.col("source_file").isin(files)), keep=("source_file",))
+    _write_files(rows, f"{table}/data")
+
+
 def ingest_feed_files(spark: SparkSession, yellow: DataFrame, green: DataFrame, landed: DataFrame,
                       table: str, batch_size: int = 4, max_batches: int | None = None) -> DataFrame:
     """Append pending feed files to the unified table at ``table``; return the committed rows.
@@ -83,16 +90,14 @@ def ingest_feed_files(spark: SparkSession, yellow: DataFrame, green: DataFrame,
     ``max_batches`` stops the run early (as an interrupted run would); calling
     again resumes with the first file not yet logged.
     """
-    data, log = f"{table}/data", f"{table}/_done"
+    log = f"{table}/_done"
     done = _done_files(spark, log)
     pending = [f for f in file_order(yellow, green, landed) if f not in done]
     next_batch = _read_log(spark, log).agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
     for i, files in enumerate(_batches(pending, batch_size)):
         if max_batches is not None and i >= max_batches:
             break
-        rows = unified_trips(yellow.where(F.col("source_file").isin(files)),
-                             green.where(F.col("source_file").isin(files)), keep=("source_file",))
-        _write_files(rows, data)
+        ingest_batch(yellow, green, files, table)
         _log(spark, log, files, next_batch + i)
     return committed_rows(spark, table)
 
@@ -143,6 +148,38 @@ def merge_partials(partials: DataFrame) -> DataFrame:
             .select(*[f.name for f in KPI_SCHEMA.fields]))
 
 
+def merge_kpi_batch(spark: SparkSession, yellow: DataFrame, green: DataFrame, files: list[str], table: str,
+                    cfg: JobConfig = DEFAULT) -> None:
+    """Store the partials of ``files`` and rewrite the KPI rows of the months they touch.
+
+    Months are recomputed from the partials of logged files plus this batch's
+    files, so replaying a batch writes the same partials and the same months.
+    """
+    parts, kpis, log = f"{table}/partials", f"{table}/kpis", f"{table}/_done"
+    unified = unified_trips(yellow.where(F.col("source_file").isin(files)),
+                            green.where(F.col("source_file").isin(files)), keep=("source_file",),
+                            where=X.since_year("pickup_time", cfg.clean_since_year))
+    clean = quality.clean_trips(quality.with_trip_metrics(unified), cfg.max_mph, cfg.min_minutes, cfg.short_fare)
+    _write_files(kpi_partials(clean), parts)
+    stored = spark.read.schema(PARTIAL_SCHEMA).parquet(parts)
+    touched = stored.where(F.col("source_file").isin(files)).select("month").distinct()
+    logged = _read_log(spark, log).select("source_file").unionByName(
+        spark.createDataFrame([(f,) for f in files], "source_file string"))
+    merged = merge_partials(stored.join(F.broadcast(logged), "source_file", "left_semi")
+                            .join(touched, "month", "left_semi"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(kpis))
+
+
+def stored_kpis(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        out = spark.read.schema(KPI_SCHEMA).parquet(f"{table}/kpis")
+    except AnalysisException:
+        out = spark.createDataFrame([], KPI_SCHEMA)
+    return out.select("month", "total_trips", "total_revenue", "congestion_revenue",
+                      "avg_distance", "avg_duration_minutes")
+
+
 def upsert_monthly_kpis(spark: SparkSession, yellow: DataFrame, green: DataFrame, landed: DataFrame,
                         table: str, cfg: JobConfig = DEFAULT, batch_size: int = 4,
                         max_batches: int | None = None) -> DataFrame:
@@ -153,31 +190,13 @@ def upsert_monthly_kpis(spark: SparkSession, yellow: DataFrame, green: DataFrame
     received so far and overwrites just those month partitions of the KPI table.
     Replaying a batch rewrites identical partials and months, so it is harmless.
     """
-    parts, kpis, log = f"{table}/partials", f"{table}/kpis", f"{table}/_done"
+    log = f"{table}/_done"
     done = _done_files(spark, log)
     pending = [f for f in file_order(yellow, green, landed) if f not in done]
     next_batch = _read_log(spark, log).agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
     for i, files in enumerate(_batches(pending, batch_size)):
         if max_batches is not None and i >= max_batches:
             break
-        unified = unified_trips(yellow.where(F.col("source_file").isin(files)),
-                                green.where(F.col("source_file").isin(files)), keep=("source_file",),
-                                where=X.since_year("pickup_time", cfg.clean_since_year))
-        clean = quality.clean_trips(quality.with_trip_metrics(unified), cfg.max_mph, cfg.min_minutes,
-                                    cfg.short_fare)
-        _write_files(kpi_partials(clean), parts)
-        stored = spark.read.schema(PARTIAL_SCHEMA).parquet(parts)
-        touched = stored.where(F.col("source_file").isin(files)).select("month").distinct()
-        logged = _read_log(spark, log).select("source_file").unionByName(
-            spark.createDataFrame([(f,) for f in files], "source_file string"))
-        merged = merge_partials(stored.join(F.broadcast(logged), "source_file", "left_semi")
-                                .join(touched, "month", "left_semi"))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(kpis))
+        merge_kpi_batch(spark, yellow, green, files, table, cfg)
         _log(spark, log, files, next_batch + i)
-    try:
-        out = spark.read.schema(KPI_SCHEMA).parquet(kpis)
-    except AnalysisException:
-        out = spark.createDataFrame([], KPI_SCHEMA)
-    return out.select("month", "total_trips", "total_revenue", "congestion_revenue",
-                      "avg_distance", "avg_duration_minutes")
+    return stored_kpis(spark, table)
