@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_CHECKED = "_tripwise_broadcast_checked"
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after proving the side has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows of the dimension (never the
     fact table). A larger side is returned unhinted, so Spark plans a shuffled
-    join for it instead of shipping it to every task.
+    join for it instead of shipping it to every task. The returned DataFrame is
+    marked, so passing it again costs no second check; projections of it keep
+    the hint.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    if getattr(dim, _CHECKED, False):
+        return dim
+    out = F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    setattr(out, _CHECKED, True)
+    return out

@@ -33,7 +33,7 @@ def border_zones(lookup: DataFrame, zone: DataFrame, borough: str = "Manhattan")
 
 
 def _ids(zone: DataFrame, name: str) -> DataFrame:
-    return bounded_broadcast(zone.select(F.col("LocationID").alias(name)))
+    return bounded_broadcast(zone).select(F.col("LocationID").alias(name))
 
 
 def entering_zone(trips: DataFrame, zone: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def entering_zone(trips: DataFrame, zone: DataFrame) -> DataFrame:
     A null or unknown pickup id counts as outside (anti join keeps it); a null
     dropoff id is never inside (semi join drops it). Semi joins never multiply rows.
     """
+    zone = bounded_broadcast(zone)
     out = trips.join(_ids(zone, "pickup_loc"), "pickup_loc", "left_anti")
     out = out.join(_ids(zone, "dropoff_loc"), "dropoff_loc", "left_semi")
     return out.select(*trips.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
+from tripwise.functions.joins import bounded_broadcast
 from tripwise.operators import quality, zones
 from tripwise.sources.feeds import unified_trips
 from tripwise.sources.tables import Inputs, load_inputs
@@ -35,11 +36,13 @@ def ghosts(inp: Inputs, cfg: JobConfig = DEFAULT) -> DataFrame:
 
 
 def zone(inp: Inputs, cfg: JobConfig = DEFAULT) -> DataFrame:
-    return zones.congestion_zone(inp.zone_lookup, cfg.zone_borough, cfg.zone_exclude)
+    """The zone ids, size-checked once for broadcasting."""
+    return bounded_broadcast(zones.congestion_zone(inp.zone_lookup, cfg.zone_borough, cfg.zone_exclude))
 
 
 def border(inp: Inputs, cfg: JobConfig = DEFAULT) -> DataFrame:
-    return zones.border_zones(inp.zone_lookup, zone(inp, cfg), cfg.zone_borough)
+    """The border ids, size-checked once for broadcasting."""
+    return bounded_broadcast(zones.border_zones(inp.zone_lookup, zone(inp, cfg), cfg.zone_borough))
 
 
 def entering(inp: Inputs, cfg: JobConfig = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
