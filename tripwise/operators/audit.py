@@ -98,3 +98,14 @@ def cbd_fee_coverage(entering: DataFrame, fee_col: str = "cbd_congestion_fee") -
                  X.count_if(fee > 0).alias("fee_positive"),
                  X.count_if(fee <= 0).alias("fee_zero_or_less"),
                  X.count_if(fee.isNull()).alias("fee_null")))
+
+
+def leakage_by_dropoff(entering: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per drop-off location inside the zone: entering trips, unpaid ones, their share, and the zone name."""
+    counts = (entering.groupBy("dropoff_loc")
+              .agg(F.count(F.lit(1)).alias("entering"), X.count_if(leaking()).alias("leaking")))
+    names = bounded_broadcast(lookup.select(F.col("LocationID").cast("int").alias("dropoff_loc"),
+                                            F.col("Zone").alias("zone")))
+    return (counts.join(names, "dropoff_loc", "left")
+            .select("dropoff_loc", "zone", "entering", "leaking",
+                    (F.col("leaking") / F.col("entering")).alias("leakage_rate")))

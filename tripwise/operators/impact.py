@@ -162,3 +162,32 @@ def zone_flow_matrix(clean: DataFrame) -> DataFrame:
     return (clean.groupBy(X.month_start().alias("month"), "pickup_loc", "dropoff_loc")
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
                  F.avg(X.duration_minutes(X.trip_seconds())).alias("avg_duration_minutes")))
+
+
+def tipping_by_payment(clean: DataFrame) -> DataFrame:
+    """Per pickup month and payment type: trips with a positive fare, tipped trips and mean tip ratio.
+
+    Card tips are recorded and cash tips are not, so the payment mix moves the
+    mean tip ratio independently of any surcharge effect.
+    """
+    t = clean.where(F.col("fare") > 0)
+    return (t.groupBy(X.month_start().alias("month"), "payment_type")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 X.count_if(F.col("tip_amount") > 0).alias("tipped"),
+                 F.avg(F.col("tip_amount") / F.col("fare")).alias("avg_tip_ratio")))
+
+
+def airport_fee_coverage(trips: DataFrame, lookup: DataFrame, service_zone: str = "Airports") -> DataFrame:
+    """Per pickup month: trips starting or ending in an airport zone, by the sign of ``Airport_fee``."""
+    airports = bounded_broadcast(lookup.where(F.col("service_zone") == service_zone)
+                                 .select(F.col("LocationID").cast("int").alias("_id")))
+    at_pickup = trips.join(airports.select(F.col("_id").alias("pickup_loc")), "pickup_loc", "left_semi")
+    at_dropoff = (trips.join(airports.select(F.col("_id").alias("pickup_loc")), "pickup_loc", "left_anti")
+                  .join(airports.select(F.col("_id").alias("dropoff_loc")), "dropoff_loc", "left_semi"))
+    fee = F.col("Airport_fee")
+    return (at_pickup.unionByName(at_dropoff)
+            .groupBy(X.month_start().alias("month"))
+            .agg(F.count(F.lit(1)).alias("airport_trips"),
+                 X.count_if(fee > 0).alias("fee_positive"),
+                 X.count_if(fee <= 0).alias("fee_zero_or_less"),
+                 X.count_if(fee.isNull()).alias("fee_null")))

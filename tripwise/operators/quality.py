@@ -131,3 +131,13 @@ def misdated_trips(raw: DataFrame, fleet: str) -> DataFrame:
 __all__ = ["CLEAN_COLUMNS", "with_trip_metrics", "since_year", "is_ghost", "ghost_trips",
            "clean_trips", "prepared_trips", "ghost_rule_breakdown", "feed_quality",
            "duplicate_rows", "misdated_trips"]
+
+
+def refund_rows(raw: DataFrame, fleet: str) -> DataFrame:
+    """Per source file: rows, refund rows (negative total) and the amount they take back."""
+    refund = F.col("total_amount") < 0
+    return (raw.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("rows"), X.count_if(refund).alias("refund_rows"),
+                 F.sum(F.when(refund, F.col("total_amount"))).alias("refund_total"))
+            .select("source_file", F.lit(FLEETS[fleet].key).alias("fleet"), "rows", "refund_rows",
+                    (F.col("refund_rows") / F.col("rows")).alias("refund_share"), "refund_total"))

@@ -21,6 +21,7 @@ from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import ensure_checkpoint_dir, job_dir
 from tripwise.sources import links, weather
+from tripwise.sources.feeds import normalize_feed
 from tripwise.sources.outputs import read_output, write_output
 
 
@@ -478,3 +479,34 @@ def dashboard_refresh(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT)
                                      load("velocity_heatmap"), load("border_effect"), load("crowding_out"),
                                      load("rain_tax"), cfg.after_year, cfg.before_year, cfg.after_year,
                                      cfg.top_revenue_k)
+
+
+# ---------------------------------------------------------------- further audit views
+
+def leakage_by_dropoff_zone(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per drop-off location inside the zone: how many entries paid no surcharge."""
+    inp = C.inputs(spark, root)
+    return audit.leakage_by_dropoff(C.entering(inp, cfg), inp.zone_lookup)
+
+
+def payment_tipping_split(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Monthly tipping of clean trips by payment type."""
+    return impact.tipping_by_payment(C.clean(C.inputs(spark, root), cfg, keep=("payment_type",)))
+
+
+def airport_fee_coverage(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Monthly clean yellow trips at airport zones by whether they carry an airport fee.
+
+    Only the yellow feed has an ``Airport_fee`` column.
+    """
+    inp = C.inputs(spark, root)
+    yellow = normalize_feed(inp.yellow, "yellow", keep=("Airport_fee",))
+    prepared = quality.with_trip_metrics(quality.since_year(yellow, cfg.clean_since_year))
+    clean = quality.clean_trips(prepared, cfg.max_mph, cfg.min_minutes, cfg.short_fare)
+    return impact.airport_fee_coverage(clean, inp.zone_lookup)
+
+
+def refund_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed feed file: refund rows (negative totals), their share and amount."""
+    inp = C.inputs(spark, root)
+    return quality.refund_rows(inp.yellow, "yellow").unionByName(quality.refund_rows(inp.green, "green"))
