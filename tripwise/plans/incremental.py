@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
+from tripwise.functions.joins import bounded_broadcast
 from tripwise.operators import quality
 from tripwise.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripwise.sources.feeds import unified_trips
@@ -109,7 +110,7 @@ def committed_rows(spark: SparkSession, table: str) -> DataFrame:
         data = spark.read.schema(INGEST_SCHEMA).parquet(f"{table}/data")
     except AnalysisException:
         return spark.createDataFrame([], INGEST_SCHEMA)
-    return data.join(F.broadcast(log), "source_file", "left_semi").select(*TRIP_COLUMNS, "source_file")
+    return data.join(bounded_broadcast(log), "source_file", "left_semi").select(*TRIP_COLUMNS, "source_file")
 
 
 # Mergeable per-(file, month) partial sums of the monthly KPIs.
@@ -165,7 +166,7 @@ def merge_kpi_batch(spark: SparkSession, yellow: DataFrame, green: DataFrame, fi
     touched = stored.where(F.col("source_file").isin(files)).select("month").distinct()
     logged = _read_log(spark, log).select("source_file").unionByName(
         spark.createDataFrame([(f,) for f in files], "source_file string"))
-    merged = merge_partials(stored.join(F.broadcast(logged), "source_file", "left_semi")
+    merged = merge_partials(stored.join(bounded_broadcast(logged), "source_file", "left_semi")
                             .join(touched, "month", "left_semi"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(kpis))

@@ -10,8 +10,16 @@ def output_path(root: str, name: str) -> str:
 
 
 def write_output(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as ``<root>/<name>``, replacing the previous run's table entirely."""
+    """Write ``df`` as ``<root>/<name>``, replacing the previous run's table entirely.
+
+    A partitioned write is rebalanced on the partition columns first: adaptive
+    execution then splits large partitions and merges small ones, so each
+    partition folder gets a few well-sized files instead of one small file per
+    task that happened to hold a few of its rows.
+    """
     path = output_path(root, name)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
