@@ -28,6 +28,14 @@ from tripwise.sources.feeds import normalize_feed
 from tripwise.streaming.sources import feed_stream, unified_stream
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A sink's table, or an empty one when no micro-batch has written it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -49,14 +57,16 @@ def stream_clean_trips(spark: SparkSession, paths: dict[str, str], out: str, che
     """
     prepared = _prepared_stream(spark, paths, cfg, files_per_trigger)
     rule = quality.is_ghost(cfg.max_mph, cfg.min_minutes, cfg.short_fare)
+    schema = None
     for name, cond in (("clean_trips", ~rule), ("audit_log", rule)):
-        q = (prepared.where(cond).withColumn("month", X.month_start())
-             .writeStream.format("parquet").partitionBy("month")
+        rows = prepared.where(cond).withColumn("month", X.month_start())
+        schema = rows.schema
+        q = (rows.writeStream.format("parquet").partitionBy("month")
              .option("checkpointLocation", f"{checkpoint}/{name}")
              .trigger(availableNow=True)
              .start(f"{out}/{name}"))
         _run(q)
-    return spark.read.parquet(f"{out}/clean_trips").select(*CLEAN_COLUMNS)
+    return _read_or_empty(spark, f"{out}/clean_trips", schema).select(*CLEAN_COLUMNS)
 
 
 def _upsert_months(path: str):
@@ -88,12 +98,13 @@ def stream_monthly_kpis(spark: SparkSession, paths: dict[str, str], out: str, ch
     """
     prepared = _prepared_stream(spark, paths, cfg, files_per_trigger)
     clean = prepared.where(~quality.is_ghost(cfg.max_mph, cfg.min_minutes, cfg.short_fare))
-    q = (monthly_kpis(clean).writeStream.outputMode("update")
+    kpis = monthly_kpis(clean)
+    q = (kpis.writeStream.outputMode("update")
          .foreachBatch(_upsert_months(f"{out}/monthly_kpis"))
          .option("checkpointLocation", f"{checkpoint}/monthly_kpis")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/monthly_kpis").select(*KPI_COLUMNS)
+    return _read_or_empty(spark, f"{out}/monthly_kpis", kpis.schema).select(*KPI_COLUMNS)
 
 
 def _entering_stream(spark, paths, zone: DataFrame, cfg: JobConfig, files_per_trigger):
@@ -115,7 +126,8 @@ def stream_leakage_counts(spark: SparkSession, paths: dict[str, str], zone: Data
          .option("checkpointLocation", f"{checkpoint}/leakage_counts")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/leakage_counts").select("month", "entering", "compliant", "leaking")
+    return _read_or_empty(spark, f"{out}/leakage_counts", counts.schema).select(
+        "month", "entering", "compliant", "leaking")
 
 
 def stream_hourly_zone_entries(spark: SparkSession, paths: dict[str, str], zone: DataFrame, out: str,
@@ -135,7 +147,7 @@ def stream_hourly_zone_entries(spark: SparkSession, paths: dict[str, str], zone:
          .option("checkpointLocation", f"{checkpoint}/hourly_zone_entries")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{out}/hourly_zone_entries")
+    return _read_or_empty(spark, f"{out}/hourly_zone_entries", counts.schema)
 
 
 def _dedup_writer(path: str, columns: list[str]):
@@ -185,9 +197,8 @@ def stream_dedup_trips(spark: SparkSession, paths: dict[str, str], out: str, che
              .option("checkpointLocation", f"{checkpoint}/dedup_{fleet}")
              .trigger(availableNow=True).start())
         _run(q)
-        stored = spark.read.schema(T.StructType(
+        stored = _read_or_empty(spark, target, T.StructType(
             [f for f in schema.fields if f.name != "source_file"]
-            + [T.StructField("source_file", T.StringType()), T.StructField("batch_id", T.LongType())]
-        )).parquet(target)
+            + [T.StructField("source_file", T.StringType()), T.StructField("batch_id", T.LongType())]))
         parts.append(normalize_feed(stored, fleet, keep=("source_file",)))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
