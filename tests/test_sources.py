@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from html_anchors import wanted_links
 from tripwise.sources import links, weather

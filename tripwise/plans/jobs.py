@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
-from tripwise.operators import approx, audit, impact, imputation, models, quality, reports, zones
+from tripwise.operators import approx, audit, impact, imputation, models, quality, reports
 from tripwise.plans import build, incremental
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS

@@ -77,6 +77,11 @@ ZONE_LOOKUP_SCHEMA = _struct([
     ("LocationID", I), ("Borough", S), ("Zone", S), ("service_zone", S),
 ])
 
+# Stored weather responses, download index pages and the landing-folder listing.
+WEATHER_RESPONSES_SCHEMA = _struct([("fetch_id", L), ("fetched_at", TS), ("payload", S)])
+INDEX_PAGES_SCHEMA = _struct([("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)])
+LANDED_FILES_SCHEMA = _struct([("path", S), ("file_name", S), ("size_bytes", L), ("landed_at", TS)])
+
 # Shape of a stored weather response: two parallel daily arrays. The extra string
 # field receives the raw text of responses that are not valid JSON.
 CORRUPT_FIELD = "_corrupt_payload"

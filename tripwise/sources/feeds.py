@@ -53,7 +53,7 @@ def read_trip_files(spark: SparkSession, paths_by_fleet: dict[str, list[str] | s
             *[F.col(n) for n, _ in _VALUE_FIELDS],
             F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"),
         ))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b), parts).select(*TRIP_FILE_COLUMNS)
 
 
 def normalize_feed(raw: DataFrame, fleet: str, keep: tuple[str, ...] = ()) -> DataFrame:

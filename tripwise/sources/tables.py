@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.schema import GREEN_SCHEMA, YELLOW_SCHEMA
+from tripwise.schema import (GREEN_SCHEMA, INDEX_PAGES_SCHEMA, LANDED_FILES_SCHEMA, WEATHER_RESPONSES_SCHEMA,
+                             YELLOW_SCHEMA, ZONE_LOOKUP_SCHEMA)
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,29 +17,50 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """Lazy handles on the raw inputs of one run."""
+    """Lazy handles on the raw inputs of one run.
 
-    yellow: DataFrame
-    green: DataFrame
-    zone_lookup: DataFrame
-    weather_payloads: DataFrame
-    index_pages: DataFrame
-    landed_files: DataFrame
+    A table is opened (its files listed) on first use only, with its declared
+    schema, so a job pays only for the tables it reads and no footer is read to
+    infer a schema. Feeds declare location ids as long, so ids stored as int32
+    or int64 come back as long either way.
+    """
 
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._open: dict[str, DataFrame] = {}
 
-def load_inputs(spark: SparkSession, root: str) -> Inputs:
-    """Open every input table under ``root``; nothing is read until an action runs.
+    def _table(self, name: str, schema) -> DataFrame:
+        if name not in self._open:
+            self._open[name] = self._spark.read.schema(schema).parquet(table_path(self._root, name))
+        return self._open[name]
 
-    Feeds are read with their declared schemas, so location ids stored as int32
-    or int64 come back as long either way.
-    """
-    return Inputs(
-        yellow=spark.read.schema(YELLOW_SCHEMA).parquet(table_path(root, "yellow_feed")),
-        green=spark.read.schema(GREEN_SCHEMA).parquet(table_path(root, "green_feed")),
-        zone_lookup=read_table(spark, root, "zone_lookup"),
-        weather_payloads=read_table(spark, root, "weather_payloads"),
-        index_pages=read_table(spark, root, "index_pages"),
-        landed_files=read_table(spark, root, "landed_files"),
-    )
+    @property
+    def yellow(self) -> DataFrame:
+        return self._table("yellow_feed", YELLOW_SCHEMA)
+
+    @property
+    def green(self) -> DataFrame:
+        return self._table("green_feed", GREEN_SCHEMA)
+
+    @property
+    def zone_lookup(self) -> DataFrame:
+        return self._table("zone_lookup", ZONE_LOOKUP_SCHEMA)
+
+    @property
+    def weather_payloads(self) -> DataFrame:
+        return self._table("weather_payloads", WEATHER_RESPONSES_SCHEMA)
+
+    @property
+    def index_pages(self) -> DataFrame:
+        return self._table("index_pages", INDEX_PAGES_SCHEMA)
+
+    @property
+    def landed_files(self) -> DataFrame:
+        return self._table("landed_files", LANDED_FILES_SCHEMA)
+
+
+def load_inputs(spark: SparkSession, root: str) -> Inputs:
+    """Handles on every input table under ``root``; nothing is listed or read until used."""
+    return Inputs(spark, root)
