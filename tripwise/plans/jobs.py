@@ -315,9 +315,8 @@ def velocity_matrix(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) ->
 def monthly_trend_series(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """One ordered monthly series of KPIs, leakage and tipping."""
     inp = C.inputs(spark, root)
-    clean = C.clean(inp, cfg)
     leak = audit.monthly_leakage(audit.leakage_trips(C.entering(inp, cfg)))
-    return reports.trend_series(reports.monthly_kpis(clean), leak, impact.tipping_summary(clean))
+    return reports.trend_series(reports.monthly_kpis_and_tipping(C.clean(inp, cfg)), leak)
 
 
 # ---------------------------------------------------------------- index pages and the landing folder

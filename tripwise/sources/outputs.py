@@ -9,16 +9,19 @@ def output_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_output(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+def write_output(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
+                 compact: bool = True) -> str:
     """Write ``df`` as ``<root>/<name>``, replacing the previous run's table entirely.
 
-    A partitioned write is rebalanced on the partition columns first: adaptive
-    execution then splits large partitions and merges small ones, so each
-    partition folder gets a few well-sized files instead of one small file per
-    task that happened to hold a few of its rows.
+    A partitioned write is rebalanced on the partition columns first (an
+    optimized write): adaptive execution splits large partitions and merges
+    small ones, so each partition folder gets a few well-sized files rather than
+    one small file from every task that held some of its rows, at the price of
+    shuffling the rows once. ``compact=False`` keeps the input's task layout,
+    which suits inputs already laid out by the partition columns.
     """
     path = output_path(root, name)
-    if partition_by:
+    if partition_by and compact:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
