@@ -98,15 +98,28 @@ def feed_quality(raw: DataFrame, fleet: str, lookup: DataFrame) -> DataFrame:
                     "pickup_outside_file_month", "nonpositive_fare", "null_surcharge", "ghost"))
 
 
-def duplicate_rows(raw: DataFrame, fleet: str) -> DataFrame:
+def duplicate_rows(raw: DataFrame, fleet: str, candidate_limit: int = 2_000_000) -> DataFrame:
     """Per source file: groups of verbatim repeated rows and the surplus copies.
 
-    Rows are grouped on every source column (nulls match nulls). The first
-    aggregation combines copies map-side, so a heavily repeated row costs one
-    partial count per task, not one shuffled row per copy.
+    Rows are equal when every source column is equal (nulls match nulls). Most
+    rows are unique, so shuffling every full row to find the few repeats wastes
+    the network. The search runs in two phases instead:
+
+    1. Count rows per (file, 64-bit hash of the whole row), shuffling only the
+       hash; partial aggregation collapses heavily repeated rows map-side.
+    2. Keep the (file, hash) pairs seen more than once (the true repeats plus
+       rare hash collisions), broadcast them after a size check, and group only
+       the matching rows on every column for the exact answer.
+
+    If the candidates exceed ``candidate_limit`` rows the second phase joins
+    without a broadcast; the result is exact either way.
     """
     cols = raw.columns
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    hashed = raw.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    candidates = (hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("source_file", "_h"))
+    repeats = hashed.join(bounded_broadcast(candidates, candidate_limit), ["source_file", "_h"], "left_semi")
+    copies = repeats.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return (copies.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("duplicate_groups"),
                  F.sum(F.col("copies") - 1).alias("surplus_rows"))

@@ -187,3 +187,14 @@ def dashboard_figures(monthly: DataFrame, zone_counts: DataFrame, leakage: DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def report_series(table: DataFrame, columns: list[str], by: str = "month", descending: bool = False) -> DataFrame:
+    """A report table projected to ``columns`` and ordered by ``by`` (ties by the other columns).
+
+    Used last, on small summary tables: monthly series ascending, locations by
+    trip count descending.
+    """
+    key = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
+    rest = [F.col(c).asc_nulls_last() for c in columns if c != by]
+    return table.select(*columns).orderBy(key, *rest)
