@@ -43,6 +43,17 @@ def clean_trips(trips: DataFrame, max_mph: float = 65.0, min_minutes: float = 1.
     return trips.where(~is_ghost(max_mph, min_minutes, short_fare))
 
 
+def with_verdict(prepared: DataFrame, max_mph: float = 65.0, min_minutes: float = 1.0,
+                 short_fare: float = 20.0, ghost: str = "audit_log", clean: str = "clean_trips") -> DataFrame:
+    """Label each row ``ghost`` or ``clean`` in a ``verdict`` column; rows whose rule is null are dropped.
+
+    One labelled table lets a single scan feed both the audit log and the clean trips.
+    """
+    rule = is_ghost(max_mph, min_minutes, short_fare)
+    verdict = F.when(rule, F.lit(ghost)).when(~rule, F.lit(clean))
+    return prepared.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
+
+
 def prepared_trips(unified: DataFrame, since: int = 2023) -> DataFrame:
     """Unified trips in scope for cleaning, with metrics: the input of both splits."""
     return with_trip_metrics(since_year(unified, since))

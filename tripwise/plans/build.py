@@ -18,7 +18,7 @@ from tripwise.operators import audit, impact, imputation, quality, reports, zone
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.sources import links, weather
 from tripwise.sources.feeds import unified_trips
-from tripwise.sources.outputs import read_output, write_output
+from tripwise.sources.outputs import read_output, read_split, write_output, write_split
 from tripwise.sources.tables import Inputs
 
 OUTPUT_NAMES = [
@@ -27,7 +27,10 @@ OUTPUT_NAMES = [
     "dashboard_zone_counts", "dashboard_leakage", "q1_yellow_green", "border_effect",
     "velocity_heatmap", "crowding_out", "rain_tax",
 ]
-TRIP_TABLES = {"unified_trips", "audit_log", "clean_trips", "leakage_trips"}
+TRIP_TABLES = {"unified_trips", "leakage_trips"}
+# The audit log and the clean trips are written together, as trips/verdict=<name>.
+SPLIT = "trips"
+SPLIT_TABLES = {"audit_log", "clean_trips"}
 
 
 class MissingDonorError(RuntimeError):
@@ -62,9 +65,12 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
 
     unified = store("unified_trips", unify(inp)).select(*TRIP_COLUMNS)
     prepared = quality.with_trip_metrics(quality.since_year(unified, cfg.clean_since_year))
-    store("audit_log", quality.ghost_trips(prepared, cfg.max_mph, cfg.min_minutes, cfg.short_fare))
-    clean = store("clean_trips", quality.clean_trips(prepared, cfg.max_mph, cfg.min_minutes,
-                                                     cfg.short_fare)).select(*CLEAN_COLUMNS)
+    # One pass writes both the audit log and the clean trips (see write_split).
+    labelled = quality.with_verdict(prepared, cfg.max_mph, cfg.min_minutes, cfg.short_fare).withColumn(
+        "month", X.month_start())
+    write_split(labelled, out, SPLIT, "verdict", ["month"])
+    schema = labelled.drop("verdict").schema
+    clean = read_split(spark, out, SPLIT, "verdict", "clean_trips", schema).select(*CLEAN_COLUMNS)
 
     zone = store("congestion_zone", zones.congestion_zone(inp.zone_lookup, cfg.zone_borough, cfg.zone_exclude))
     entering = zones.entering_zone(quality.since_year(clean, cfg.audit_since_year), zone)
@@ -88,7 +94,12 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
     write_output(daily_weather, out, "weather_daily")
     store("rain_tax", impact.rain_demand(impact.daily_trips(clean), read_output(spark, out, "weather_daily")))
 
-    counts = [(name, read_output(spark, out, name).count()) for name in OUTPUT_NAMES]
+    def stored(name: str) -> DataFrame:
+        if name in SPLIT_TABLES:
+            return read_split(spark, out, SPLIT, "verdict", name, schema)
+        return read_output(spark, out, name)
+
+    counts = [(name, stored(name).count()) for name in OUTPUT_NAMES]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 

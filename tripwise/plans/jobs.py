@@ -22,7 +22,7 @@ from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import ensure_checkpoint_dir, job_dir
 from tripwise.sources import links, weather
 from tripwise.sources.feeds import normalize_feed
-from tripwise.sources.outputs import read_output, write_output
+from tripwise.sources.outputs import read_output, read_split, write_output, write_split
 
 
 def _store(spark: SparkSession, job: str, name: str, df: DataFrame,
@@ -49,11 +49,17 @@ def unify_trip_feeds(spark: SparkSession, root: str) -> DataFrame:
 def ghost_trip_filter(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Split trips since the cleaning year: store the ghost audit log and the clean trips.
 
-    Returns the audit log. A row whose rule is null lands in neither table.
+    One scan labels every row and one write stores both tables, as
+    ``trips/verdict=audit_log`` and ``trips/verdict=clean_trips`` under the job's
+    folder, each partitioned by pickup month. A row whose rule is null lands in
+    neither table. Returns the audit log.
     """
-    inp = C.inputs(spark, root)
-    _store_trips(spark, "ghost_trip_filter", "clean_trips", C.clean(inp, cfg), CLEAN_COLUMNS)
-    return _store_trips(spark, "ghost_trip_filter", "audit_log", C.ghosts(inp, cfg), CLEAN_COLUMNS)
+    out = job_dir(spark, "ghost_trip_filter")
+    labelled = quality.with_verdict(C.prepared(C.inputs(spark, root), cfg), cfg.max_mph, cfg.min_minutes,
+                                    cfg.short_fare).withColumn("month", X.month_start())
+    write_split(labelled, out, "trips", "verdict", ["month"])
+    schema = labelled.drop("verdict").schema
+    return read_split(spark, out, "trips", "verdict", "audit_log", schema).select(*CLEAN_COLUMNS)
 
 
 def clean_trips(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:

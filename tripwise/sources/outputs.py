@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def output_path(root: str, name: str) -> str:
@@ -33,3 +35,27 @@ def write_output(df: DataFrame, root: str, name: str, partition_by: list[str] |
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reload a stored table."""
     return spark.read.parquet(output_path(root, name))
+
+
+
+def write_split(df: DataFrame, root: str, name: str, label: str, partition_by: list[str] | None = None) -> None:
+    """Write one DataFrame as several tables in a single pass, one per value of ``label``.
+
+    Rows land in ``<root>/<name>/<label>=<value>/``, and each such folder is a
+    table of its own (partitioned by ``partition_by``), so splitting one scan
+    into several outputs reads the input once. Read a table with :func:`read_split`.
+    """
+    write_output(df, root, name, [label, *(partition_by or [])])
+
+
+def split_path(root: str, name: str, label: str, value: str) -> str:
+    return f"{output_path(root, name)}/{label}={value}"
+
+
+def read_split(spark: SparkSession, root: str, name: str, label: str, value: str,
+               schema: StructType) -> DataFrame:
+    """One table of a split write, read with ``schema``; empty when no row carried ``value``."""
+    try:
+        return spark.read.schema(schema).parquet(split_path(root, name, label, value))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
