@@ -21,8 +21,20 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     marked, so passing it again costs no second check; projections of it keep
     the hint.
     """
-    if getattr(dim, _CHECKED, False):
+    if getattr(dim, _CHECKED, None) is not None:
         return dim
-    out = F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-    setattr(out, _CHECKED, True)
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    out = F.broadcast(dim) if small else dim
+    setattr(out, _CHECKED, small)
+    return out
+
+
+def broadcast_subset(checked: DataFrame, subset: DataFrame) -> DataFrame:
+    """Broadcast ``subset`` (a projection, filter or distinct of ``checked``) when ``checked``
+    was proven small by :func:`bounded_broadcast`; a subset is never larger than its source."""
+    small = getattr(checked, _CHECKED, None)
+    if small is None:
+        return bounded_broadcast(subset)
+    out = F.broadcast(subset) if small else subset
+    setattr(out, _CHECKED, small)
     return out

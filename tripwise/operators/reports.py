@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
+from tripwise.operators.zones import entering_flag, with_zone_flags
 
 
 def _kpi_aggs():
@@ -198,3 +199,30 @@ def report_series(table: DataFrame, columns: list[str], by: str = "month", desce
     key = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
     rest = [F.col(c).asc_nulls_last() for c in columns if c != by]
     return table.select(*columns).orderBy(key, *rest)
+
+
+def monthly_series(clean: DataFrame, zone: DataFrame, audit_since_year: int = 2024) -> DataFrame:
+    """The monthly trend series from a single pass over clean trips.
+
+    KPIs, the tip ratio, and the leaking zone entries (clean trips from
+    ``audit_since_year`` entering the zone without a positive surcharge) are all
+    conditional aggregates of one grouping by month; every month with leakage or
+    tipping rows also has clean trips, so the month set is the same as joining
+    the three separate summaries. Months without leaking entries have null
+    leakage columns.
+    """
+    flagged = with_zone_flags(clean, zone)
+    leak = (entering_flag() & X.since_year("pickup_time", audit_since_year)
+            & (F.col("congestion_surcharge").isNull() | (F.col("congestion_surcharge") <= 0)))
+    ratio = F.when(F.col("fare") > 0, F.col("tip_amount") / F.col("fare"))
+    leaks = X.count_if(leak)
+    m = flagged.groupBy(X.month_start().alias("month")).agg(
+        F.count(F.lit(1)).alias("total_trips"), F.sum("total_amount").alias("total_revenue"),
+        F.sum("congestion_surcharge").alias("congestion_revenue"),
+        F.when(leaks > 0, leaks).alias("leakage_trips"),
+        F.sum(F.when(leak, F.col("total_amount"))).alias("leakage_revenue"),
+        F.avg(ratio).alias("avg_tip_ratio"))
+    return (m.select(F.row_number().over(Window.orderBy("month")).cast("int").alias("seq"),
+                     "month", "total_trips", "total_revenue", "congestion_revenue",
+                     "leakage_trips", "leakage_revenue", "avg_tip_ratio")
+            .orderBy("seq"))

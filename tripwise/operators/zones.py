@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.joins import bounded_broadcast
+from tripwise.functions.joins import bounded_broadcast, broadcast_subset
 
 
 def congestion_zone(lookup: DataFrame, borough: str = "Manhattan",
@@ -56,3 +56,25 @@ def zone_pickups(trips: DataFrame, zone: DataFrame) -> DataFrame:
 def border_dropoffs(trips: DataFrame, border: DataFrame) -> DataFrame:
     """Trips ending in a border zone."""
     return trips.join(_ids(border, "dropoff_loc"), "dropoff_loc", "left_semi").select(*trips.columns)
+
+
+def with_zone_flags(trips: DataFrame, zone: DataFrame) -> DataFrame:
+    """Add ``pickup_in_zone`` and ``dropoff_in_zone`` booleans (false for null or unknown ids).
+
+    Left joins against the distinct zone ids, so no trip row is repeated even if
+    the zone table lists an id twice. Lets one pass compute statistics of
+    entering and non-entering trips together.
+    """
+    checked = bounded_broadcast(zone)
+    ids = broadcast_subset(checked, checked.select("LocationID").distinct())
+    pu = ids.select(F.col("LocationID").alias("pickup_loc"), F.lit(True).alias("pickup_in_zone"))
+    do = ids.select(F.col("LocationID").alias("dropoff_loc"), F.lit(True).alias("dropoff_in_zone"))
+    out = trips.join(pu, "pickup_loc", "left").join(do, "dropoff_loc", "left")
+    return out.select(*trips.columns,
+                      F.coalesce(F.col("pickup_in_zone"), F.lit(False)).alias("pickup_in_zone"),
+                      F.coalesce(F.col("dropoff_in_zone"), F.lit(False)).alias("dropoff_in_zone"))
+
+
+def entering_flag():
+    """Starts outside the zone and ends inside it (needs :func:`with_zone_flags`)."""
+    return ~F.col("pickup_in_zone") & F.col("dropoff_in_zone")

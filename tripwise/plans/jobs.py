@@ -321,8 +321,7 @@ def velocity_matrix(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) ->
 def monthly_trend_series(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """One ordered monthly series of KPIs, leakage and tipping."""
     inp = C.inputs(spark, root)
-    leak = audit.monthly_leakage(audit.leakage_trips(C.entering(inp, cfg)))
-    return reports.trend_series(reports.monthly_kpis_and_tipping(C.clean(inp, cfg)), leak)
+    return reports.monthly_series(C.clean(inp, cfg), C.zone(inp, cfg), cfg.audit_since_year)
 
 
 # ---------------------------------------------------------------- index pages and the landing folder
