@@ -3,17 +3,12 @@
 from __future__ import annotations
 
 import math
-import os
 
 import duckdb
 
 TABLES = ("yellow_feed", "green_feed", "zone_lookup", "weather_payloads", "index_pages", "landed_files")
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:

@@ -42,8 +42,9 @@ def test_dashboard_figures_equal_the_component_queries(spark, data_dir):
     assert len(months) == jobs.compute_monthly_kpis(spark, root).count()
 
 
-def test_download_plan_matches_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_download_plan_matches_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     pages = pq.read_table(f"{root}/index_pages.parquet").to_pylist()
     landed = {r["file_name"] for r in pq.read_table(f"{root}/landed_files.parquet").to_pylist()}
     wanted = {h for _, _, h in wanted_links([(p["page_id"], p["html"]) for p in pages])}
@@ -52,8 +53,9 @@ def test_download_plan_matches_brute_force(spark, data_dir):
     assert got == expected
 
 
-def test_published_months_match_brute_force(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_published_months_match_brute_force(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     pages = pq.read_table(f"{root}/index_pages.parquet").to_pylist()
     landed = {r["file_name"] for r in pq.read_table(f"{root}/landed_files.parquet").to_pylist()}
     pat = re.compile(r"^([a-z]+)_tripdata_(\d{4}-\d{2})\.parquet$")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 
 from html_anchors import wanted_links
 from tripwise.sources import links, weather
@@ -41,8 +43,9 @@ def test_links_match_an_html_parser(spark):
                      "https://x/trip-data/yellow_tripdata_2025-01.parquet"]
 
 
-def test_links_on_stored_pages_match_an_html_parser(spark, data_dir):
-    pages = spark.read.parquet(f"{data_dir}/sf0.01/index_pages.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_links_on_stored_pages_match_an_html_parser(spark, data_dir, folder):
+    pages = spark.read.parquet(f"{data_dir}/{folder}/index_pages.parquet")
     rows = [(r.page_id, r.html) for r in pages.collect()]
     got = sorted(tuple(r) for r in links.extract_links(pages).collect())
     assert got == sorted(wanted_links(rows))
