@@ -98,3 +98,21 @@ def test_results_do_not_depend_on_partitions(spark, data_dir, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     ref = sorted(tuple(r) for r in jobs.monthly_compliance_rate(spark, f"{data_dir}/sf0.001").collect())
     assert got == ref
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_pass_series_equals_joined_summaries(spark, data_dir, folder):
+    from tripwise.operators import impact, reports
+    inp = C.inputs(spark, f"{data_dir}/{folder}")
+    clean, zone = C.clean(inp), C.zone(inp)
+    joined = reports.trend_series(reports.monthly_kpis(clean),
+                                  audit.monthly_leakage(audit.leakage_trips(C.entering(inp))),
+                                  impact.tipping_summary(clean))
+    one = reports.monthly_series(clean, zone)
+    a = sorted(tuple(r) for r in joined.collect())
+    b = sorted(tuple(r) for r in one.collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:3] == y[:3] and x[5] == y[5]
+        for u, v in zip(x[3:], y[3:]):
+            assert (u is None and v is None) or u == pytest.approx(v)

@@ -38,3 +38,14 @@ def broadcast_subset(checked: DataFrame, subset: DataFrame) -> DataFrame:
     out = F.broadcast(subset) if small else subset
     setattr(out, _CHECKED, small)
     return out
+
+
+def checked_small_result(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute a small derived table once, then size-check and broadcast it.
+
+    For small results of expensive plans (fitted coefficients, candidate keys):
+    without caching, the size check and the join would each run the whole plan.
+    The cache holds only the small result; if an executor holding part of it is
+    lost, Spark recomputes that part from the plan, so results stay exact.
+    """
+    return bounded_broadcast(df.cache(), max_rows)

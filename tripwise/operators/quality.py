@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.functions import exprs as X
-from tripwise.functions.joins import bounded_broadcast
+from tripwise.functions.joins import bounded_broadcast, checked_small_result
 from tripwise.sources.feeds import file_month, normalize_feed
 from tripwise.schema import CLEAN_COLUMNS, FLEETS
 
@@ -119,8 +119,9 @@ def duplicate_rows(raw: DataFrame, fleet: str, candidate_limit: int = 2_000_000)
     1. Count rows per (file, 64-bit hash of the whole row), shuffling only the
        hash; partial aggregation collapses heavily repeated rows map-side.
     2. Keep the (file, hash) pairs seen more than once (the true repeats plus
-       rare hash collisions), broadcast them after a size check, and group only
-       the matching rows on every column for the exact answer.
+       rare hash collisions), cache them, broadcast them after a size
+       check, and group only the matching rows on every column for the exact
+       answer.
 
     If the candidates exceed ``candidate_limit`` rows the second phase joins
     without a broadcast; the result is exact either way.
@@ -129,7 +130,7 @@ def duplicate_rows(raw: DataFrame, fleet: str, candidate_limit: int = 2_000_000)
     hashed = raw.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
     candidates = (hashed.groupBy("source_file", "_h").agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") > 1).select("source_file", "_h"))
-    repeats = hashed.join(bounded_broadcast(candidates, candidate_limit), ["source_file", "_h"], "left_semi")
+    repeats = hashed.join(checked_small_result(candidates, candidate_limit), ["source_file", "_h"], "left_semi")
     copies = repeats.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return (copies.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("duplicate_groups"),

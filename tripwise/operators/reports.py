@@ -24,20 +24,6 @@ def monthly_kpis(clean: DataFrame) -> DataFrame:
     return clean.groupBy(X.month_start().alias("month")).agg(*_kpi_aggs())
 
 
-def monthly_kpis_and_tipping(clean: DataFrame) -> DataFrame:
-    """Monthly KPIs plus the tipping summary's two means, from one pass over clean trips.
-
-    ``avg_surcharge`` and ``avg_tip_ratio`` are taken over trips with a tip ratio
-    (fare > 0), exactly as in the tipping summary; months without such trips
-    have them null.
-    """
-    ratio = F.when(F.col("fare") > 0, F.col("tip_amount") / F.col("fare"))
-    return clean.groupBy(X.month_start().alias("month")).agg(
-        *_kpi_aggs(),
-        F.avg(F.when(ratio.isNotNull(), F.col("congestion_surcharge"))).alias("avg_surcharge"),
-        F.avg(ratio).alias("avg_tip_ratio"))
-
-
 def fleet_monthly_kpis(clean: DataFrame) -> DataFrame:
     """The monthly KPIs split by fleet."""
     return clean.groupBy(X.month_start().alias("month"), "taxi_type").agg(*_kpi_aggs())
@@ -132,8 +118,8 @@ def top_revenue_zones(zone_counts: DataFrame, k: int = 10) -> DataFrame:
 def trend_series(monthly: DataFrame, leakage: DataFrame, tipping: DataFrame | None = None) -> DataFrame:
     """One ordered series per month present in any input, numbered from 1.
 
-    ``tipping`` may be omitted when ``monthly`` already carries ``avg_tip_ratio``
-    (see :func:`monthly_kpis_and_tipping`). Each input holds one row per month,
+    ``tipping`` may be omitted when ``monthly`` already carries ``avg_tip_ratio``.
+    Each input holds one row per month,
     so the joins and the numbering run over at most a few hundred rows, however
     many trips produced them.
     """
