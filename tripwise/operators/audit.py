@@ -26,6 +26,17 @@ def leakage_trips(entering: DataFrame) -> DataFrame:
     return entering.where(leaking())
 
 
+def with_payment_verdict(entering: DataFrame) -> DataFrame:
+    """Label entering trips ``compliant`` (surcharge > 0) or ``leaking`` (null, zero or negative)."""
+    return entering.withColumn("verdict", F.when(paid(), F.lit("compliant")).otherwise(F.lit("leaking")))
+
+
+def compliance_row(spark, total_entering: int, compliant: int) -> DataFrame:
+    """The one-row compliance table from two counts; ``compliant_trips`` is null when nothing entered."""
+    return spark.createDataFrame([(total_entering, compliant if total_entering else None)],
+                                 "total_entering bigint, compliant_trips bigint")
+
+
 def compliance_stats(entering: DataFrame) -> DataFrame:
     """One row: entering trips, and those that paid (null when there are none)."""
     return entering.agg(

@@ -27,7 +27,10 @@ OUTPUT_NAMES = [
     "dashboard_zone_counts", "dashboard_leakage", "q1_yellow_green", "border_effect",
     "velocity_heatmap", "crowding_out", "rain_tax",
 ]
-TRIP_TABLES = {"unified_trips", "leakage_trips"}
+TRIP_TABLES = {"unified_trips"}
+# Entering trips are stored split by payment, as entering_trips/verdict=compliant|leaking;
+# the leaking part is the leakage_trips table.
+ENTERING = "entering_trips"
 # The audit log and the clean trips are written together, as trips/verdict=<name>.
 SPLIT = "trips"
 SPLIT_TABLES = {"audit_log", "clean_trips"}
@@ -74,9 +77,14 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
 
     zone = store("congestion_zone", zones.congestion_zone(inp.zone_lookup, cfg.zone_borough, cfg.zone_exclude))
     entering = zones.entering_zone(quality.since_year(clean, cfg.audit_since_year), zone)
-    leaks = store("leakage_trips", audit.leakage_trips(entering)).select(*CLEAN_COLUMNS)
+    # One pass stores the audit population split into compliant and leaking trips.
+    labelled = audit.with_payment_verdict(entering).withColumn("month", X.month_start())
+    write_split(labelled, out, ENTERING, "verdict", ["month"])
+    entering_schema = labelled.drop("verdict").schema
+    leaks = read_split(spark, out, ENTERING, "verdict", "leaking", entering_schema).select(*CLEAN_COLUMNS)
+    paid = read_split(spark, out, ENTERING, "verdict", "compliant", entering_schema).count()
     store("top_leakage_pickups", audit.top_leakage_pickups(leaks, cfg.top_leakage_k))
-    store("compliance_stats", audit.compliance_stats(entering))
+    store("compliance_stats", audit.compliance_row(spark, paid + leaks.count(), paid))
 
     store("monthly_kpis", reports.monthly_kpis(clean))
     store("dashboard_zone_counts", reports.zone_trip_counts(clean))
@@ -97,6 +105,8 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
     def stored(name: str) -> DataFrame:
         if name in SPLIT_TABLES:
             return read_split(spark, out, SPLIT, "verdict", name, schema)
+        if name == "leakage_trips":
+            return read_split(spark, out, ENTERING, "verdict", "leaking", entering_schema)
         return read_output(spark, out, name)
 
     counts = [(name, stored(name).count()) for name in OUTPUT_NAMES]

@@ -124,13 +124,21 @@ def compliance_stats(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -
 def congestion_leakage_audit(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Store leaking trips and compliance counts; return the top leaking pickup locations.
 
-    The leaking trips are stored first and the top-k is computed from the stored
-    table, so the audit reads the feeds twice (once for the counts), not three times.
+    One scan labels the entering trips paid or unpaid and one write stores them
+    as ``entering_trips/verdict=compliant`` and ``.../verdict=leaking`` (the
+    leakage table), partitioned by month. The compliance counts are the two
+    parts' row counts, which Parquet keeps in its footers, and the top-k reads
+    the stored leaking trips.
     """
     job = "congestion_leakage_audit"
-    entering = C.entering(C.inputs(spark, root), cfg)
-    _store(spark, job, "compliance_stats", audit.compliance_stats(entering))
-    leaks = _store_trips(spark, job, "leakage_trips", audit.leakage_trips(entering), CLEAN_COLUMNS)
+    out = job_dir(spark, job)
+    labelled = audit.with_payment_verdict(C.entering(C.inputs(spark, root), cfg)).withColumn("month", X.month_start())
+    write_split(labelled, out, "entering_trips", "verdict", ["month"])
+    schema = labelled.drop("verdict").schema
+    leaks = read_split(spark, out, "entering_trips", "verdict", "leaking", schema).select(*CLEAN_COLUMNS)
+    paid = read_split(spark, out, "entering_trips", "verdict", "compliant", schema).count()
+    leaking = leaks.count()
+    _store(spark, job, "compliance_stats", audit.compliance_row(spark, paid + leaking, paid))
     return _store(spark, job, "top_leakage_pickups", audit.top_leakage_pickups(leaks, cfg.top_leakage_k)) \
         .orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc"))
 
