@@ -212,3 +212,29 @@ def monthly_series(clean: DataFrame, zone: DataFrame, audit_since_year: int = 20
                      "month", "total_trips", "total_revenue", "congestion_revenue",
                      "leakage_trips", "leakage_revenue", "avg_tip_ratio")
             .orderBy("seq"))
+
+
+def location_month_rollup(clean: DataFrame, zone: DataFrame, audit_since_year: int = 2024) -> DataFrame:
+    """Per pickup location and month: trips and revenue, plus leaking zone entries and what they paid.
+
+    One pass over clean trips feeds both dashboard summaries; the result has at
+    most (locations x months) rows, so it is cached and rolled up twice.
+    """
+    flagged = with_zone_flags(clean, zone)
+    leak = (entering_flag() & X.since_year("pickup_time", audit_since_year)
+            & (F.col("congestion_surcharge").isNull() | (F.col("congestion_surcharge") <= 0)))
+    return (flagged.groupBy("pickup_loc", X.month_start().alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+                 X.count_if(leak).alias("leak_trips"),
+                 F.sum(F.when(leak, F.col("total_amount"))).alias("leak_revenue")))
+
+
+def zone_counts_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`zone_trip_counts` from a location-month rollup."""
+    return rollup.groupBy("pickup_loc").agg(F.sum("trips").alias("trip_count"), F.sum("revenue").alias("revenue"))
+
+
+def monthly_leakage_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Monthly leakage (trips and what they paid) from a location-month rollup."""
+    return (rollup.where(F.col("leak_trips") > 0).groupBy("month")
+            .agg(F.sum("leak_trips").alias("leakage_trips"), F.sum("leak_revenue").alias("leakage_revenue")))

@@ -295,8 +295,10 @@ def prepare_dashboard_datasets(spark: SparkSession, root: str, cfg: JobConfig =
     """Store the pickup-location summary and the monthly leakage summary; return the former."""
     job = "prepare_dashboard_datasets"
     inp = C.inputs(spark, root)
-    _store(spark, job, "dashboard_leakage", audit.monthly_leakage(audit.leakage_trips(C.entering(inp, cfg))))
-    return _store(spark, job, "dashboard_zone_counts", reports.zone_trip_counts(C.clean(inp, cfg)))
+    # One scan: a small location-by-month rollup, cached, feeds both summaries.
+    rollup = reports.location_month_rollup(C.clean(inp, cfg), C.zone(inp, cfg), cfg.audit_since_year).cache()
+    _store(spark, job, "dashboard_leakage", reports.monthly_leakage_from_rollup(rollup))
+    return _store(spark, job, "dashboard_zone_counts", reports.zone_counts_from_rollup(rollup))
 
 
 def top_revenue_zones(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
