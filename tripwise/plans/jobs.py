@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
+from tripwise.functions.joins import bounded_broadcast
 from tripwise.operators import approx, audit, impact, imputation, models, quality, reports
 from tripwise.plans import build, incremental
 from tripwise.plans import common as C
@@ -249,9 +250,14 @@ def weather_revisions(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_revisions(C.inputs(spark, root).weather_payloads)
 
 
-def _rain_days(spark: SparkSession, inp, cfg: JobConfig, job: str | None = None) -> DataFrame:
+def _daily_weather(inp, cfg: JobConfig) -> DataFrame:
+    return impact.weather_in_range(weather.flatten_weather(inp.weather_payloads), cfg.weather_start, cfg.weather_end)
+
+
+def _rain_days(spark: SparkSession, inp, cfg: JobConfig, job: str | None = None,
+               daily_weather: DataFrame | None = None) -> DataFrame:
     daily = impact.daily_trips(C.clean(inp, cfg))
-    w = impact.weather_in_range(weather.flatten_weather(inp.weather_payloads), cfg.weather_start, cfg.weather_end)
+    w = _daily_weather(inp, cfg) if daily_weather is None else daily_weather
     if job is not None:
         w = _store(spark, job, "weather_daily", w)
     return impact.rain_demand(daily, w)
@@ -471,8 +477,9 @@ def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFA
 def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, horizon: int = 14) -> DataFrame:
     """Daily trip forecasts for the days after the last observed day."""
     inp = C.inputs(spark, root)
-    w = impact.weather_in_range(weather.flatten_weather(inp.weather_payloads), cfg.weather_start, cfg.weather_end)
-    return models.demand_forecast(_rain_days(spark, inp, cfg), w, horizon, cfg.weather_start, cfg.weather_end)
+    w = bounded_broadcast(_daily_weather(inp, cfg).cache())
+    return models.demand_forecast(_rain_days(spark, inp, cfg, daily_weather=w), w, horizon,
+                                  cfg.weather_start, cfg.weather_end)
 
 
 def fare_outlier_model(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:

@@ -21,12 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if context is not None and context.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tripwise-")
-        spark.sparkContext.setCheckpointDir(folder)
+        context.setCheckpointDir(folder)
         return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -49,6 +50,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write to the shared folder; returns that folder."""
     folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
