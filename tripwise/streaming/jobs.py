@@ -3,9 +3,10 @@
 All jobs run with a checkpoint folder, so a stopped job restarts where it left
 off: file sinks commit each micro-batch exactly once through their metadata log,
 and aggregate sinks are written by ``foreachBatch`` in a way that replaying a
-micro-batch rewrites the same result. Jobs here run with an ``availableNow``
-trigger, which processes everything that has arrived and stops; the same plans
-run continuously with a processing-time trigger.
+micro-batch rewrites the same result. By default a job uses the ``availableNow``
+trigger, which processes everything that has arrived and stops; pass
+``trigger={"processingTime": "5 minutes"}`` to keep it running, in which case the
+call returns when the query is stopped.
 
 Pickup times are wall-clock ``timestamp_ntz`` values, which ``withWatermark``
 does not accept, and no row may be dropped for lateness; aggregates therefore
@@ -36,6 +37,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+CATCH_UP = {"availableNow": True}
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -48,7 +52,7 @@ def _prepared_stream(spark, paths, cfg: JobConfig, files_per_trigger, keep=()):
 
 
 def stream_clean_trips(spark: SparkSession, paths: dict[str, str], out: str, checkpoint: str,
-                       cfg: JobConfig = DEFAULT, files_per_trigger: int | None = 4) -> DataFrame:
+                       cfg: JobConfig = DEFAULT, files_per_trigger: int | None = 4, trigger: dict | None = None) -> DataFrame:
     """Append clean rows to ``out/clean_trips`` and ghost rows to ``out/audit_log`` as files arrive.
 
     Two queries share the source definition; each has its own checkpoint and a
@@ -57,14 +61,15 @@ def stream_clean_trips(spark: SparkSession, paths: dict[str, str], out: str, che
     """
     prepared = _prepared_stream(spark, paths, cfg, files_per_trigger)
     rule = quality.is_ghost(cfg.max_mph, cfg.min_minutes, cfg.short_fare)
-    schema = None
+    schema, queries = None, []
     for name, cond in (("clean_trips", ~rule), ("audit_log", rule)):
         rows = prepared.where(cond).withColumn("month", X.month_start())
         schema = rows.schema
-        q = (rows.writeStream.format("parquet").partitionBy("month")
-             .option("checkpointLocation", f"{checkpoint}/{name}")
-             .trigger(availableNow=True)
-             .start(f"{out}/{name}"))
+        queries.append(rows.writeStream.format("parquet").partitionBy("month")
+                       .option("checkpointLocation", f"{checkpoint}/{name}")
+                       .trigger(**(trigger or CATCH_UP))
+                       .start(f"{out}/{name}"))
+    for q in queries:
         _run(q)
     return _read_or_empty(spark, f"{out}/clean_trips", schema).select(*CLEAN_COLUMNS)
 
@@ -89,7 +94,7 @@ KPI_COLUMNS = ["month", "total_trips", "total_revenue", "congestion_revenue", "a
 
 
 def stream_monthly_kpis(spark: SparkSession, paths: dict[str, str], out: str, checkpoint: str,
-                        cfg: JobConfig = DEFAULT, files_per_trigger: int | None = 4) -> DataFrame:
+                        cfg: JobConfig = DEFAULT, files_per_trigger: int | None = 4, trigger: dict | None = None) -> DataFrame:
     """Monthly KPIs by a streaming aggregation; each micro-batch upserts the months it touched.
 
     Update mode emits a touched month with its full running aggregate, and the
@@ -102,7 +107,7 @@ def stream_monthly_kpis(spark: SparkSession, paths: dict[str, str], out: str, ch
     q = (kpis.writeStream.outputMode("update")
          .foreachBatch(_upsert_months(f"{out}/monthly_kpis"))
          .option("checkpointLocation", f"{checkpoint}/monthly_kpis")
-         .trigger(availableNow=True).start())
+         .trigger(**(trigger or CATCH_UP)).start())
     _run(q)
     return _read_or_empty(spark, f"{out}/monthly_kpis", kpis.schema).select(*KPI_COLUMNS)
 
@@ -115,7 +120,7 @@ def _entering_stream(spark, paths, zone: DataFrame, cfg: JobConfig, files_per_tr
 
 def stream_leakage_counts(spark: SparkSession, paths: dict[str, str], zone: DataFrame, out: str,
                           checkpoint: str, cfg: JobConfig = DEFAULT,
-                          files_per_trigger: int | None = 4) -> DataFrame:
+                          files_per_trigger: int | None = 4, trigger: dict | None = None) -> DataFrame:
     """Running monthly entering, compliant and leaking counts (stream-static joins to the zone)."""
     entering = _entering_stream(spark, paths, zone, cfg, files_per_trigger)
     counts = (entering.groupBy(X.month_start().alias("month"))
@@ -124,7 +129,7 @@ def stream_leakage_counts(spark: SparkSession, paths: dict[str, str], zone: Data
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(_upsert_months(f"{out}/leakage_counts"))
          .option("checkpointLocation", f"{checkpoint}/leakage_counts")
-         .trigger(availableNow=True).start())
+         .trigger(**(trigger or CATCH_UP)).start())
     _run(q)
     return _read_or_empty(spark, f"{out}/leakage_counts", counts.schema).select(
         "month", "entering", "compliant", "leaking")
@@ -132,7 +137,7 @@ def stream_leakage_counts(spark: SparkSession, paths: dict[str, str], zone: Data
 
 def stream_hourly_zone_entries(spark: SparkSession, paths: dict[str, str], zone: DataFrame, out: str,
                                checkpoint: str, cfg: JobConfig = DEFAULT,
-                               files_per_trigger: int | None = 4) -> DataFrame:
+                               files_per_trigger: int | None = 4, trigger: dict | None = None) -> DataFrame:
     """Event-time one-hour windows of zone entries and paid entries.
 
     Complete mode re-emits every window after each micro-batch and the writer
@@ -145,7 +150,7 @@ def stream_hourly_zone_entries(spark: SparkSession, paths: dict[str, str], zone:
     q = (counts.writeStream.outputMode("complete")
          .foreachBatch(_replace_table(f"{out}/hourly_zone_entries"))
          .option("checkpointLocation", f"{checkpoint}/hourly_zone_entries")
-         .trigger(availableNow=True).start())
+         .trigger(**(trigger or CATCH_UP)).start())
     _run(q)
     return _read_or_empty(spark, f"{out}/hourly_zone_entries", counts.schema)
 
@@ -181,22 +186,25 @@ def _dedup_writer(path: str, columns: list[str]):
 
 
 def stream_dedup_trips(spark: SparkSession, paths: dict[str, str], out: str, checkpoint: str,
-                       files_per_trigger: int | None = 4) -> DataFrame:
+                       files_per_trigger: int | None = 4, trigger: dict | None = None) -> DataFrame:
     """Drop verbatim repeated source rows as files stream in; return the distinct rows mapped.
 
     Each fleet streams separately because repeats are judged on the fleet's own
     source columns (two rows differing only in an unmapped column are distinct).
     """
-    parts = []
+    queries, targets = [], {}
     for fleet, p in paths.items():
-        schema: T.StructType = FLEETS[fleet].schema
-        columns = [f.name for f in schema.fields]
-        target = f"{out}/dedup_{fleet}"
-        q = (feed_stream(spark, p, fleet, files_per_trigger).writeStream
-             .foreachBatch(_dedup_writer(target, columns))
-             .option("checkpointLocation", f"{checkpoint}/dedup_{fleet}")
-             .trigger(availableNow=True).start())
+        columns = [f.name for f in FLEETS[fleet].schema.fields]
+        targets[fleet] = f"{out}/dedup_{fleet}"
+        queries.append(feed_stream(spark, p, fleet, files_per_trigger).writeStream
+                       .foreachBatch(_dedup_writer(targets[fleet], columns))
+                       .option("checkpointLocation", f"{checkpoint}/dedup_{fleet}")
+                       .trigger(**(trigger or CATCH_UP)).start())
+    for q in queries:
         _run(q)
+    parts = []
+    for fleet, target in targets.items():
+        schema: T.StructType = FLEETS[fleet].schema
         stored = _read_or_empty(spark, target, T.StructType(
             [f for f in schema.fields if f.name != "source_file"]
             + [T.StructField("source_file", T.StringType()), T.StructField("batch_id", T.LongType())]))
