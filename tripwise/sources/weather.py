@@ -61,7 +61,7 @@ def weather_revisions(payloads: DataFrame, payload_col: str = "payload") -> Data
     order = F.struct("fetched_at", "fetch_id", "precipitation")
     # Distinct readings with null as its own value: count distinct non-null plus one if any null.
     agg = readings.groupBy("trip_date").agg(
-        F.count(F.lit(1)).alias("responses"),
+        F.countDistinct("fetch_id").alias("responses"),
         (F.countDistinct("precipitation")
          + F.max(F.col("precipitation").isNull().cast("int"))).alias("distinct_values"),
         F.min(order).alias("first"),
