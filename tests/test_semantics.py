@@ -116,3 +116,13 @@ def test_one_pass_series_equals_joined_summaries(spark, data_dir, folder):
         assert x[:3] == y[:3] and x[5] == y[5]
         for u, v in zip(x[3:], y[3:]):
             assert (u is None and v is None) or u == pytest.approx(v)
+
+
+def test_report_series_orders_and_projects(spark):
+    from tripwise.operators import reports
+    df = spark.createDataFrame([(3, 10, "x"), (1, 30, "y"), (2, 30, None), (None, 5, "z")],
+                               "pickup_loc int, trip_count long, other string")
+    down = [tuple(r) for r in reports.report_series(df, ["pickup_loc", "trip_count"], "trip_count", True).collect()]
+    assert down == [(1, 30), (2, 30), (3, 10), (None, 5)]
+    up = [r.pickup_loc for r in reports.report_series(df, ["pickup_loc"], "pickup_loc").collect()]
+    assert up == [1, 2, 3, None]
