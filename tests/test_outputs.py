@@ -25,3 +25,9 @@ def test_second_build_gives_the_same_tables(spark, data_dir, tmp_path):
     second = {r.output_name: r.row_count for r in build.build_outputs(spark, inp, out).collect()}
     assert first == second and len(first) == 16
     assert sorted(tuple(r) for r in read_output(spark, out, "monthly_kpis").collect()) == monthly
+
+
+def test_inputs_read_plain_folders(spark, data_dir, tmp_path):
+    src = spark.read.parquet(f"{data_dir}/sf0.001/zone_lookup.parquet")
+    src.write.parquet(str(tmp_path / "zone_lookup"))
+    assert C.inputs(spark, str(tmp_path)).zone_lookup.count() == src.count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from tripwise.schema import (GREEN_SCHEMA, INDEX_PAGES_SCHEMA, LANDED_FILES_SCHEMA, WEATHER_RESPONSES_SCHEMA,
                              YELLOW_SCHEMA, ZONE_LOOKUP_SCHEMA)
@@ -32,8 +33,13 @@ class Inputs:
         self._open: dict[str, DataFrame] = {}
 
     def _table(self, name: str, schema) -> DataFrame:
+        """``<root>/<name>.parquet`` (a file or folder), else a folder ``<root>/<name>``."""
         if name not in self._open:
-            self._open[name] = self._spark.read.schema(schema).parquet(table_path(self._root, name))
+            reader = self._spark.read.schema(schema)
+            try:
+                self._open[name] = reader.parquet(table_path(self._root, name))
+            except AnalysisException:
+                self._open[name] = reader.parquet(f"{self._root.rstrip('/')}/{name}")
         return self._open[name]
 
     @property
