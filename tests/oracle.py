@@ -9,6 +9,24 @@ import duckdb
 TABLES = ("yellow_feed", "green_feed", "zone_lookup", "weather_payloads", "index_pages", "landed_files")
 
 
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+                   "date": "DATE", "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN"}
+
+
+def duckdb_types(root: str, sql: str):
+    """(column, DuckDB type) pairs of the statement's result."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return [(r[0], r[1]) for r in con.execute(f"DESCRIBE {sql}").fetchall()]
+
+
+def spark_types(df):
+    """(column, DuckDB type name) pairs of a DataFrame's schema."""
+    return [(f.name, SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString()))
+            for f in df.schema.fields]
+
+
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
