@@ -11,7 +11,10 @@ order, a batch at a time, and may be stopped and restarted at any point:
 * Readers take only logged files, so a batch interrupted mid-write is never seen.
 
 The file list is the landing manifest (one row per file), the only thing
-collected to the driver; trip rows are never collected.
+collected to the driver; trip rows are never collected. A batch selects its
+files with a ``source_file IN (...)`` filter; with the landed feeds stored
+partitioned by ``source_file`` (or as one Parquet file per month, read by
+path) that filter prunes the scan to the batch's files.
 """
 
 from __future__ import annotations
