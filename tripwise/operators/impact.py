@@ -191,3 +191,16 @@ def airport_fee_coverage(trips: DataFrame, lookup: DataFrame, service_zone: str
                  X.count_if(fee > 0).alias("fee_positive"),
                  X.count_if(fee <= 0).alias("fee_zero_or_less"),
                  X.count_if(fee.isNull()).alias("fee_null")))
+
+
+def payment_mix_by_pickup(clean: DataFrame, card: int = 1, cash: int = 2) -> DataFrame:
+    """Per pickup location and month: trips, card and cash trips, and the cash share.
+
+    Tips paid in cash are not recorded, so a location's cash share tells how far
+    its tip ratios understate tipping.
+    """
+    p = F.col("payment_type")
+    return (clean.groupBy("pickup_loc", X.month_start().alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"), X.count_if(p == card).alias("card_trips"),
+                 X.count_if(p == cash).alias("cash_trips"))
+            .withColumn("cash_share", F.col("cash_trips") / F.col("trips")))

@@ -531,3 +531,8 @@ def refund_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Per landed feed file: refund rows (negative totals), their share and amount."""
     inp = C.inputs(spark, root)
     return quality.refund_rows(inp.yellow, "yellow").unionByName(quality.refund_rows(inp.green, "green"))
+
+
+def cash_share_by_zone(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per pickup location and month: the share of clean trips paid in cash."""
+    return impact.payment_mix_by_pickup(C.clean(C.inputs(spark, root), cfg, keep=("payment_type",)))
