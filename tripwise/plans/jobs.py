@@ -536,3 +536,8 @@ def refund_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def cash_share_by_zone(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per pickup location and month: the share of clean trips paid in cash."""
     return impact.payment_mix_by_pickup(C.clean(C.inputs(spark, root), cfg, keep=("payment_type",)))
+
+
+def trip_duration_outliers(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Clean trips much longer or shorter than usual for their route and time of day."""
+    return models.duration_outliers(C.clean(C.inputs(spark, root), cfg))
