@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from oracle import same_rows
-from tripwise.operators import quality, reports
+from tripwise.functions import exprs as X
+from tripwise.operators import audit, quality, reports, zones
 from tripwise.schema import GREEN_SCHEMA, YELLOW_SCHEMA
 from tripwise.sources.feeds import unified_trips
 from tripwise.streaming import jobs as S
@@ -42,6 +43,7 @@ def _frame(spark, fleet, rows):
 def test_streams_end_with_the_batch_results_after_a_restart(spark, tmp_path):
     paths = {"yellow": str(tmp_path / "in" / "yellow"), "green": str(tmp_path / "in" / "green")}
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    zone = spark.createDataFrame([(1,), (2,)], "LocationID int")
     frames = []
     for step, month in enumerate(["2024-03", "2025-06"]):
         for fleet in ("yellow", "green"):
@@ -51,6 +53,8 @@ def test_streams_end_with_the_batch_results_after_a_restart(spark, tmp_path):
         clean = S.stream_clean_trips(spark, paths, out, ck, files_per_trigger=1)
         kpis = S.stream_monthly_kpis(spark, paths, out, ck, files_per_trigger=1)
         dedup = S.stream_dedup_trips(spark, paths, out, ck, files_per_trigger=1)
+        leakage = S.stream_leakage_counts(spark, paths, zone, out, ck, files_per_trigger=1)
+        hourly = S.stream_hourly_zone_entries(spark, paths, zone, out, ck, files_per_trigger=1)
 
     yellow = frames[0][1].unionByName(frames[2][1])
     green = frames[1][1].unionByName(frames[3][1])
@@ -63,3 +67,12 @@ def test_streams_end_with_the_batch_results_after_a_restart(spark, tmp_path):
     assert same_rows([tuple(r) for r in dedup.collect()], [tuple(r) for r in distinct.collect()])[0]
     assert dedup.count() < yellow.count() + green.count()
     assert clean.where(F.col("pickup_time") < F.lit("2023-01-01").cast("timestamp_ntz")).count() == 0
+
+    entering = zones.entering_zone(quality.since_year(batch_clean, 2024), zone)
+    paid = audit.paid()
+    by_month = (entering.groupBy(X.month_start().alias("month"))
+                .agg(F.count(F.lit(1)), X.count_if(paid), X.count_if(audit.leaking())))
+    assert sorted(tuple(r) for r in leakage.collect()) == sorted(tuple(r) for r in by_month.collect())
+    by_hour = (entering.groupBy(F.date_trunc("hour", "pickup_time").cast("timestamp_ntz").alias("h"))
+               .agg(F.count(F.lit(1)), X.count_if(paid)))
+    assert sorted(tuple(r) for r in hourly.collect()) == sorted(tuple(r) for r in by_hour.collect())
