@@ -14,3 +14,20 @@ def test_runs_a_job_and_writes_its_result(spark, data_dir, tmp_path):
     target = str(tmp_path / "zone")
     assert cli.main(["build_congestion_zone", f"{data_dir}/sf0.001", "--write", target]) == 0
     assert spark.read.parquet(target).count() > 0
+
+
+def test_settings_override_the_job_config():
+    cfg = cli.parse_settings(["before_year=2023", "max_mph=70", "zone_exclude=Harlem,Inwood",
+                              "donor_weights=2023-12:0.5,2024-12:0.5"])
+    assert (cfg.before_year, cfg.max_mph) == (2023, 70.0)
+    assert cfg.zone_exclude == ("Harlem", "Inwood")
+    assert cfg.donor_weights == (("2023-12", 0.5), ("2024-12", 0.5))
+
+
+def test_settings_reach_the_job(spark, data_dir, tmp_path):
+    target = str(tmp_path / "zone")
+    assert cli.main(["build_congestion_zone", f"{data_dir}/sf0.001", "--write", target,
+                     "--set", "zone_exclude="]) == 0
+    with_all = spark.read.parquet(target).count()
+    cli.main(["build_congestion_zone", f"{data_dir}/sf0.001", "--write", target])
+    assert with_all > spark.read.parquet(target).count()

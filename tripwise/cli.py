@@ -8,9 +8,11 @@ either shows the first rows of its result or writes the result as Parquet.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import sys
 
+from tripwise.config import JobConfig
 from tripwise.plans import jobs
 
 
@@ -26,6 +28,31 @@ def available() -> dict:
     return out
 
 
+def parse_settings(pairs: list[str]) -> JobConfig:
+    """A JobConfig with ``name=value`` overrides; values take the type of the field's default.
+
+    Tuples are given comma-separated (``zone_exclude=Harlem,Inwood``); the donor
+    weights as ``period:weight`` pairs (``donor_weights=2023-12:0.3,2024-12:0.7``).
+    """
+    defaults = JobConfig()
+    fields = {f.name for f in dataclasses.fields(JobConfig)}
+    changes = {}
+    for pair in pairs:
+        name, sep, text = pair.partition("=")
+        if not sep or name not in fields:
+            raise ValueError(f"unknown setting: {pair}")
+        current = getattr(defaults, name)
+        if name == "donor_weights":
+            value = tuple((p, float(w)) for p, w in (item.split(":") for item in text.split(",") if item))
+        elif isinstance(current, tuple):
+            kind = type(current[0]) if current else str
+            value = tuple(kind(item) for item in text.split(",") if item)
+        else:
+            value = type(current)(text)
+        changes[name] = value
+    return dataclasses.replace(defaults, **changes)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tripwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
@@ -34,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--write", metavar="PATH", help="write the result as Parquet to PATH instead of printing")
     parser.add_argument("--output-dir", metavar="PATH", help="where jobs store their tables (tripwise.output.dir)")
+    parser.add_argument("--set", metavar="NAME=VALUE", action="append", default=[],
+                        help="override a JobConfig field, e.g. --set before_year=2023 (repeatable)")
     args = parser.parse_args(argv)
 
     table = available()
@@ -49,7 +78,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.output_dir:
         builder = builder.config("tripwise.output.dir", args.output_dir)
     spark = builder.getOrCreate()
-    result = table[args.job](spark, args.input)
+    job = table[args.job]
+    if "cfg" in inspect.signature(job).parameters:
+        result = job(spark, args.input, cfg=parse_settings(args.set))
+    elif args.set:
+        parser.error(f"{args.job} takes no settings")
+    else:
+        result = job(spark, args.input)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:
