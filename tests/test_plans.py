@@ -13,6 +13,7 @@ def test_cleaning_pushes_the_time_filter_and_prunes_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "Airport_fee" not in plan and "VendorID" not in plan
     assert "Python" not in plan
+    assert "*(1)" in plan  # the scan, filter and metrics run inside whole-stage code generation
 
 
 def test_zone_joins_are_broadcast_semi_and_anti_joins(spark, data_dir):
