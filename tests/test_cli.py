@@ -31,3 +31,11 @@ def test_settings_reach_the_job(spark, data_dir, tmp_path):
     with_all = spark.read.parquet(target).count()
     cli.main(["build_congestion_zone", f"{data_dir}/sf0.001", "--write", target])
     assert with_all > spark.read.parquet(target).count()
+
+
+def test_heavy_route_support_is_a_setting(spark, data_dir, tmp_path):
+    target = str(tmp_path / "routes")
+    assert cli.main(["approx_top_routes", f"{data_dir}/sf0.01", "--write", target,
+                     "--set", "route_support=0.002"]) == 0
+    routes = spark.read.parquet(target).collect()
+    assert routes and all(r.est_count > 0 for r in routes)

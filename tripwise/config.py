@@ -41,6 +41,14 @@ class JobConfig:
     # Feed-gap report range (inclusive months).
     gap_first_month: str = "2023-01"
     gap_last_month: str = "2025-12"
+    # Estimates: heavy-route support (share of clean trips), sample fraction and seed,
+    # forecast horizon in days.
+    route_support: float = 0.005
+    sample_fraction: float = 0.1
+    sample_seed: int = 17
+    forecast_days: int = 14
+    # Incremental jobs: feed files per batch.
+    ingest_batch_files: int = 8
 
 
 DEFAULT = JobConfig()

@@ -414,18 +414,20 @@ def overwrite_clean_trips(spark: SparkSession, root: str, cfg: JobConfig = DEFAU
     return read_output(spark, out, "clean_trips").select(*CLEAN_COLUMNS, "month")
 
 
-def incremental_feed_ingest(spark: SparkSession, root: str, batch_size: int = 8) -> DataFrame:
+def incremental_feed_ingest(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Append landed feed files to the unified table, a batch at a time, resumably."""
     inp = C.inputs(spark, root)
     table = f"{job_dir(spark, 'incremental_feed_ingest')}/{incremental.state_name(root)}"
-    return incremental.ingest_feed_files(spark, inp.yellow, inp.green, inp.landed_files, table, batch_size)
+    return incremental.ingest_feed_files(spark, inp.yellow, inp.green, inp.landed_files, table,
+                                         cfg.ingest_batch_files)
 
 
-def upsert_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, batch_size: int = 8) -> DataFrame:
+def upsert_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Keep the monthly KPI table current by merging the months each batch of files touches."""
     inp = C.inputs(spark, root)
     table = f"{job_dir(spark, 'upsert_monthly_kpis')}/{incremental.state_name(root)}"
-    return incremental.upsert_monthly_kpis(spark, inp.yellow, inp.green, inp.landed_files, table, cfg, batch_size)
+    return incremental.upsert_monthly_kpis(spark, inp.yellow, inp.green, inp.landed_files, table, cfg,
+                                           cfg.ingest_batch_files)
 
 
 def build_all_outputs(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -451,8 +453,8 @@ def approx_distinct_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFA
     return approx.distinct_routes(C.clean(C.inputs(spark, root), cfg))
 
 
-def approx_top_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, support: float = 0.005) -> DataFrame:
-    """Routes carrying at least ``support`` of all clean trips, with their counts.
+def approx_top_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Routes carrying at least ``cfg.route_support`` of all clean trips, with their counts.
 
     Route counts are aggregated once and checkpointed to the shared folder; the
     total is read from that small table and the threshold applied to it.
@@ -460,13 +462,12 @@ def approx_top_routes(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
     ensure_checkpoint_dir(spark)
     counts = approx.route_counts(C.clean(C.inputs(spark, root), cfg)).checkpoint()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return approx.heavy_routes(counts, total, support)
+    return approx.heavy_routes(counts, total, cfg.route_support)
 
 
-def sampled_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
-                         fraction: float = 0.1, seed: int = 17) -> DataFrame:
+def sampled_monthly_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Monthly KPIs estimated from a random sample of clean trips."""
-    return approx.sampled_monthly_kpis(C.clean(C.inputs(spark, root), cfg), fraction, seed)
+    return approx.sampled_monthly_kpis(C.clean(C.inputs(spark, root), cfg), cfg.sample_fraction, cfg.sample_seed)
 
 
 def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -474,11 +475,11 @@ def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFA
     return models.rain_regression(_rain_days(spark, C.inputs(spark, root), cfg))
 
 
-def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, horizon: int = 14) -> DataFrame:
+def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Daily trip forecasts for the days after the last observed day."""
     inp = C.inputs(spark, root)
     w = bounded_broadcast(_daily_weather(inp, cfg).cache())
-    return models.demand_forecast(_rain_days(spark, inp, cfg, daily_weather=w), w, horizon,
+    return models.demand_forecast(_rain_days(spark, inp, cfg, daily_weather=w), w, cfg.forecast_days,
                                   cfg.weather_start, cfg.weather_end)
 
 
