@@ -83,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str) -> DataFrame:
 
     texts = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("content", F.sha2("text", 256))
     known = stored_counts(spark, cache).where(F.col("tokenizer") == version)
-    missing = (texts.select("content", "text").join(known, "content", "left_anti").dropDuplicates(["content"]))
+    missing = texts.select("content", "text").dropDuplicates(["content"]).join(known, "content", "left_anti")
     (missing.mapInArrow(encode, "content string, n_tokens long")
      .select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache))
     known = stored_counts(spark, cache).where(F.col("tokenizer") == version).groupBy("content").agg(
