@@ -95,10 +95,12 @@ class Texts:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
-        sums = _BYTES.sums(_BYTE_VALUES[self.buffer])
-        return _BYTES.stretch(sums, self.start, self.end)
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, or of its first ``longest`` bytes."""
+        if not hasattr(self, "_sums"):
+            self._sums = _BYTES.sums(_BYTE_VALUES[self.buffer])
+        end = self.end if longest is None else np.minimum(self.end, self.start + longest)
+        return _BYTES.stretch(self._sums, self.start, end)
 
 
 def stretch_hashes(word_hashes: np.ndarray, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
