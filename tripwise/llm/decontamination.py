@@ -184,6 +184,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     return map_texts(docs, "n_words long, n_hit long, item_ids array<long>, contaminated boolean, rest string", work)
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, one_in: int = ONE_IN) -> DataFrame:
+    """``docs`` without the documents that :func:`benchmark_hits` finds contaminated; the others stay as they are."""
+    found = benchmark_hits(docs.select(F.struct(*docs.columns).alias("_doc"), "text"), items, window, one_in)
+    return found.where("not contaminated").select("_doc.*")
+
+
 def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
     """Hit words and test items of every document, and whether it is contaminated."""
     found = benchmark_hits(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))

@@ -182,7 +182,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
-    """Each row of ``docs`` without its text, with ``fingerprint`` (long) and ``component_id``.
+    """Each row of ``docs`` without its text, with ``fingerprint`` (long), ``component_id`` and
+    ``component``, a number of the group (columns of ``docs`` with these names are replaced).
 
     ``docs`` has ``doc_id`` and ``text``. Texts are lower-cased (A-Z) and split at
     blanks; a text of fewer words than a shingle is one shingle. Null and blank texts
@@ -190,6 +191,7 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHING
     non-null ``doc_id`` reachable over links; rows with repeated or null ids take part
     like all others.
     """
+    docs = docs.drop("fingerprint", "component", "component_id")
     prints = work.save(with_fingerprints(docs, shingle_words), "fingerprints")
     entries = work.save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "entries")
     parts = connected_components(fingerprint_links(entries, max_bits), work)
@@ -197,7 +199,20 @@ def near_duplicates(docs: DataFrame, work: Workspace, shingle_words: int = SHING
         "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component"))
     member = work.save(member, "members")
     least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return prints.join(member.join(least, "component").select("fingerprint", "component_id"), "fingerprint")
+    return prints.join(member.join(least, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
+def one_per_group(docs: DataFrame, work: Workspace, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` without near-duplicates: of each group, the row with the smallest ``doc_id`` stays.
+
+    ``docs`` is a stored table; of rows with equal ids, or where no row has one, the topmost stays.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    found = work.save(near_duplicates(placed.select("_row", "doc_id", "text"), work, shingle_words, max_bits)
+                      .select("_row", "component", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("place")), "groups")
+    first = found.groupBy("component").agg(F.min("place").alias("first"))
+    copies = work.save(found.join(first, "component").where("place > first").select("_row"), "copies")
+    return placed.join(copies, "_row", "left_anti").drop("_row")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

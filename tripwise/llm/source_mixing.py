@@ -73,7 +73,8 @@ def _within(rows: DataFrame, cut: DataFrame, slices: int) -> DataFrame:
 def mix_sources(docs: DataFrame, work: Workspace, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most_copies: float = MOST_COPIES, preference: Column | None = None) -> DataFrame:
     """How often the mix takes each document: every column of ``docs`` with ``size, source_size,
-    target, copies`` and ``taken`` (words, repeats counted) in a struct column ``mix``.
+    target, copies`` and ``taken`` (words, repeats counted) in a struct column ``mix``, which
+    replaces a column of that name.
 
     ``docs`` is a stored table with ``doc_id, text, source``: it is scanned twice,
     and rows are told apart by their place in it. ``preference`` (positive, 1 if
@@ -114,7 +115,7 @@ def mix_sources(docs: DataFrame, work: Workspace, weights: tuple[float, ...] = W
     plan = work.save(plan.join(cuts, "_source", "left"), "plan")  # one row per source
     copies = F.col("_whole") + F.when((F.col("size") > 0) & (rank <= F.col("_cut")), 1).otherwise(0)
     return (measured.join(plan, "_source").withColumn("copies", copies)
-            .select("_doc.*", F.struct("size", "source_size", "target", "copies",
+            .select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "mix"], F.struct("size", "source_size", "target", "copies",
                                        (F.col("copies") * F.col("size")).alias("taken")).alias("mix")))
 
 
