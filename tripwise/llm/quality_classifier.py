@@ -25,14 +25,14 @@ from tripwise.llm.words import BLANK_SEPARATED, Texts, byte_table, map_texts, mi
 
 #: The most labelled and the most unlabelled documents to fit on.
 MAX_LABELLED = 16_000
-MAX_UNLABELLED = 8_000
+MAX_UNLABELLED = 6_000
 ROUNDS = 3
 #: A model passes on the labels that are right with at least this chance.
 SURE = 0.98
 #: Documents with at least this chance of being good are accepted.
-MIN_SCORE = 0.5
+MIN_SCORE = 0.7
 _TEXT_BITS, _PAGE_BITS = 18, 12
-_EPOCHS = 10
+_EPOCHS = 6
 #: Bytes of a word's beginning.
 _BEGINNINGS = (4, 5)
 
@@ -51,6 +51,11 @@ class Examples(NamedTuple):
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate(([0.0], np.cumsum(weights[self.index], dtype=np.float64)))[self.first])
 
+    def scores(self, weights: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """Log odds of some documents, a few at a time."""
+        parts = np.array_split(which, len(which) // 256 + 1)
+        return np.concatenate([self.take(part).sums(weights) for part in parts]) + weights[-1]
+
 
 def _text_features(buffer: np.ndarray, offsets: np.ndarray) -> Examples:
     """The distinct words of each text and their beginnings, which inflected forms share."""
@@ -90,13 +95,14 @@ def _page_features(rows: pa.RecordBatch, buffer: np.ndarray, offsets: np.ndarray
     return Examples(index.ravel(), np.arange(len(size) + 1) * index.shape[1])
 
 
-def _fit(examples: Examples, good: np.ndarray, weights: np.ndarray, epochs: int) -> np.ndarray:
-    """Weights of a logistic model (the last is the constant), by adaptive gradient steps from ``weights``."""
-    weights, seen = weights.copy(), np.full(len(weights), 1e-2)
+def _fit(examples: Examples, which: np.ndarray, good: np.ndarray, weights: np.ndarray, epochs: int) -> np.ndarray:
+    """Weights of a logistic model of the documents ``which`` (the last weight is the constant), by adaptive
+    gradient steps from ``weights``."""
+    weights, seen = weights.copy(), np.full(len(weights), 1e-6)
     random = np.random.default_rng(0)
     for _ in range(epochs):
         for batch in np.array_split(random.permutation(len(good)), len(good) // 256 + 1):
-            part = examples.take(batch)
+            part = examples.take(which[batch])
             size = np.diff(part.first)
             error = 1 / (1 + np.exp(-np.clip(part.sums(weights) + weights[-1], -30, 30))) - good[batch]
             slope = np.bincount(part.index, np.repeat(error / len(batch), size), len(weights))
@@ -140,17 +146,16 @@ def co_train(text: Examples, page: Examples, label: np.ndarray, rounds: int = RO
     models = [np.zeros((1 << _TEXT_BITS) + 1), np.zeros((1 << _PAGE_BITS) + 1)]
     for turn in range(rounds + 1):
         for i, (view, (extra, guessed)) in enumerate(zip(views, given)):
-            known = np.concatenate((label[learnt], guessed))
-            models[i] = _fit(view.take(np.concatenate((learnt, extra))), known, models[i], 3 if turn else _EPOCHS)
+            models[i] = _fit(view, np.concatenate((learnt, extra)), np.concatenate((label[learnt], guessed)), models[i],
+                             2 if turn else _EPOCHS)
         if turn < rounds and len(pool):
             for i, view in enumerate(views):
-                odds = view.sums(models[i]) + models[i][-1]
-                w = _calibrate(odds[held, None], label[held])
-                chance = 1 / (1 + np.exp(-np.clip(odds[pool] * w[0] + w[1], -30, 30)))
+                w = _calibrate(view.scores(models[i], held)[:, None], label[held])
+                chance = 1 / (1 + np.exp(-np.clip(view.scores(models[i], pool) * w[0] + w[1], -30, 30)))
                 told = (chance >= sure) | (chance <= 1 - sure)
                 given[1 - i] = pool[told], (chance[told] > 0.5).astype(float)
-    scores = np.column_stack([view.sums(m) + m[-1] for view, m in zip(views, models)])
-    return QualityModel(*models, _calibrate(scores[held], label[held]))
+    scores = np.column_stack([view.scores(m, held) for view, m in zip(views, models)])
+    return QualityModel(*models, _calibrate(scores, label[held]))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
