@@ -26,7 +26,6 @@ SHARE = 1.5
 MOST_COPIES = 2.0
 #: The rank order is cut into so many slices, and the slice that holds the cut into as many again.
 SLICES = 256
-_ALL = Window.partitionBy()
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -42,17 +41,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     """
     totals = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    everything = Window.partitionBy()
     filling = Window.orderBy("_fill", F.col("source").asc_nulls_last())
     full_before = F.sum("_room").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_room")
     weight_left = F.sum("_weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    level = (F.sum("source_size").over(_ALL) * share - full_before) / weight_left
+    level = (F.sum("source_size").over(everything) * share - full_before) / weight_left
     return (totals
             .withColumn("_weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
             .withColumn("_room", F.col("source_size") * most_copies)
             .withColumn("_fill", F.col("_room") / F.col("_weight"))
             .withColumn("_level", level)
             .select("source", "source_size",
-                    F.least("_room", F.max("_level").over(_ALL) * F.col("_weight")).alias("target")))
+                    F.least("_room", F.max("_level").over(everything) * F.col("_weight")).alias("target")))
 
 
 def _slice_with_cut(rows: DataFrame, slices: int) -> DataFrame:
