@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.session import output_root
+
 # Largest dimension broadcast to every task; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -44,8 +48,10 @@ def checked_small_result(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """Compute a small derived table once, then size-check and broadcast it.
 
     For small results of expensive plans (fitted coefficients, candidate keys):
-    without caching, the size check and the join would each run the whole plan.
-    The cache holds only the small result; if an executor holding part of it is
-    lost, Spark recomputes that part from the plan, so results stay exact.
+    the size check and the join would otherwise each run the whole plan. Each call
+    writes a table of its own, so a later run in the same session never meets the
+    result of older input files, as it could with a cache.
     """
-    return bounded_broadcast(df.cache(), max_rows)
+    path = f"{output_root(df.sparkSession)}/derived/{uuid4().hex}"
+    df.write.parquet(path)
+    return bounded_broadcast(df.sparkSession.read.schema(df.schema).parquet(path), max_rows)

@@ -166,7 +166,7 @@ def dashboard_figures(monthly: DataFrame, zone_counts: DataFrame, leakage: DataF
               ["rank", "trip_count", "revenue"]),
         _long(leakage, "leakage", F.col("month"), ["leakage_trips", "leakage_revenue"]),
         _long(velocity_matrix(heatmap), "velocity", F.col("weekday"), speed_metrics),
-        _long(border, "border_effect", F.col("dropoff_loc"), ["trips_2024", "trips_2025", "percent_change"]),
+        _long(border, "border_effect", F.col("dropoff_loc"), [f"trips_{before}", f"trips_{after}", "percent_change"]),
         _long(tipping, "tipping", F.col("month"), ["avg_surcharge", "avg_tip_ratio"]),
         _long(rain, "rain", F.col("trip_date"), ["rainy", "trip_count"]),
     ]

@@ -58,9 +58,9 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
     def store(name: str, df: DataFrame) -> DataFrame:
         if name in TRIP_TABLES:
             write_output(df.withColumn("month", X.month_start()), out, name, ["month"])
-            return read_output(spark, out, name).drop("month")
+            return read_output(spark, out, name, df.withColumn("month", X.month_start()).schema).drop("month")
         write_output(df, out, name)
-        return read_output(spark, out, name)
+        return read_output(spark, out, name, df.schema)
 
     missing = check_imputation(inp, cfg)
     imputed = imputation.impute_period(imputation.feed_values(inp.yellow, inp.green), cfg.donor_weights)

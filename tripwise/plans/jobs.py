@@ -30,7 +30,7 @@ def _store(spark: SparkSession, job: str, name: str, df: DataFrame,
            partition_by: list[str] | None = None) -> DataFrame:
     root = job_dir(spark, job)
     write_output(df, root, name, partition_by)
-    return read_output(spark, root, name)
+    return read_output(spark, root, name, df.schema)
 
 
 def _store_trips(spark: SparkSession, job: str, name: str, trips: DataFrame, columns) -> DataFrame:
@@ -301,8 +301,9 @@ def prepare_dashboard_datasets(spark: SparkSession, root: str, cfg: JobConfig =
     """Store the pickup-location summary and the monthly leakage summary; return the former."""
     job = "prepare_dashboard_datasets"
     inp = C.inputs(spark, root)
-    # One scan: a small location-by-month rollup, cached, feeds both summaries.
-    rollup = reports.location_month_rollup(C.clean(inp, cfg), C.zone(inp, cfg), cfg.audit_since_year).cache()
+    # One scan: a small stored location-by-month rollup feeds both summaries.
+    rollup = _store(spark, job, "location_months",
+                    reports.location_month_rollup(C.clean(inp, cfg), C.zone(inp, cfg), cfg.audit_since_year))
     _store(spark, job, "dashboard_leakage", reports.monthly_leakage_from_rollup(rollup))
     return _store(spark, job, "dashboard_zone_counts", reports.zone_counts_from_rollup(rollup))
 
@@ -410,8 +411,9 @@ def overwrite_clean_trips(spark: SparkSession, root: str, cfg: JobConfig = DEFAU
     """Store clean trips partitioned by pickup month, replacing the last run; read them back."""
     inp = C.inputs(spark, root)
     out = job_dir(spark, "overwrite_clean_trips")
-    write_output(C.clean(inp, cfg).withColumn("month", X.month_start()), out, "clean_trips", ["month"])
-    return read_output(spark, out, "clean_trips").select(*CLEAN_COLUMNS, "month")
+    clean = C.clean(inp, cfg).withColumn("month", X.month_start())
+    write_output(clean, out, "clean_trips", ["month"])
+    return read_output(spark, out, "clean_trips", clean.schema).select(*CLEAN_COLUMNS, "month")
 
 
 def incremental_feed_ingest(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -478,7 +480,7 @@ def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFA
 def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Daily trip forecasts for the days after the last observed day."""
     inp = C.inputs(spark, root)
-    w = bounded_broadcast(_daily_weather(inp, cfg).cache())
+    w = bounded_broadcast(_store(spark, "daily_demand_forecast", "weather_daily", _daily_weather(inp, cfg)))
     return models.demand_forecast(_rain_days(spark, inp, cfg, daily_weather=w), w, cfg.forecast_days,
                                   cfg.weather_start, cfg.weather_end)
 

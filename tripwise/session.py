@@ -14,6 +14,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "tripwise.output.dir"
+# The private folder of each local-mode application that names no shared one.
+_private: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,12 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     context = _context(spark)
+    if context is not None and context.applicationId in _private:
+        return _private[context.applicationId]
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     if context is not None and context.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tripwise-")
         context.setCheckpointDir(folder)
+        _private[context.applicationId] = folder
         return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

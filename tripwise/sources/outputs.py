@@ -32,10 +32,11 @@ def write_output(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return path
 
 
-def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reload a stored table."""
-    return spark.read.parquet(output_path(root, name))
-
+def read_output(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Reload a stored table. A partitioned table without rows has no file that tells its
+    columns, so pass ``schema`` where the table may be empty."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(output_path(root, name))
 
 
 def write_split(df: DataFrame, root: str, name: str, label: str, partition_by: list[str] | None = None) -> None:

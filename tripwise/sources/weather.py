@@ -60,7 +60,7 @@ def weather_readings(payloads: DataFrame, payload_col: str = "payload") -> DataF
                                   F.col("j.daily.precipitation_sum").alias("precipitation"))).alias("pos", "r"),
     )
     return (pairs.where(F.col("r.day").isNotNull())
-            .select("fetch_id", "fetched_at", "pos", F.to_date("r.day").alias("trip_date"),
+            .select("fetch_id", "fetched_at", "pos", F.col("r.day").try_cast("date").alias("trip_date"),
                     F.col("r.precipitation").cast("double").alias("precipitation"))
             .where(F.col("trip_date").isNotNull()))
 
