@@ -6,12 +6,13 @@ and layout. In each round, each model labels the unlabelled documents of which i
 and the other learns from these labels as well. In the end both are calibrated and combined
 on labelled documents that neither has learnt from, and score every document.
 
-Fitting uses a bounded sample, drawn evenly over all documents; it takes seconds on the
-driver. Scoring sums model weights per document inside Spark's tasks.
+Fitting uses a bounded sample, drawn evenly over all documents, and takes one task some
+seconds. Scoring sums model weights per document inside Spark's tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -178,15 +179,25 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
 
     # the sample's bound bounds the broadcast
     chosen = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(sample), "doc_id")
-    found = map_texts(chosen, "words array<int>, page array<int>", work).select("doc_id", "label", "words", "page").toArrow()
-    found = found.sort_by("doc_id").combine_chunks()
-    views = []
-    for name in ("words", "page"):
-        lists = found[name].combine_chunks()
-        lists = lists if isinstance(lists, pa.ListArray) else pa.array([], pa.list_(pa.int32()))
-        views.append(Examples(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))
-                              if len(lists) else np.zeros(1, np.int64)))
-    return co_train(*views, found["label"].fill_null(-1).to_numpy().astype(float))
+    examples = map_texts(chosen, "words array<int>, page array<int>", work).select("doc_id", "label", "words", "page")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        found = pa.Table.from_batches(batches).sort_by("doc_id").combine_chunks()
+        views = []
+        for name in ("words", "page"):
+            lists = pa.concat_arrays(found[name].chunks or [pa.array([], pa.list_(pa.int32()))])
+            views.append(Examples(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))))
+        model = co_train(*views, found["label"].fill_null(-1).to_numpy().astype(float))
+        yield pa.RecordBatch.from_arrays([pa.array([weights]) for weights in model], QualityModel._fields)
+
+    # only the weights come to the driver; without documents there are none
+    models = examples.repartition(1).mapInArrow(fit, "text array<double>, page array<double>, combined array<double>").toArrow()
+    if not len(models):
+        nothing = Examples(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        return co_train(nothing, nothing, np.zeros(0))
+    return QualityModel(*[models[name][0].values.to_numpy() for name in QualityModel._fields])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
