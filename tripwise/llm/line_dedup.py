@@ -89,7 +89,9 @@ def repeated_runs(sequences: DataFrame, work: Workspace, min_words: int) -> Data
         again = named.join(first, key)
         # within the earliest document, all but the topmost are repeats too
         top = (again.where("place = first_place").groupBy(*key).agg(F.min("at").alias("top")))
-        found = (again.join(top, key).where("place > first_place or at > top").select("row", "at", "size"))
+        # stored size by size, so that the joins of only one are under way at a time
+        found = work.save(again.join(top, key).where("place > first_place or at > top").select("row", "at", "size"),
+                          f"repeats-{size}")
         repeats = found if repeats is None else repeats.unionByName(found)
         ahead = ranks.select("row", (F.col("at") - size).alias("at"), F.col("rank").alias("next"))
         pairs = ranks.withColumnRenamed("rank", "this").join(ahead, ["row", "at"])
@@ -142,7 +144,8 @@ def remove_repeated_lines(docs: DataFrame, work: Workspace, min_words: int = MIN
         return [pa.array(kept, pa.string()), np.diff(first), deleted]
 
     none = F.array().cast("array<struct<at:int,size:int>>")
-    joined = texts.join(runs, "row", "left").select(
+    # the runs grow with the corpus, so they are never broadcast
+    joined = texts.join(runs.hint("merge"), "row", "left").select(
         "doc", "text", F.col("text").isNull().alias("is_null"), F.coalesce("runs", none).alias("runs"))
     return map_texts(joined, "kept string, n_lines long, n_deleted long", cut).select(
         *[F.col("doc")[c].alias(c) if c != "text" else F.col("kept").alias("text")
