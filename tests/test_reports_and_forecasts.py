@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from html_anchors import anchors, wanted_links
+from tripwise.config import JobConfig
 from tripwise.operators import imputation
+from tripwise.plans import build
 from tripwise.plans import common as C
 from tripwise.plans import jobs
 
@@ -19,7 +21,7 @@ def test_month_forecast_matches_pandas(spark, data_dir):
     got = imputation.forecast_period(stats, "2025-12").first()
     h = stats.toPandas().dropna(subset=["period"]).set_index("period")
     names = ["trips", "avg_distance", "avg_fare", "avg_total", "avg_surcharge"]
-    months = pd.period_range("2024-12", "2025-11", freq="M")
+    months = pd.period_range("2020-01", "2025-11", freq="M")
     pairs = [(str(m), str(m - 12)) for m in months if str(m) in h.index and str(m - 12) in h.index]
     assert got.basis_months == len(pairs)
     for n in names:
@@ -42,6 +44,13 @@ def test_dashboard_figures_equal_the_component_queries(spark, data_dir):
     assert len(months) == jobs.compute_monthly_kpis(spark, root).count()
 
 
+def test_dashboard_reads_summaries_that_are_stored(spark, data_dir, monkeypatch):
+    cfg = JobConfig(before_year=2023)
+    first = jobs.dashboard_refresh(spark, f"{data_dir}/sf0.001", cfg).count()
+    monkeypatch.delattr(build, "build_outputs")
+    assert jobs.dashboard_refresh(spark, f"{data_dir}/sf0.001", cfg).count() == first > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_download_plan_matches_brute_force(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"

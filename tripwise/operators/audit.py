@@ -26,15 +26,19 @@ def leakage_trips(entering: DataFrame) -> DataFrame:
     return entering.where(leaking())
 
 
-def with_payment_verdict(entering: DataFrame) -> DataFrame:
-    """Label entering trips ``compliant`` (surcharge > 0) or ``leaking`` (null, zero or negative)."""
-    return entering.withColumn("verdict", F.when(paid(), F.lit("compliant")).otherwise(F.lit("leaking")))
+def entries_by_pickup(entering: DataFrame) -> DataFrame:
+    """Per pickup location: entering trips and how many of them paid.
+
+    The compliance counts and the top leaking locations both follow from this small table.
+    """
+    return (entering.groupBy("pickup_loc")
+            .agg(F.count(F.lit(1)).alias("entering"), X.count_if(paid()).alias("compliant")))
 
 
-def compliance_row(spark, total_entering: int, compliant: int) -> DataFrame:
-    """The one-row compliance table from two counts; ``compliant_trips`` is null when nothing entered."""
-    return spark.createDataFrame([(total_entering, compliant if total_entering else None)],
-                                 "total_entering bigint, compliant_trips bigint")
+def compliance_from_pickups(counts: DataFrame) -> DataFrame:
+    """:func:`compliance_stats` from :func:`entries_by_pickup`."""
+    return counts.agg(F.coalesce(F.sum("entering"), F.lit(0)).alias("total_entering"),
+                      F.sum("compliant").alias("compliant_trips"))
 
 
 def compliance_stats(entering: DataFrame) -> DataFrame:
@@ -45,12 +49,10 @@ def compliance_stats(entering: DataFrame) -> DataFrame:
     )
 
 
-def top_leakage_pickups(leakage: DataFrame, k: int = 3) -> DataFrame:
-    """Pickup locations with the most leaking trips; ties by id, null last.
-
-    Plans as a partial count per location, then a bounded top-k (TakeOrderedAndProject).
-    """
-    return (leakage.groupBy("pickup_loc").agg(F.count(F.lit(1)).alias("leakage_count"))
+def top_leakage_pickups(counts: DataFrame, k: int = 3) -> DataFrame:
+    """Pickup locations with the most leaking trips, from :func:`entries_by_pickup`; ties by id, null last."""
+    leaks = (F.col("entering") - F.col("compliant")).alias("leakage_count")
+    return (counts.select("pickup_loc", leaks).where(F.col("leakage_count") > 0)
             .orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc"))
             .limit(k))
 
@@ -120,3 +122,50 @@ def leakage_by_dropoff(entering: DataFrame, lookup: DataFrame) -> DataFrame:
     return (counts.join(names, "dropoff_loc", "left")
             .select("dropoff_loc", "zone", "entering", "leaking",
                     (F.col("leaking") / F.col("entering")).alias("leakage_rate")))
+
+
+def uncollected_surcharge(entering: DataFrame) -> DataFrame:
+    """Per pickup month and fleet: the surcharge money lost to leaking entries.
+
+    A leaking trip is priced at its fleet's usual surcharge of the pickup year: the positive
+    amount on most entering trips, the smaller one on ties. Without any positive amount the
+    loss is unknown (null). Trips are first counted per month and amount, so the rest of the
+    work is on a few rows.
+    """
+    amounts = (entering.groupBy(X.month_start().alias("month"), "taxi_type",
+                                F.when(paid(), F.col("congestion_surcharge")).alias("amount"))
+               .agg(F.count(F.lit(1)).alias("trips")))
+    usual = (amounts.where(F.col("amount").isNotNull())
+             .groupBy("taxi_type", F.year("month").alias("year"), "amount").agg(F.sum("trips").alias("trips"))
+             .groupBy("taxi_type", "year")
+             .agg(F.max_by("amount", F.struct("trips", (-F.col("amount")).alias("less"))).alias("usual_surcharge")))
+    months = (amounts.groupBy("month", "taxi_type")
+              .agg(F.coalesce(F.sum(F.when(F.col("amount").isNull(), F.col("trips"))), F.lit(0)).alias("leaking"),
+                   F.coalesce(F.sum(F.col("amount") * F.col("trips")), F.lit(0.0)).alias("collected"))
+              .withColumn("year", F.year("month")))
+    lost = F.col("leaking") * F.col("usual_surcharge")
+    return (months.join(usual, ["taxi_type", "year"], "left")
+            .select("month", "taxi_type", "leaking", "usual_surcharge", lost.alias("uncollected"), "collected",
+                    F.try_divide(lost, lost + F.col("collected")).alias("lost_share")))
+
+
+PROFILE_ATTRIBUTES = ("taxi_type", "VendorID", "payment_type", "RatecodeID", "store_and_fwd_flag")
+
+
+def leakage_profile(entering: DataFrame, attributes: tuple[str, ...] = PROFILE_ATTRIBUTES) -> DataFrame:
+    """Per value of each attribute: entering trips, those without a surcharge on record and those
+    with none paid, the leaking rate, and the value's share of all leaking trips.
+
+    Trips are counted once per combination of all attributes, then each combination is
+    unfolded into its values, so trips are not multiplied.
+    """
+    combined = entering.groupBy(*attributes).agg(
+        F.count(F.lit(1)).alias("entering"),
+        X.count_if(F.col("congestion_surcharge").isNull()).alias("unreported"),
+        X.count_if(F.col("congestion_surcharge") <= 0).alias("unpaid"))
+    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes])
+    sums = ["entering", "unreported", "unpaid"]
+    counts = combined.select(F.inline(values), *sums).groupBy("attribute", "value").agg(*[F.sum(c).alias(c) for c in sums])
+    leaks = F.col("unreported") + F.col("unpaid")
+    return counts.select("attribute", "value", *sums, (leaks / F.col("entering")).alias("leakage_rate"),
+                         F.try_divide(leaks, F.sum(leaks).over(Window.partitionBy("attribute"))).alias("leakage_share"))

@@ -60,12 +60,12 @@ def impute_period(values: DataFrame, weights=(("2023-12", 0.3), ("2024-12", 0.7)
     return per.select(blend("trips").alias("trips"), *[blend(n).alias(n) for n in STAT_COLUMNS])
 
 
-def forecast_period(stats: DataFrame, target: str = "2025-12", history_months: int = 12) -> DataFrame:
+def forecast_period(stats: DataFrame, target: str = "2025-12") -> DataFrame:
     """Forecast a month's statistics from the monthly history (seasonal naive with drift).
 
     For each statistic the forecast is last year's value for the same month,
-    scaled by the year-over-year ratio observed over the ``history_months``
-    months before the target (ratio of sums over months present in both years).
+    scaled by the year-over-year ratio observed over all months
+    before the target (ratio of sums over months that are also present a year earlier).
     ``basis_months`` reports how many month pairs supported the ratio. The
     history holds one row per month; each month is joined to the month a year
     earlier and a single aggregation yields the forecast row.
@@ -76,7 +76,7 @@ def forecast_period(stats: DataFrame, target: str = "2025-12", history_months: i
     names = ["trips", *STAT_COLUMNS]
     prev = s.select(F.add_months("m", 12).alias("m"), *[F.col(n).alias(f"prev_{n}") for n in names])
     h = s.join(prev, "m", "left")
-    window = (F.col("m") < t) & (F.col("m") >= F.add_months(t, -history_months)) & F.col("prev_trips").isNotNull()
+    window = (F.col("m") < t) & F.col("prev_trips").isNotNull()
     base = F.col("m") == F.add_months(t, -12)
     out = h.agg(
         X.count_if(window).alias("basis_months"),

@@ -238,3 +238,27 @@ def monthly_leakage_from_rollup(rollup: DataFrame) -> DataFrame:
     """Monthly leakage (trips and what they paid) from a location-month rollup."""
     return (rollup.where(F.col("leak_trips") > 0).groupBy("month")
             .agg(F.sum("leak_trips").alias("leakage_trips"), F.sum("leak_revenue").alias("leakage_revenue")))
+
+
+def whole_year_kpis(monthly: DataFrame, landed: DataFrame, year: int = 2025, two_back: float = 0.3,
+                    one_back: float = 0.7) -> DataFrame:
+    """The twelve months of ``year`` with totals to date; months without a landed file are estimated.
+
+    An estimate is the weighted sum of the same month's figures two years and one year
+    earlier, null when either is missing; stray trips dated in such a month are ignored.
+    ``monthly`` has one row per month, so the joins and the running sums are tiny.
+    """
+    figures = {"trips": "total_trips", "revenue": "total_revenue", "congestion": "congestion_revenue"}
+    has_file = [F.coalesce(F.bool_or(F.col("file_name").contains(f"{year}-{m:02d}")), F.lit(False)) for m in range(1, 13)]
+    months = landed.agg(F.array(*has_file).alias("landed")).select(F.posexplode("landed").alias("at", "landed")).select(
+        F.make_date(F.lit(year), F.col("at") + 1, F.lit(1)).alias("month"), (~F.col("landed")).alias("imputed"))
+    # each month counts for itself and for the same month one and two years later
+    known = monthly.withColumn("back", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2)))).groupBy(
+        F.add_months("month", 12 * F.col("back")).alias("month")).agg(
+        *[F.max(F.when(F.col("back") == b, F.col(c))).cast("double").alias(f"{n}_{b}") for n, c in figures.items() for b in range(3)])
+    filled = months.join(known, "month", "left").withColumn("trips_0", F.coalesce("trips_0", F.lit(0.0)))
+    filled = filled.select("month", "imputed", *[
+        F.when(F.col("imputed"), two_back * F.col(f"{n}_2") + one_back * F.col(f"{n}_1")).otherwise(F.col(f"{n}_0")).alias(c)
+        for n, c in figures.items()])
+    to_date = Window.orderBy("month")
+    return filled.select("*", *[F.coalesce(F.sum(c).over(to_date), F.lit(0.0)).alias(f"{n}_to_date") for n, c in figures.items()])

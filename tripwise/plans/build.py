@@ -9,6 +9,8 @@ replaced on each run, so a second run gives the same tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tripwise.operators import audit, impact, imputation, quality, reports, zone
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.sources import links, weather
 from tripwise.sources.feeds import unified_trips
-from tripwise.sources.outputs import read_output, read_split, write_output, write_split
+from tripwise.sources.outputs import output_path, read_if_stored, read_output, write_output
 from tripwise.sources.tables import Inputs
 
 OUTPUT_NAMES = [
@@ -27,13 +29,8 @@ OUTPUT_NAMES = [
     "dashboard_zone_counts", "dashboard_leakage", "q1_yellow_green", "border_effect",
     "velocity_heatmap", "crowding_out", "rain_tax",
 ]
-TRIP_TABLES = {"unified_trips"}
-# Entering trips are stored split by payment, as entering_trips/verdict=compliant|leaking;
-# the leaking part is the leakage_trips table.
-ENTERING = "entering_trips"
-# The audit log and the clean trips are written together, as trips/verdict=<name>.
-SPLIT = "trips"
-SPLIT_TABLES = {"audit_log", "clean_trips"}
+# Stored partitioned by pickup month.
+TRIP_TABLES = {"unified_trips", "audit_log", "clean_trips", "leakage_trips"}
 
 
 class MissingDonorError(RuntimeError):
@@ -55,12 +52,14 @@ def check_imputation(inp: Inputs, cfg: JobConfig = DEFAULT) -> bool:
 
 def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Write all sixteen tables and the weather cache under ``out``; return their row counts."""
+    stored: dict[str, DataFrame] = {}
+
     def store(name: str, df: DataFrame) -> DataFrame:
-        if name in TRIP_TABLES:
-            write_output(df.withColumn("month", X.month_start()), out, name, ["month"])
-            return read_output(spark, out, name, df.withColumn("month", X.month_start()).schema).drop("month")
-        write_output(df, out, name)
-        return read_output(spark, out, name, df.schema)
+        by = ["month"] if name in TRIP_TABLES else None
+        df = df.withColumn("month", X.month_start()) if by else df
+        write_output(df, out, name, by)
+        stored[name] = read_output(spark, out, name, df.schema)
+        return stored[name].drop("month") if by else stored[name]
 
     missing = check_imputation(inp, cfg)
     imputed = imputation.impute_period(imputation.feed_values(inp.yellow, inp.green), cfg.donor_weights)
@@ -68,23 +67,16 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
 
     unified = store("unified_trips", unify(inp)).select(*TRIP_COLUMNS)
     prepared = quality.with_trip_metrics(quality.since_year(unified, cfg.clean_since_year))
-    # One pass writes both the audit log and the clean trips (see write_split).
-    labelled = quality.with_verdict(prepared, cfg.max_mph, cfg.min_minutes, cfg.short_fare).withColumn(
-        "month", X.month_start())
-    write_split(labelled, out, SPLIT, "verdict", ["month"])
-    schema = labelled.drop("verdict").schema
-    clean = read_split(spark, out, SPLIT, "verdict", "clean_trips", schema).select(*CLEAN_COLUMNS)
+    rule = cfg.max_mph, cfg.min_minutes, cfg.short_fare
+    store("audit_log", quality.ghost_trips(prepared, *rule))
+    clean = store("clean_trips", quality.clean_trips(prepared, *rule)).select(*CLEAN_COLUMNS)
 
     zone = store("congestion_zone", zones.congestion_zone(inp.zone_lookup, cfg.zone_borough, cfg.zone_exclude))
     entering = zones.entering_zone(quality.since_year(clean, cfg.audit_since_year), zone)
-    # One pass stores the audit population split into compliant and leaking trips.
-    labelled = audit.with_payment_verdict(entering).withColumn("month", X.month_start())
-    write_split(labelled, out, ENTERING, "verdict", ["month"])
-    entering_schema = labelled.drop("verdict").schema
-    leaks = read_split(spark, out, ENTERING, "verdict", "leaking", entering_schema).select(*CLEAN_COLUMNS)
-    paid = read_split(spark, out, ENTERING, "verdict", "compliant", entering_schema).count()
-    store("top_leakage_pickups", audit.top_leakage_pickups(leaks, cfg.top_leakage_k))
-    store("compliance_stats", audit.compliance_row(spark, paid + leaks.count(), paid))
+    leaks = store("leakage_trips", audit.leakage_trips(entering)).select(*CLEAN_COLUMNS)
+    entries = audit.entries_by_pickup(entering)
+    store("top_leakage_pickups", audit.top_leakage_pickups(entries, cfg.top_leakage_k))
+    store("compliance_stats", audit.compliance_from_pickups(entries))
 
     store("monthly_kpis", reports.monthly_kpis(clean))
     store("dashboard_zone_counts", reports.zone_trip_counts(clean))
@@ -102,16 +94,27 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
     write_output(daily_weather, out, "weather_daily")
     store("rain_tax", impact.rain_demand(impact.daily_trips(clean), read_output(spark, out, "weather_daily")))
 
-    def stored(name: str) -> DataFrame:
-        if name in SPLIT_TABLES:
-            return read_split(spark, out, SPLIT, "verdict", name, schema)
-        if name == "leakage_trips":
-            return read_split(spark, out, ENTERING, "verdict", "leaking", entering_schema)
-        return read_output(spark, out, name)
-
-    counts = [(name, stored(name).count()) for name in OUTPUT_NAMES]
+    counts = [(name, stored[name].count()) for name in OUTPUT_NAMES]
     return spark.createDataFrame(counts, "output_name string, row_count bigint")
 
 
+def build_if_changed(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = DEFAULT) -> None:
+    """Run :func:`build_outputs` unless ``out`` holds its tables for the same input files and settings.
+
+    Files are compared by name; after replacing one in place, run the build itself.
+    """
+    tables = inp.yellow, inp.green, inp.zone_lookup, inp.weather_payloads, inp.landed_files
+    files = sorted(name for table in tables for name in table.inputFiles())
+    source = hashlib.sha1("\n".join([repr(cfg), *files]).encode()).hexdigest()
+
+    def note(text: str) -> None:
+        write_output(spark.createDataFrame([(text,)], "source string"), out, "built_from")
+
+    if read_if_stored(spark, output_path(out, "built_from"), "source string").where(F.col("source") == source).isEmpty():
+        note("unfinished")
+        build_outputs(spark, inp, out, cfg)
+        note(source)
+
+
 def unify(inp: Inputs) -> DataFrame:
     return unified_trips(inp.yellow, inp.green)

@@ -24,7 +24,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
@@ -32,6 +31,7 @@ from tripwise.functions.joins import bounded_broadcast
 from tripwise.operators import quality
 from tripwise.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from tripwise.sources.feeds import unified_trips
+from tripwise.sources.outputs import read_if_stored
 
 LOG_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
                            T.StructField("batch", T.LongType())])
@@ -53,10 +53,7 @@ def file_order(yellow: DataFrame, green: DataFrame, landed: DataFrame) -> list[s
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_if_stored(spark, path, LOG_SCHEMA)
 
 
 def _done_files(spark: SparkSession, path: str) -> set[str]:
@@ -109,10 +106,7 @@ def ingest_feed_files(spark: SparkSession, yellow: DataFrame, green: DataFrame,
 def committed_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows of logged files only; a partially written batch stays invisible."""
     log = _read_log(spark, f"{table}/_done").select("source_file").distinct()
-    try:
-        data = spark.read.schema(INGEST_SCHEMA).parquet(f"{table}/data")
-    except AnalysisException:
-        return spark.createDataFrame([], INGEST_SCHEMA)
+    data = read_if_stored(spark, f"{table}/data", INGEST_SCHEMA)
     return data.join(bounded_broadcast(log), "source_file", "left_semi").select(*TRIP_COLUMNS, "source_file")
 
 
@@ -176,12 +170,8 @@ def merge_kpi_batch(spark: SparkSession, yellow: DataFrame, green: DataFrame, fi
 
 
 def stored_kpis(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        out = spark.read.schema(KPI_SCHEMA).parquet(f"{table}/kpis")
-    except AnalysisException:
-        out = spark.createDataFrame([], KPI_SCHEMA)
-    return out.select("month", "total_trips", "total_revenue", "congestion_revenue",
-                      "avg_distance", "avg_duration_minutes")
+    return read_if_stored(spark, f"{table}/kpis", KPI_SCHEMA).select(
+        "month", "total_trips", "total_revenue", "congestion_revenue", "avg_distance", "avg_duration_minutes")
 
 
 def upsert_monthly_kpis(spark: SparkSession, yellow: DataFrame, green: DataFrame, landed: DataFrame,

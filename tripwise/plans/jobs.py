@@ -125,22 +125,15 @@ def compliance_stats(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -
 def congestion_leakage_audit(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Store leaking trips and compliance counts; return the top leaking pickup locations.
 
-    One scan labels the entering trips paid or unpaid and one write stores them
-    as ``entering_trips/verdict=compliant`` and ``.../verdict=leaking`` (the
-    leakage table), partitioned by month. The compliance counts are the two
-    parts' row counts, which Parquet keeps in its footers, and the top-k reads
-    the stored leaking trips.
+    Of the entering trips only the leaking ones are stored. The other two tables come from
+    one small count per pickup location.
     """
     job = "congestion_leakage_audit"
-    out = job_dir(spark, job)
-    labelled = audit.with_payment_verdict(C.entering(C.inputs(spark, root), cfg)).withColumn("month", X.month_start())
-    write_split(labelled, out, "entering_trips", "verdict", ["month"])
-    schema = labelled.drop("verdict").schema
-    leaks = read_split(spark, out, "entering_trips", "verdict", "leaking", schema).select(*CLEAN_COLUMNS)
-    paid = read_split(spark, out, "entering_trips", "verdict", "compliant", schema).count()
-    leaking = leaks.count()
-    _store(spark, job, "compliance_stats", audit.compliance_row(spark, paid + leaking, paid))
-    return _store(spark, job, "top_leakage_pickups", audit.top_leakage_pickups(leaks, cfg.top_leakage_k)) \
+    entering = C.entering(C.inputs(spark, root), cfg)
+    _store_trips(spark, job, "leakage_trips", audit.leakage_trips(entering), CLEAN_COLUMNS)
+    entries = _store(spark, job, "entries_by_pickup", audit.entries_by_pickup(entering))
+    _store(spark, job, "compliance_stats", audit.compliance_from_pickups(entries))
+    return _store(spark, job, "top_leakage_pickups", audit.top_leakage_pickups(entries, cfg.top_leakage_k)) \
         .orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc"))
 
 
@@ -478,11 +471,12 @@ def rain_demand_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFA
 
 
 def daily_demand_forecast(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Daily trip forecasts for the days after the last observed day."""
+    """Daily trip forecasts for the days after the last observed day, from all days with weather."""
     inp = C.inputs(spark, root)
-    w = bounded_broadcast(_store(spark, "daily_demand_forecast", "weather_daily", _daily_weather(inp, cfg)))
-    return models.demand_forecast(_rain_days(spark, inp, cfg, daily_weather=w), w, cfg.forecast_days,
-                                  cfg.weather_start, cfg.weather_end)
+    readings = weather.flatten_weather(inp.weather_payloads).where(F.col("precipitation").isNotNull())
+    w = bounded_broadcast(_store(spark, "daily_demand_forecast", "weather_daily", readings))
+    days = _rain_days(spark, inp, cfg, daily_weather=w).join(w, "trip_date", "left_semi")
+    return models.demand_forecast(days, w, cfg.forecast_days)
 
 
 def fare_outlier_model(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -492,9 +486,9 @@ def fare_outlier_model(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT)
 
 
 def dashboard_refresh(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Rebuild the stored summaries, then compute every dashboard figure from them."""
-    out = job_dir(spark, "dashboard_refresh")
-    build.build_outputs(spark, C.inputs(spark, root), out, cfg)
+    """Every dashboard figure from the stored summaries, which are built first when files have landed since."""
+    out = f"{job_dir(spark, 'dashboard_refresh')}/{incremental.state_name(root)}"
+    build.build_if_changed(spark, C.inputs(spark, root), out, cfg)
 
     def load(name):
         return read_output(spark, out, name)
@@ -544,3 +538,19 @@ def cash_share_by_zone(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT)
 def trip_duration_outliers(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Clean trips much longer or shorter than usual for their route and time of day."""
     return models.duration_outliers(C.clean(C.inputs(spark, root), cfg))
+
+
+def uncollected_surcharge(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per month and fleet: the surcharge money lost to unpaid zone entries."""
+    return audit.uncollected_surcharge(C.entering(C.inputs(spark, root), cfg))
+
+
+def leakage_profile(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """What unpaid zone entries have in common: leakage by vendor, payment, rate code, fleet and stored-trip flag."""
+    return audit.leakage_profile(C.entering(C.inputs(spark, root), cfg, keep=audit.PROFILE_ATTRIBUTES[1:]))
+
+
+def whole_year_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The after year month by month with totals to date; months that never landed are estimated."""
+    inp = C.inputs(spark, root)
+    return reports.whole_year_kpis(_monthly(inp, cfg), inp.landed_files, cfg.after_year)

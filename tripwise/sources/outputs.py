@@ -56,7 +56,14 @@ def split_path(root: str, name: str, label: str, value: str) -> str:
 def read_split(spark: SparkSession, root: str, name: str, label: str, value: str,
                schema: StructType) -> DataFrame:
     """One table of a split write, read with ``schema``; empty when no row carried ``value``."""
+    return read_if_stored(spark, split_path(root, name, label, value), schema)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, or no rows if there is no such folder yet. Other errors are raised."""
     try:
-        return spark.read.schema(schema).parquet(split_path(root, name, label, value))
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
