@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripwise.llm.decontamination import benchmark_hits, without_contaminated
-from tripwise.llm.language_model import backoff_chances, document_scores
+from tripwise.llm.language_model import backoff_weights, discounts, document_scores, pair_gains, score_texts
 from tripwise.llm.line_dedup import remove_repeated_lines
 from tripwise.llm.quality_classifier import score_quality
 from tripwise.llm.simhash_dedup import near_duplicates, one_per_group
@@ -191,14 +191,33 @@ def test_mix_meets_its_targets(spark, work, tmp_path):
     assert as_text(mixed.collect()) == as_text(again.collect())
 
 
-def test_backoff_chances_sum_to_one():
+def test_backoff_chances_sum_to_one(spark):
     rng = np.random.default_rng(1)
-    pairs = rng.poisson(0.7, (30, 30))
-    pairs[3], pairs[4], pairs[5] = 0, 9, 1
-    alone = (pairs.sum(axis=0) + 0.1) / (pairs.sum() + 3)
-    chances = backoff_chances(pairs, alone)
-    assert chances.sum(axis=1) == pytest.approx(np.ones(30))
-    assert (chances > 0).all()
+    counts = rng.poisson(0.7, (30, 30))
+    counts[3], counts[4], counts[5] = 0, 9, 1  # followed by nothing, and by everything
+    pairs = spark.createDataFrame([(i, j, int(counts[i, j])) for i, j in zip(*map(np.ndarray.tolist, np.nonzero(counts)))],
+                                  "before long, after long, n long")
+    chance = (counts.sum(axis=0) + 0.1) / (counts.sum() + 3)
+    alone = spark.createDataFrame([(i, float(x)) for i, x in enumerate(chance)], "after long, chance double")
+    kept = discounts(Counter(counts.ravel().tolist()))
+    assert all(0 < x < 1 for x in kept)
+    weights = backoff_weights(pairs, alone, kept)
+    found = np.tile(chance, (30, 1))
+    for r in weights.collect():
+        found[r.before] *= r.weight
+    for r in pair_gains(pairs, alone, weights, kept).collect():
+        found[r.before, r.after] *= 10**r.gain
+    assert found.sum(axis=1) == pytest.approx(np.ones(30))
+    assert (found > 0).all()
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(spark, rows):
+    docs = rows.select("doc_id", "text")
+    scores = [sorted((str(r.doc_id), r.n_known, round(r.base_score, 2), round(r.score, 2)) for r in
+                     score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), 20, *limits).collect())
+              for limits in ((1 << 18, 1 << 21), (20, 30), (25, 0))]
+    assert scores[0] == scores[1] == scores[2]
+    assert sum(x[3] for x in scores[0]) > sum(x[2] for x in scores[0])
 
 
 def test_base_scores_and_counts(spark, rows, tmp_path):

@@ -1,16 +1,16 @@
 """Score texts with a Katz backoff language model.
 
-All words of the training texts are counted. Pairs are counted over word classes: the
-``classes`` most frequent words are classes of their own, all others share one. A pair's
+All words and all pairs of neighbouring words of the training texts are counted. A pair's
 chance is its Good-Turing discounted share of what follows the first word. What the
-discounts free goes to the classes never seen after that word, in proportion to their
-chances alone; a weight per first word makes each distribution sum to exactly one. A word
-of the shared class is then told from the others by its own count.
-
-Word and pair counts are tables. The pair table is bounded by the square of the number
-of classes, whatever the corpus, so it can go to every task. Word counts grow with the
-corpus: frequent words are looked up in a bounded broadcast, and all others, which are
-few per text, meet their counts in a join.
+discounts free goes to the words never seen after that word, in proportion to their
+chances alone; a weight per first word makes each distribution sum to exactly one.
+
+In pairs, the ``VOCABULARY`` most frequent words stand for themselves and all others for
+one shared entry, within which a word is told from the others by its own count.
+
+Word and pair counts are stored tables that grow with the corpus. Frequent words and
+pairs are looked up in broadcasts of bounded size, and the rest meet their counts in a
+join, so that no common word or pair gathers in one task.
 """
 
 from __future__ import annotations
@@ -20,20 +20,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.storage import Workspace, read
 from tripwise.llm.words import BLANK_SEPARATED, Texts, map_texts, mix, pieces
 
-CLASSES = 2046
-#: Frequent words whose counts are broadcast: 16 bytes each.
-FREQUENT = 1 << 18
+#: Words that pairs tell apart.
+VOCABULARY = 1 << 16
+#: Frequent words and pairs that are broadcast, of 16 and 12 bytes each.
+FREQUENT_WORDS = 1 << 18
+FREQUENT_PAIRS = 1 << 21
 #: Counts above this are not discounted.
 TRUSTED_COUNT = 5
 #: Added to each word's count, as in additive smoothing.
 ADDED = 0.1
-#: The hash that stands for the end of a text, and the classes of the end and of rare words.
+#: The hash that stands for the end of a text, and the entries of the end and of rare words.
 END = int(mix(np.array([0x656E64], dtype=np.uint64)).view(np.int64)[0])
 _END, _RARE = 0, 1
 #: Distinct words or pairs that a task gathers before it passes their counts on.
@@ -72,56 +74,82 @@ def _counted(docs: DataFrame, name: str, keys) -> DataFrame:
     return docs.select("text").mapInArrow(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
 
-class KatzModel(NamedTuple):
-    """``words``: hashes of the frequent words, sorted; ``counts`` and ``classes`` of each.
-    ``log_chance[u, v]``: log10 of the chance of class ``v`` after class ``u``."""
+class Vocabulary(NamedTuple):
+    """``words``: hashes of the frequent words, sorted; ``counts`` and vocabulary ``entries`` of each."""
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
-    log_chance: np.ndarray
+    entries: np.ndarray
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count and class; count -1 for words that are not frequent."""
-        if not len(self.words):
-            return np.full(len(tokens), -1), np.where(tokens == END, _END, _RARE)
+        """Each token's count and entry; count -1 for words that are not frequent."""
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         known = self.words[at] == tokens
-        return np.where(known, self.counts[at], -1), np.where(known, self.classes[at], np.where(tokens == END, _END, _RARE))
+        return np.where(known, self.counts[at], -1), np.where(known, self.entries[at], _RARE)
+
+
+class FrequentPairs(NamedTuple):
+    """``pairs``, sorted, and the ``gains`` of each (see :func:`pair_gains`)."""
+
+    pairs: np.ndarray
+    gains: np.ndarray
+
+    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's gain, and whether the pair is a frequent one."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs)), np.zeros(len(pairs), dtype=bool)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        known = self.pairs[at] == pairs
+        return np.where(known, self.gains[at], 0.0), known
 
 
-def discounts(counts: np.ndarray, trusted: int = TRUSTED_COUNT) -> np.ndarray:
-    """Good-Turing: what share of a count of 0, 1, ... ``trusted`` to keep.
+def discounts(seen: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]:
+    """Good-Turing: what share of a count of 1, 2, ... ``trusted`` to keep, where ``seen[r]`` pairs occur ``r`` times.
 
     Where there are too few pairs for a sound estimate, a count keeps its own less a half.
     """
-    seen = np.bincount(np.minimum(counts, trusted + 2), minlength=trusted + 3).astype(float)
-    r = np.arange(1, trusted + 1)
-    plain = (r - 0.5) / r
-    with np.errstate(divide="ignore", invalid="ignore"):
-        common = (trusted + 1) * seen[trusted + 1] / seen[1]
-        kept = ((r + 1) * seen[r + 1] / seen[r] / r - common) / (1 - common)
-    return np.concatenate(([1.0], np.where(np.isfinite(kept) & (kept > 0) & (kept < 1), kept, plain)))
-
-
-def backoff_chances(pairs: np.ndarray, alone: np.ndarray, trusted: int = TRUSTED_COUNT) -> np.ndarray:
-    """The chance of each class after each class. ``pairs[u, v]`` are counts, ``alone`` the chances of classes
-    by themselves. Each row sums to one: half a count is set aside for what was never seen, so that some
-    chance is left even where no count is discounted."""
-    kept = discounts(pairs[pairs > 0], trusted)
-    count = pairs.sum(axis=1, keepdims=True, dtype=np.float64)
-    seen = pairs > 0
-    share = np.where(pairs <= trusted, kept[np.minimum(pairs, trusted)], 1.0) * pairs / (count + 0.5)
-    free = 1 - share.sum(axis=1, keepdims=True)
-    unseen = np.where(seen, 0.0, alone).sum(axis=1, keepdims=True)
-    # where all classes were seen, nothing is left to back off to, and the seen ones take it all
-    weight = np.divide(free, unseen, out=np.zeros_like(free), where=unseen > 0)
-    share = np.where(unseen > 0, share, share / np.maximum(1 - free, 1e-300))
-    return np.where(seen, share, weight * alone)
-
-
-def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, classes: int = CLASSES,
-                frequent: int = FREQUENT) -> DataFrame:
+    number = [seen.get(r, 0) for r in range(trusted + 2)]
+    common = (trusted + 1) * number[trusted + 1] / number[1] if number[1] else 1.0
+    kept = []
+    for r in range(1, trusted + 1):
+        estimate = (r + 1) * number[r + 1] / number[r] / r if number[r] else 0.0
+        share = (estimate - common) / (1 - common) if common < 1 else 0.0
+        kept.append(share if 0 < share < 1 else (r - 0.5) / r)
+    return kept
+
+
+def _discounted(kept: list[float]) -> Column:
+    return F.col("n") * F.element_at(F.array(*map(F.lit, [*kept, 1.0])), F.least("n", F.lit(len(kept) + 1)).cast("int"))
+
+
+def backoff_weights(pairs: DataFrame, alone: DataFrame, kept: list[float]) -> DataFrame:
+    """For each entry ``before`` that something follows, its backoff ``weight``, and the ``scale`` that turns the
+    discounted counts of its pairs into chances.
+
+    ``pairs`` has ``before, after, n``, ``alone`` the ``chance`` of each entry (``after``) by itself. Half a count is
+    set aside for what was never seen, so that some chance is left even where no count is discounted. After an
+    entry that every entry was seen to follow, the pairs take all.
+    """
+    sums = pairs.join(F.broadcast(alone), "after").groupBy("before").agg(
+        F.sum(_discounted(kept)).alias("mass"), (F.sum("n") + 0.5).alias("total"), F.sum("chance").alias("seen"),
+        (F.count("*") == alone.count()).alias("all_seen"))
+    return sums.select(
+        "before", F.when(F.col("all_seen"), 1.0).otherwise((1 - F.col("mass") / F.col("total")) / (1 - F.col("seen"))).alias("weight"),
+        (1 / F.when(F.col("all_seen"), F.col("mass")).otherwise(F.col("total"))).alias("scale"))
+
+
+def pair_gains(pairs: DataFrame, alone: DataFrame, weights: DataFrame, kept: list[float]) -> DataFrame:
+    """``pairs`` with ``gain``: log10 of how much likelier the second entry is than by backing off.
+
+    ``alone`` and ``weights`` have at most a row per vocabulary entry.
+    """
+    return (pairs.join(F.broadcast(alone), "after").join(F.broadcast(weights), "before")
+            .withColumn("gain", F.log10(_discounted(kept) * F.col("scale") / F.col("weight") / F.col("chance")))
+            .drop("chance", "weight", "scale"))
+
+
+def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, vocabulary: int = VOCABULARY,
+                frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Scores of ``docs`` (``text`` and other columns) under a model of the texts in ``trains``.
 
     Returns the other columns with ``n_tokens``, ``n_known`` (tokens that occur in training),
@@ -130,68 +158,93 @@ def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, classes: in
     blanks, lower-cased (A-Z); the end of a text is a token. Null texts count as empty. Without
     training texts every token is unknown and equally likely. ``docs`` is a stored table:
     repeated rows are told apart by their place in it.
+
+    ``vocabulary`` is at most ``frequent_words``. The two limits on what is broadcast do not
+    change the scores.
     """
+    spark = docs.sparkSession
     counts = work.save(_counted(trains, "word", lambda buffer, offsets: _tokens(buffer, offsets)[0]), "words")
-    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    # at most ``frequent`` rows
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    total, distinct, ends = (int(x or 0) for x in counts.agg(
+        F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first())
+    # at most ``frequent_words`` rows
+    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     word, n = (top[c].to_numpy() for c in ("word", "n"))
-    order = np.argsort(word)
-    ends = total and int(counts.where(F.col("word") == END).first().n)
-    own = np.where(np.arange(len(word)) < classes, np.arange(len(word)) + 2, _RARE)
-    words = np.concatenate((word[order], [END]))
-    place = np.argsort(words)
-    blank = KatzModel(words[place], np.append(n[order], ends)[place], np.append(own[order], _END)[place], np.zeros((0, 0)))
-    rare, kinds = total - ends - int(n[:classes].sum()), max(0, distinct - 1 - classes) if total else 0
-    context = docs.sparkSession.sparkContext
-    vocabulary, size = context.broadcast(blank), classes + 2
-
-    def pairs_of(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        tokens, first = _tokens(buffer, offsets)
-        kind = vocabulary.value.look_up(tokens)[1]
-        return np.concatenate(([_END], kind[:-1])) * size + kind  # every text follows an end
-
-    # at most the square of ``size`` rows
-    pairs = work.save(_counted(trains, "pair", pairs_of), "pairs").toArrow()
-    table = np.zeros(size * size, dtype=np.int64)
-    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    alone = np.zeros(size)
-    alone[_END], alone[_RARE] = ends, rare
-    alone[2 : 2 + len(n[:classes])] = n[:classes]
-    alone[2 + len(n[:classes]) :] = -ADDED  # classes that no word has
-    alone = (alone + ADDED) / (alone + ADDED).sum()
-    with np.errstate(divide="ignore"):
-        chance = np.log10(backoff_chances(table.reshape(size, size), alone)).astype(np.float32)
-    model = context.broadcast(blank._replace(log_chance=chance))
+    entry = np.where(np.arange(len(word)) < vocabulary, np.arange(len(word)) + 2, _RARE)
+    words = np.append(word, END)
+    order = np.argsort(words)
+    known = spark.sparkContext.broadcast(
+        Vocabulary(words[order], np.append(n, ends)[order], np.append(entry, _END)[order]))
+    n = n[:vocabulary]
+    size, rare, kinds = len(n) + 2, total - ends - int(n.sum()), max(0, distinct - 1 - len(n))
+
+    def pairs_of(entries: np.ndarray) -> np.ndarray:
+        return np.concatenate(([_END], entries[:-1])) * size + entries  # every text follows an end
+
+    def training_pairs(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return pairs_of(known.value.look_up(_tokens(buffer, offsets)[0])[1])
+
+    pairs = work.save(_counted(trains, "pair", training_pairs), "pairs").select(
+        "pair", F.expr(f"pair div {size}").alias("before"), (F.col("pair") % size).alias("after"), "n")
+    chance = np.concatenate(([ends, rare], n)) + ADDED
+    chance /= chance.sum()
+    alone = spark.createDataFrame(pa.table({"after": np.arange(size), "chance": chance}))
+    # how many pairs occur how often: exact up to 63 times, then by powers of two
+    level = F.when(F.col("n") < 64, F.col("n")).otherwise(F.pow(F.lit(2), F.floor(F.log2("n"))).cast("long"))
+    seen = {r.level: r.pairs for r in pairs.groupBy(level.alias("level")).agg(F.count("*").alias("pairs")).collect()}
+    kept = discounts(seen)
+    weights = work.save(backoff_weights(pairs, alone, kept), "weights")
+    gains = pair_gains(pairs, alone, weights, kept).select("pair", "n", "gain")
+
+    often, room = 1 << 62, frequent_pairs
+    for level in sorted(seen, reverse=True):
+        if (room := room - seen[level]) < 0:
+            break
+        often = level
+    # at most ``frequent_pairs`` rows, and a row per vocabulary entry
+    top = gains.where(F.col("n") >= often).select("pair", F.col("gain").cast("float").alias("gain")).toArrow()
+    order = np.argsort(top["pair"].to_numpy())
+    common = spark.sparkContext.broadcast(FrequentPairs(*(top[c].to_numpy()[order] for c in ("pair", "gain"))))
+    found = weights.toArrow()
+    back = np.zeros(size)
+    back[found["before"].to_numpy()] = np.log10(found["weight"].to_numpy())
+    log_alone = np.log10(chance)
+    backing_off = spark.sparkContext.broadcast((back, log_alone))
 
     def scored(_rows: pa.RecordBatch, buffer: np.ndarray, offsets: np.ndarray) -> list:
         tokens, first = _tokens(buffer, offsets)
-        count, kind = model.value.look_up(tokens)
+        count, entries = known.value.look_up(tokens)
         of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         sums = lambda values: np.bincount(of, values, minlength=len(first) - 1)
-        looked_up = count >= 0
-        log_count = np.where(looked_up, np.log10(np.maximum(count, 0) + ADDED), 0.0)
-        pair = model.value.log_chance[np.concatenate(([_END], kind[:-1])), kind]
-        open_first = np.searchsorted(np.flatnonzero(~looked_up), first).astype(np.int32)
-        return [np.diff(first), sums(count > 0).astype(np.int64), sums(log_count), sums(pair),
-                sums(np.where(kind == _RARE, log_count, 0.0)), sums(kind == _RARE).astype(np.int64),
-                pa.ListArray.from_arrays(pa.array(open_first), pa.array(tokens[~looked_up]))]
+        log_count = np.where(count >= 0, np.log10(np.maximum(count, 0) + ADDED), 0.0)
+        pairs = pairs_of(entries)
+        gain, common_pair = common.value.look_up(pairs)
+        back, log_alone = backing_off.value
+
+        def listed(values: np.ndarray, which: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(which), first).astype(np.int32), pa.array(values[which]))
+
+        is_rare = entries == _RARE
+        return [np.diff(first), sums(count > 0).astype(np.int64), sums(log_count),
+                sums(back[pairs // size] + log_alone[entries] + gain), sums(np.where(is_rare, log_count, 0.0)),
+                sums(is_rare).astype(np.int64), listed(tokens, count < 0), listed(pairs, ~common_pair)]
 
     columns = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     sums = work.save(map_texts(
         docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*columns).alias("_doc"), "text"),
-        "_n long, _known long, _words double, _pairs double, _rare double, _n_rare long, _open array<long>", scored), "sums")
-    opened = sums.select("_row", F.explode("_open").alias("word"))
-    found = opened.join(counts, "word", "left").groupBy("_row").agg(
-        F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_logs"))
-    logs = F.coalesce("_logs", F.lit(0.0))
+        "_n long, _known long, _words double, _pairs double, _rare double, _n_rare long, _open_words array<long>, "
+        "_open_pairs array<long>", scored), "sums")
+    more_words = (sums.select("_row", F.explode("_open_words").alias("word")).join(counts, "word", "left").groupBy("_row")
+                  .agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_logs")))
+    more_pairs = (sums.select("_row", F.explode("_open_pairs").alias("pair")).join(gains.where(F.col("n") < often), "pair")
+                  .groupBy("_row").agg(F.sum("gain").alias("_gains")))
+    logs, more_gains = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_gains", F.lit(0.0))
     all_words = float(np.log10(total + ADDED * (distinct + 1)))
     rare_words = float(np.log10(rare + ADDED * (kinds + 1)))
-    return sums.join(found, "_row", "left").select(
+    return sums.join(more_words, "_row", "left").join(more_pairs, "_row", "left").select(
         "_doc.*", F.col("_n").alias("n_tokens"), (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_words") + logs - F.col("_n") * all_words).alias("base_score"),
-        (F.col("_pairs") + F.col("_rare") + logs - F.col("_n_rare") * rare_words).alias("score"))
+        (F.col("_pairs") + more_gains + F.col("_rare") + logs - F.col("_n_rare") * rare_words).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
