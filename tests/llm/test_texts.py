@@ -214,12 +214,44 @@ def test_backoff_chances_sum_to_one(spark):
 def test_scores_do_not_depend_on_what_is_broadcast(spark, rows):
     docs = rows.select("doc_id", "text")
     scores = [sorted((str(r.doc_id), r.n_known, round(r.base_score, 2), round(r.score, 2)) for r in
-                     score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), 20, *limits).collect())
+                     score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), *limits).collect())
               for limits in ((1 << 18, 1 << 21), (20, 30), (25, 0))]
     assert scores[0] == scores[1] == scores[2]
     assert sum(x[3] for x in scores[0]) > sum(x[2] for x in scores[0])
 
 
+def test_scores_are_those_of_counting_all_pairs(spark, rows):
+    text = {str(tuple(r)): [None, *words(r.text, lower=True), None] for r in rows.select("doc_id", "text").collect()}
+    trains = [[None, *words(r.text, lower=True), None] for r in rows.where("doc_id % 3 > 0").collect()]
+    count = Counter(w for t in trains for w in t[1:])
+    pairs = Counter(p for t in trains for p in zip(t, t[1:]))
+    kept = [*discounts(Counter(pairs.values())), 1.0]
+    everything = sum(count.values()) + 0.1 * (len(count) + 1)
+    alone = lambda w: (count[w] + 0.1) / everything
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = n * kept[min(n, 6) - 1] / (count[a] + 0.5)
+
+    def chance(a, b):
+        seen = after.get(a, {})
+        return seen[b] if b in seen else alone(b) * (1 - sum(seen.values())) / (1 - sum(map(alone, seen)))
+
+    docs = rows.select("doc_id", "text", F.struct("doc_id", "text").alias("own"))
+    for limits in ((), (20, 30)):
+        for r in score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), *limits).collect():
+            t = text[str(tuple(r.own))]
+            assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:])), rel=1e-5)
+
+
+def test_pairs_tell_all_words_of_a_large_vocabulary_apart(spark, tmp_path):
+    trains = spark.createDataFrame([(" ".join(f"w{i}" for i in range(k, k + 1000)),) for k in range(0, 200_000, 1000)], "text string")
+    made = [(i, seen, f"w{i} w{i + 1}" if seen else f"w{i + 1} w{i}") for i in range(500, 200_000, 4000) for seen in (True, False)]
+    spark.createDataFrame(made, "i long, seen boolean, text string").write.parquet(str(tmp_path / "docs"))
+    scores = {(r.i, r.seen): r.score for r in
+              score_texts(spark.read.parquet(str(tmp_path / "docs")), trains, Workspace(spark, "test")).collect()}
+    assert all(scores[i, True] > scores[i, False] + 1 for i, _ in scores)
+
+
 def test_base_scores_and_counts(spark, rows, tmp_path):
     rows.write.parquet(str(tmp_path / "documents.parquet"))
     held = lambda i: zlib.crc32(str("" if i is None else i).encode()) % 10 == 0

@@ -5,12 +5,12 @@ chance is its Good-Turing discounted share of what follows the first word. What
 discounts free goes to the words never seen after that word, in proportion to their
 chances alone; a weight per first word makes each distribution sum to exactly one.
 
-In pairs, the ``VOCABULARY`` most frequent words stand for themselves and all others for
-one shared entry, within which a word is told from the others by its own count.
+Every word stands for itself, however rare. Words that never occur in training share one
+chance, that of a word not counted yet.
 
-Word and pair counts are stored tables that grow with the corpus. Frequent words and
-pairs are looked up in broadcasts of bounded size, and the rest meet their counts in a
-join, so that no common word or pair gathers in one task.
+Word counts, pair counts and backoff weights are stored tables that grow with the corpus.
+Frequent words and pairs are looked up in broadcasts of bounded size, and the rest meet
+their figures in a join, so that no common word or pair gathers in one task.
 """
 
 from __future__ import annotations
@@ -24,10 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.storage import Workspace, read
-from tripwise.llm.words import BLANK_SEPARATED, Texts, map_texts, mix, pieces
+from tripwise.llm.words import BLANK_SEPARATED, Texts, map_texts, pieces
 
-#: Words that pairs tell apart.
-VOCABULARY = 1 << 16
 #: Frequent words and pairs that are broadcast, of 16 and 12 bytes each.
 FREQUENT_WORDS = 1 << 18
 FREQUENT_PAIRS = 1 << 21
@@ -35,9 +33,11 @@ FREQUENT_PAIRS = 1 << 21
 TRUSTED_COUNT = 5
 #: Added to each word's count, as in additive smoothing.
 ADDED = 0.1
-#: The hash that stands for the end of a text, and the entries of the end and of rare words.
-END = int(mix(np.array([0x656E64], dtype=np.uint64)).view(np.int64)[0])
-_END, _RARE = 0, 1
+#: Words are negative hashes. The end of a text is 0, and frequent words are numbered from 1.
+END = 0
+_WORD = np.int64(-1 << 63)
+#: The golden ratio's multiples lie far apart, so pairs of small numbers never share a code.
+_FACTOR = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
 #: Distinct words or pairs that a task gathers before it passes their counts on.
 _HELD = 1 << 21
 
@@ -45,51 +45,67 @@ _HELD = 1 << 21
 def _tokens(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, lower-cased, with an end after each text; each text's first token."""
     texts = Texts(buffer, offsets, BLANK_SEPARATED, lower=True)
-    return np.insert(texts.hashes().view(np.int64), texts.first[1:], END), texts.first + np.arange(len(texts.first))
+    return np.insert(texts.hashes().view(np.int64) | _WORD, texts.first[1:], END), texts.first + np.arange(len(texts.first))
 
 
-def _counted(docs: DataFrame, name: str, keys) -> DataFrame:
-    """How often each of the values occurs that ``keys`` finds in pieces of the texts."""
+def _codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for each pair."""
+    return before * _FACTOR + after
+
+
+def _summed(columns: list[np.ndarray], n: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of one or two ``columns``, and the sum of ``n`` of each."""
+    code = columns[0] if len(columns) == 1 else _codes(*columns)
+    order = np.argsort(code)
+    code = code[order]
+    first = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
+    return [*(c[order[first]] for c in columns), np.add.reduceat(n[order], first)]
+
+
+def _counted(docs: DataFrame, names: list[str], keys) -> DataFrame:
+    """How often each of the values (one or two columns) occurs that ``keys`` finds in pieces of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            value, place = np.unique(np.concatenate([v for v, _ in held]), return_inverse=True)
-            return value, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
+        def merged() -> list[np.ndarray]:
+            *columns, n = map(np.concatenate, zip(*held))
+            return _summed(columns, n)
 
         for batch in batches:
             for _, buffer, offsets in pieces(batch):
-                held.append(np.unique(keys(buffer, offsets), return_counts=True))
+                found = keys(buffer, offsets)
+                held.append(_summed(found, np.ones(len(found[0]), dtype=np.int64)))
                 size += len(held[-1][0])
                 if size > 2 * _HELD:
                     held = [merged()]
                     size = len(held[0][0])
                     if size > _HELD:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], [name, "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], [*names, "n"])
                         held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], [name, "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], [*names, "n"])
 
-    return docs.select("text").mapInArrow(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 class Vocabulary(NamedTuple):
-    """``words``: hashes of the frequent words, sorted; ``counts`` and vocabulary ``entries`` of each."""
+    """``words``: hashes of the frequent words and the end, sorted; ``counts`` and numbers (``entries``) of each."""
 
     words: np.ndarray
     counts: np.ndarray
     entries: np.ndarray
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count and entry; count -1 for words that are not frequent."""
+        """Each token's count and number; words that are not frequent have count -1 and keep their hash."""
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         known = self.words[at] == tokens
-        return np.where(known, self.counts[at], -1), np.where(known, self.entries[at], _RARE)
+        return np.where(known, self.counts[at], -1), np.where(known, self.entries[at], tokens)
 
 
 class FrequentPairs(NamedTuple):
-    """``pairs``, sorted, and the ``gains`` of each (see :func:`pair_gains`)."""
+    """Codes of ``pairs``, sorted, and the ``gains`` of each (see :func:`pair_gains`)."""
 
     pairs: np.ndarray
     gains: np.ndarray
@@ -122,34 +138,40 @@ def _discounted(kept: list[float]) -> Column:
     return F.col("n") * F.element_at(F.array(*map(F.lit, [*kept, 1.0])), F.least("n", F.lit(len(kept) + 1)).cast("int"))
 
 
+def _looked_up(pairs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """``pairs`` with the row of ``facts`` that has their ``key``: those of numbered words, which may be in very
+    many pairs, from a broadcast."""
+    numbered = F.col(key) >= 0
+    return (pairs.where(numbered).join(F.broadcast(facts.where(numbered)), key)
+            .unionByName(pairs.where(~numbered).join(facts.where(~numbered), key)))
+
+
 def backoff_weights(pairs: DataFrame, alone: DataFrame, kept: list[float]) -> DataFrame:
-    """For each entry ``before`` that something follows, its backoff ``weight``, and the ``scale`` that turns the
-    discounted counts of its pairs into chances.
+    """For each entry ``before`` that something follows, how often (``n``), its backoff ``weight``, and the ``scale``
+    that turns the discounted counts of its pairs into chances.
 
     ``pairs`` has ``before, after, n``, ``alone`` the ``chance`` of each entry (``after``) by itself. Half a count is
     set aside for what was never seen, so that some chance is left even where no count is discounted. After an
     entry that every entry was seen to follow, the pairs take all.
     """
-    sums = pairs.join(F.broadcast(alone), "after").groupBy("before").agg(
-        F.sum(_discounted(kept)).alias("mass"), (F.sum("n") + 0.5).alias("total"), F.sum("chance").alias("seen"),
+    sums = _looked_up(pairs, alone, "after").groupBy("before").agg(
+        F.sum(_discounted(kept)).alias("mass"), F.sum("n").alias("n"), F.sum("chance").alias("seen"),
         (F.count("*") == alone.count()).alias("all_seen"))
+    sums = sums.withColumn("total", F.col("n") + 0.5)
     return sums.select(
-        "before", F.when(F.col("all_seen"), 1.0).otherwise((1 - F.col("mass") / F.col("total")) / (1 - F.col("seen"))).alias("weight"),
+        "before", "n", F.when(F.col("all_seen"), 1.0).otherwise((1 - F.col("mass") / F.col("total")) / (1 - F.col("seen"))).alias("weight"),
         (1 / F.when(F.col("all_seen"), F.col("mass")).otherwise(F.col("total"))).alias("scale"))
 
 
 def pair_gains(pairs: DataFrame, alone: DataFrame, weights: DataFrame, kept: list[float]) -> DataFrame:
-    """``pairs`` with ``gain``: log10 of how much likelier the second entry is than by backing off.
-
-    ``alone`` and ``weights`` have at most a row per vocabulary entry.
-    """
-    return (pairs.join(F.broadcast(alone), "after").join(F.broadcast(weights), "before")
+    """``pairs`` with ``gain``: log10 of how much likelier the second entry is than by backing off."""
+    return (_looked_up(_looked_up(pairs, alone, "after"), weights.drop("n"), "before")
             .withColumn("gain", F.log10(_discounted(kept) * F.col("scale") / F.col("weight") / F.col("chance")))
             .drop("chance", "weight", "scale"))
 
 
-def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, vocabulary: int = VOCABULARY,
-                frequent_words: int = FREQUENT_WORDS, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
+def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, frequent_words: int = FREQUENT_WORDS,
+                frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
     """Scores of ``docs`` (``text`` and other columns) under a model of the texts in ``trains``.
 
     Returns the other columns with ``n_tokens``, ``n_known`` (tokens that occur in training),
@@ -159,92 +181,96 @@ def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, vocabulary:
     training texts every token is unknown and equally likely. ``docs`` is a stored table:
     repeated rows are told apart by their place in it.
 
-    ``vocabulary`` is at most ``frequent_words``. The two limits on what is broadcast do not
-    change the scores.
+    The two limits on what is broadcast do not change the scores.
     """
     spark = docs.sparkSession
-    counts = work.save(_counted(trains, "word", lambda buffer, offsets: _tokens(buffer, offsets)[0]), "words")
+    counts = work.save(_counted(trains, ["word"], lambda buffer, offsets: [_tokens(buffer, offsets)[0]]), "words")
     total, distinct, ends = (int(x or 0) for x in counts.agg(
         F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first())
     # at most ``frequent_words`` rows
     top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     word, n = (top[c].to_numpy() for c in ("word", "n"))
-    entry = np.where(np.arange(len(word)) < vocabulary, np.arange(len(word)) + 2, _RARE)
-    words = np.append(word, END)
+    words, size = np.append(word, END), len(word) + 1
     order = np.argsort(words)
     known = spark.sparkContext.broadcast(
-        Vocabulary(words[order], np.append(n, ends)[order], np.append(entry, _END)[order]))
-    n = n[:vocabulary]
-    size, rare, kinds = len(n) + 2, total - ends - int(n.sum()), max(0, distinct - 1 - len(n))
+        Vocabulary(words[order], np.append(n, ends)[order], np.append(np.arange(1, size), END)[order]))
 
-    def pairs_of(entries: np.ndarray) -> np.ndarray:
-        return np.concatenate(([_END], entries[:-1])) * size + entries  # every text follows an end
+    def pairs_of(entries: np.ndarray) -> list[np.ndarray]:
+        return [np.concatenate(([END], entries[:-1])), entries]  # every text follows an end
 
-    def training_pairs(buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def training_pairs(buffer: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         return pairs_of(known.value.look_up(_tokens(buffer, offsets)[0])[1])
 
-    pairs = work.save(_counted(trains, "pair", training_pairs), "pairs").select(
-        "pair", F.expr(f"pair div {size}").alias("before"), (F.col("pair") % size).alias("after"), "n")
-    chance = np.concatenate(([ends, rare], n)) + ADDED
-    chance /= chance.sum()
-    alone = spark.createDataFrame(pa.table({"after": np.arange(size), "chance": chance}))
+    pairs = work.save(_counted(trains, ["before", "after"], training_pairs), "pairs")
+    # the last number stands for the words that never occur in training
+    everything = total + ADDED * (distinct + 1)
+    numbered = pa.table({"after": np.arange(size + 1), "chance": (np.concatenate(([ends], n, [0])) + ADDED) / everything})
+    alone = spark.createDataFrame(numbered)
+    if size <= distinct - 1:
+        last_n, last_word = int(n[-1]), int(word[-1])
+        others = (F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word))
+        alone = alone.unionByName(counts.where(others & (F.col("word") != END)).select(
+            F.col("word").alias("after"), ((F.col("n") + ADDED) / everything).alias("chance")))
     # how many pairs occur how often: exact up to 63 times, then by powers of two
     level = F.when(F.col("n") < 64, F.col("n")).otherwise(F.pow(F.lit(2), F.floor(F.log2("n"))).cast("long"))
     seen = {r.level: r.pairs for r in pairs.groupBy(level.alias("level")).agg(F.count("*").alias("pairs")).collect()}
     kept = discounts(seen)
     weights = work.save(backoff_weights(pairs, alone, kept), "weights")
-    gains = pair_gains(pairs, alone, weights, kept).select("pair", "n", "gain")
+    gains = pair_gains(pairs, alone, weights, kept)
 
     often, room = 1 << 62, frequent_pairs
     for level in sorted(seen, reverse=True):
         if (room := room - seen[level]) < 0:
             break
         often = level
-    # at most ``frequent_pairs`` rows, and a row per vocabulary entry
-    top = gains.where(F.col("n") >= often).select("pair", F.col("gain").cast("float").alias("gain")).toArrow()
-    order = np.argsort(top["pair"].to_numpy())
-    common = spark.sparkContext.broadcast(FrequentPairs(*(top[c].to_numpy()[order] for c in ("pair", "gain"))))
-    found = weights.toArrow()
+    # at most ``frequent_pairs`` rows, and a row per frequent word
+    top = gains.where(F.col("n") >= often).select("before", "after", F.col("gain").cast("float").alias("gain")).toArrow()
+    codes = _codes(top["before"].to_numpy(), top["after"].to_numpy())
+    order = np.argsort(codes)
+    common = spark.sparkContext.broadcast(FrequentPairs(codes[order], top["gain"].to_numpy()[order]))
+    found = weights.where("before >= 0").select("before", "weight").toArrow()
     back = np.zeros(size)
     back[found["before"].to_numpy()] = np.log10(found["weight"].to_numpy())
-    log_alone = np.log10(chance)
-    backing_off = spark.sparkContext.broadcast((back, log_alone))
+    backing_off = spark.sparkContext.broadcast(back)
 
     def scored(_rows: pa.RecordBatch, buffer: np.ndarray, offsets: np.ndarray) -> list:
         tokens, first = _tokens(buffer, offsets)
         count, entries = known.value.look_up(tokens)
         of = np.repeat(np.arange(len(first) - 1), np.diff(first))
         sums = lambda values: np.bincount(of, values, minlength=len(first) - 1)
-        log_count = np.where(count >= 0, np.log10(np.maximum(count, 0) + ADDED), 0.0)
-        pairs = pairs_of(entries)
-        gain, common_pair = common.value.look_up(pairs)
-        back, log_alone = backing_off.value
+        frequent = count >= 0
+        log_count = np.where(frequent, np.log10(np.maximum(count, 0) + ADDED), 0.0)
+        before, after = pairs_of(entries)
+        gain, common_pair = common.value.look_up(_codes(before, after))
+        # a text's tokens are also what its pairs begin with: the end before it stands for its own
+        back = np.where(frequent, backing_off.value[np.where(frequent, entries, END)], 0.0)
 
         def listed(values: np.ndarray, which: np.ndarray) -> pa.Array:
             return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(which), first).astype(np.int32), pa.array(values[which]))
 
-        is_rare = entries == _RARE
-        return [np.diff(first), sums(count > 0).astype(np.int64), sums(log_count),
-                sums(back[pairs // size] + log_alone[entries] + gain), sums(np.where(is_rare, log_count, 0.0)),
-                sums(is_rare).astype(np.int64), listed(tokens, count < 0), listed(pairs, ~common_pair)]
+        return [np.diff(first), sums(count > 0).astype(np.int64), sums(log_count), sums(back + gain),
+                listed(tokens, ~frequent), listed(before, ~common_pair), listed(after, ~common_pair)]
 
     columns = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     sums = work.save(map_texts(
         docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*columns).alias("_doc"), "text"),
-        "_n long, _known long, _words double, _pairs double, _rare double, _n_rare long, _open_words array<long>, "
-        "_open_pairs array<long>", scored), "sums")
-    more_words = (sums.select("_row", F.explode("_open_words").alias("word")).join(counts, "word", "left").groupBy("_row")
-                  .agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_logs")))
-    more_pairs = (sums.select("_row", F.explode("_open_pairs").alias("pair")).join(gains.where(F.col("n") < often), "pair")
+        "_n long, _known long, _words double, _pairs double, _open_words array<long>, _before array<long>, "
+        "_after array<long>", scored), "sums")
+    # something follows every word, so ``n`` of its weight is the word's count
+    more_words = (sums.select("_row", F.explode("_open_words").alias("before"))
+                  .join(weights.where("before < 0").select("before", "n", "weight"), "before", "left").groupBy("_row")
+                  .agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_logs"),
+                       F.sum(F.log10(F.coalesce("weight", F.lit(1.0)))).alias("_backs")))
+    open_pairs = sums.select("_row", F.explode(F.arrays_zip("_before", "_after")).alias("p")).select(
+        "_row", F.col("p._before").alias("before"), F.col("p._after").alias("after"))
+    more_pairs = (open_pairs.join(gains.where(F.col("n") < often).select("before", "after", "gain"), ["before", "after"])
                   .groupBy("_row").agg(F.sum("gain").alias("_gains")))
-    logs, more_gains = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_gains", F.lit(0.0))
-    all_words = float(np.log10(total + ADDED * (distinct + 1)))
-    rare_words = float(np.log10(rare + ADDED * (kinds + 1)))
+    nothing = F.lit(0.0)
+    base = F.col("_words") + F.coalesce("_logs", nothing) - F.col("_n") * float(np.log10(everything))
     return sums.join(more_words, "_row", "left").join(more_pairs, "_row", "left").select(
         "_doc.*", F.col("_n").alias("n_tokens"), (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_words") + logs - F.col("_n") * all_words).alias("base_score"),
-        (F.col("_pairs") + more_gains + F.col("_rare") + logs - F.col("_n_rare") * rare_words).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("_pairs") + F.coalesce("_backs", nothing) + F.coalesce("_gains", nothing)).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
