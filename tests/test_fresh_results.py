@@ -5,7 +5,8 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tripwise.plans import jobs
+from tripwise.plans import build, jobs
+from tripwise.plans import common as C
 from tripwise.sources import links, weather
 from tripwise.sources.outputs import read_output, write_output
 
@@ -25,6 +26,23 @@ def test_rerun_counts_files_that_landed_meanwhile(spark, data_dir, tmp_path):
     assert jobs.duplicate_trip_rows(spark, root).agg(F.sum("surplus_rows")).first()[0] > surplus
 
 
+def test_summaries_are_built_anew_after_a_file_is_replaced_in_place(spark, data_dir, tmp_path, monkeypatch):
+    root, built = tmp_path / "in", []
+    root.mkdir()
+    for table in (*TABLES, "weather_payloads", "landed_files"):
+        shutil.copyfile(f"{data_dir}/sf0.001/{table}.parquet", root / f"{table}.parquet")
+    monkeypatch.setattr(build, "build_outputs", lambda spark, inp, *_: built.append(inp.yellow.count()))
+    refresh = lambda: build.build_if_changed(spark, C.inputs(spark, str(root)), str(tmp_path / "out"))
+    refresh()
+    refresh()
+    yellow = spark.read.parquet(f"{data_dir}/sf0.001/yellow_feed.parquet")
+    yellow.unionAll(yellow).coalesce(1).write.parquet(str(tmp_path / "larger"))
+    shutil.copyfile(next((tmp_path / "larger").glob("*.parquet")), root / "yellow_feed.parquet")
+    refresh()
+    refresh()
+    assert built == [yellow.count(), 2 * yellow.count()]
+
+
 @pytest.mark.parametrize("html, expected", [
     ('<script>var s="<!--";</script><a href="yellow_2025.parquet">x</a>', ["yellow_2025.parquet"]),
     ('<a title="see href=green_2025.parquet" href="yellow_2025.parquet">x</a>', ["yellow_2025.parquet"]),

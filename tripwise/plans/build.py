@@ -10,6 +10,7 @@ replaced on each run, so a second run gives the same tables.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,10 +102,12 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
 def build_if_changed(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = DEFAULT) -> None:
     """Run :func:`build_outputs` unless ``out`` holds its tables for the same input files and settings.
 
-    Files are compared by name; after replacing one in place, run the build itself.
+    Files are compared by name, size and time of change, so one that is replaced in place counts as new.
     """
     tables = inp.yellow, inp.green, inp.zone_lookup, inp.weather_payloads, inp.landed_files
-    files = sorted(name for table in tables for name in table.inputFiles())
+    facts = [table.select("_metadata.file_path", "_metadata.file_size",
+                          F.unix_micros("_metadata.file_modification_time").alias("changed")) for table in tables]
+    files = sorted(map(str, map(tuple, reduce(DataFrame.unionAll, facts).distinct().collect())))
     source = hashlib.sha1("\n".join([repr(cfg), *files]).encode()).hexdigest()
 
     def note(text: str) -> None:
