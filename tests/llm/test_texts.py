@@ -282,6 +282,27 @@ def test_classifier_finds_unlabelled_bad_documents(spark):
     assert score_quality(docs, labels.limit(0)).where("accepted").count() == 601
 
 
+@pytest.mark.parametrize("job", [remove_repeats, remove_repeated_lines, one_per_group, mix_sources])
+def test_results_do_not_depend_on_how_files_are_split(spark, rows, tmp_path, job):
+    rows.repartition(7).write.parquet(str(tmp_path / "docs"))
+    docs, found = spark.read.parquet(str(tmp_path / "docs")), []
+    for size in ("128m", "1k"):  # the last scan happens after the change
+        result = job(docs, Workspace(spark, "test"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(as_text(result.collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]
+
+
+def test_mix_does_not_depend_on_the_order_of_the_table(spark, tmp_path):
+    made = spark.range(2000).selectExpr("id as doc_id", "repeat('w ', int(1 + id % 30)) as text", "string(id % 3) as source")
+    found = []
+    for files in (1, 5):
+        made.repartition(files).write.parquet(str(tmp_path / str(files)))
+        found.append(as_text(mix_sources(spark.read.parquet(str(tmp_path / str(files))), Workspace(spark, "test")).collect()))
+    assert found[0] == found[1]
+
+
 @pytest.mark.parametrize("job", [remove_repeats, remove_repeated_lines, near_duplicates, one_per_group, mix_sources])
 def test_empty_tables_give_empty_results(spark, rows, work, tmp_path, job):
     rows.limit(0).write.parquet(str(tmp_path / "none"))

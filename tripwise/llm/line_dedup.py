@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import Workspace, numbered, read
 from tripwise.llm.words import BLANK_SEPARATED, Texts, byte_table, map_texts
 
 MIN_WORDS = 20
@@ -114,7 +114,7 @@ def remove_repeated_lines(docs: DataFrame, work: Workspace, min_words: int = MIN
     stays null, an empty one empty; a text all of whose lines are copies becomes empty.
     """
     own = [c for c in docs.columns if c not in ("text", "n_lines", "n_deleted")]
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*own).alias("doc"), "text")
+    texts = numbered(docs.select(F.struct(*own).alias("doc"), "text"), "row")
     order = work.save(texts.select("row", "doc.doc_id").orderBy(F.col("doc_id").asc_nulls_last(), "row")
                       .select("row", F.monotonically_increasing_id().alias("place")), "order")
     sequences = work.save(line_sequences(texts.drop("doc"), min_words).join(order, "row"), "sequences")

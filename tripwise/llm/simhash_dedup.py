@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.graph import connected_components, local_forest
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import Workspace, numbered, read
 from tripwise.llm.words import BLANK_SEPARATED, Texts, joined_words, map_texts
 
 SHINGLE_WORDS = 4
@@ -207,7 +207,7 @@ def one_per_group(docs: DataFrame, work: Workspace, shingle_words: int = SHINGLE
 
     ``docs`` is a stored table; of rows with equal ids, or where no row has one, the topmost stays.
     """
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    placed = numbered(docs, "_row")
     found = work.save(near_duplicates(placed.select("_row", "doc_id", "text"), work, shingle_words, max_bits)
                       .select("_row", "component", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("place")), "groups")
     first = found.groupBy("component").agg(F.min("place").alias("first"))

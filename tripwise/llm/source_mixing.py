@@ -6,7 +6,8 @@ of documents without replacement. Pareto order sampling draws it: each document
 gets a random number ``u`` and the rank ``u / (1 - u)`` divided by its inclusion
 odds, and documents are taken in rank order until the source's words are spent.
 The sample's size in words is fixed, while documents with higher odds are likelier
-to be in it. ``u`` is a hash of the document, so reruns agree.
+to be in it. ``u`` is a hash of the document, so reruns agree. Only further copies of a
+row also hash their place in the table.
 
 No source passes through one task: the cut in the rank order is found by summing
 words per slice of the ranks, then ranking only the slice in which the cut falls.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import Workspace, numbered, read
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: The weights of the sources in code-point order, repeated as needed.
@@ -76,7 +77,7 @@ def mix_sources(docs: DataFrame, work: Workspace, weights: tuple[float, ...] = W
     target, copies`` and ``taken`` (words, repeats counted) in a struct column ``mix``, which
     replaces a column of that name.
 
-    ``docs`` is a stored table with ``doc_id, text, source``: it is scanned twice,
+    ``docs`` is a stored table with ``doc_id, text, source``: it is scanned more than once,
     and rows are told apart by their place in it. ``preference`` (positive, 1 if
     unset) multiplies a document's inclusion odds within its source.
 
@@ -85,10 +86,14 @@ def mix_sources(docs: DataFrame, work: Workspace, weights: tuple[float, ...] = W
     of a source miss its target by at most half of the document at the cut.
     """
     prefer = F.lit(1.0) if preference is None else F.greatest(F.coalesce(preference, F.lit(1.0)), F.lit(1e-9))
-    # 52 random bits of the document and its place in the table; never 0 or 1
-    random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.monotonically_increasing_id()), 12) + 0.5) / float(1 << 52)
-    measured = docs.select(
-        F.struct("*").alias("_doc"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
+    docs_placed = numbered(docs, "_row").withColumn("_hash", F.xxhash64("doc_id", "source", "text"))
+    hashes = work.save(docs_placed.select("_row", "_hash"), "hashes")
+    first = hashes.groupBy("_hash").agg(F.min("_row").alias("_row"))
+    again = work.save(hashes.join(first, "_row", "left_anti").select("_row", F.col("_row").alias("_again")), "copies")
+    # 52 random bits; never 0 or 1
+    random = (F.shiftrightunsigned(F.xxhash64("_hash", "_again"), 12) + 0.5) / float(1 << 52)
+    measured = docs_placed.join(again, "_row", "left").select(
+        F.struct(*docs.columns).alias("_doc"), F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (random / (1 - random) / prefer).alias("_odds"))
     sizes = work.save(measured.select(F.col("_doc.source").alias("source"), "_source", "size", "_odds"), "sizes")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripwise.session import shared_dir
 
@@ -35,5 +36,18 @@ class Workspace:
         jvm_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(jvm_path, True)
 
 
+def numbered(table: DataFrame, name: str) -> DataFrame:
+    """``table``, which is read from stored files, with each row's place in it as ``name`` (long): by file, then
+    within the file.
+
+    Every scan gives a row the same number, however the files are split among tasks and whatever cores there are.
+    """
+    files = sorted(r.file_path for r in table.select("_metadata.file_path").distinct().collect())
+    starts = table.sparkSession.createDataFrame([(path, i << 40) for i, path in enumerate(files)], "_file string, _start long")
+    placed = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    return placed.join(F.broadcast(starts), "_file").select(
+        *[F.col(f"`{c}`") for c in table.columns], (F.col("_start") + F.col("_at")).alias(name))
+
+
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import Workspace, numbered, read
 from tripwise.llm.words import BLANK_SEPARATED, Texts, joined_words, map_texts, stretch_hashes
 
 REPEAT_WORDS = 20
@@ -128,7 +128,7 @@ def remove_repeats(docs: DataFrame, work: Workspace, length: int = REPEAT_WORDS,
     Rows with equal ids count in the order of the table, null ids come last. A null
     or empty text has no words; shorter texts than a window keep all theirs.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    texts = numbered(docs.select("doc_id", "text"), "row")
     order = work.save(texts.select("row", "doc_id").orderBy(F.col("doc_id").asc_nulls_last(), "row")
                       .select("row", F.monotonically_increasing_id().alias("place")), "order")
 

@@ -23,7 +23,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import Workspace, numbered, read
 
 #: Payloads of at least so many bytes are stored once.
 MIN_SHARED_BYTES = 0
@@ -51,7 +51,7 @@ def write_archives(pages: DataFrame, work: Workspace, name: str = "archives", mi
     null ``url`` leaves the target out.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered(pages.select("page_id", "url", payload.alias("payload")), "row")
     rows = rows.withColumn("digest", base32_sha1(F.col("payload"))).withColumn("size", F.octet_length("payload"))
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "row")
     shared = work.save(rows.where(F.col("size") >= min_shared_bytes).groupBy("digest").agg(
