@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripwise.llm.decontamination import benchmark_hits, without_contaminated
 from tripwise.llm.language_model import backoff_weights, discounts, document_scores, pair_gains, score_texts
 from tripwise.llm.line_dedup import remove_repeated_lines
-from tripwise.llm.quality_classifier import score_quality
+from tripwise.llm.quality_classifier import _text_features, fit_quality_model, score_quality
 from tripwise.llm.simhash_dedup import near_duplicates, one_per_group
 from tripwise.llm.source_mixing import mix_sources
 from tripwise.llm.storage import Workspace
@@ -303,6 +303,17 @@ def test_mix_does_not_depend_on_the_order_of_the_table(spark, tmp_path):
     assert found[0] == found[1]
 
 
+def test_classifier_learns_from_all_unlabelled_documents(spark):
+    """Each document has a word of its own; only the source tells the page model good from bad."""
+    made = [(i, f"{('quiets', 'buynow')[i % 2]} only{i:05}", "en", "ab"[i % 2]) for i in range(10_000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 2 == 0), 0) for i in range(2000)], "doc_id long, quality int, toxic int")
+    learnt, alone = (fit_quality_model(docs, labels, rounds=rounds).text for rounds in (1, 0))
+    for word in (f"only{i:05}".encode() for i in range(2000, 10_000)):
+        own = _text_features(np.frombuffer(word, np.uint8), np.array([0, len(word)])).index
+        assert (learnt[own] != alone[own]).all()
+
+
 @pytest.mark.parametrize("job", [remove_repeats, remove_repeated_lines, near_duplicates, one_per_group, mix_sources])
 def test_empty_tables_give_empty_results(spark, rows, work, tmp_path, job):
     rows.limit(0).write.parquet(str(tmp_path / "none"))

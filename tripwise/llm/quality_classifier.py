@@ -6,8 +6,9 @@ and layout. In each round, each model labels the unlabelled documents of which i
 and the other learns from these labels as well. In the end both are calibrated and combined
 on labelled documents that neither has learnt from, and score every document.
 
-Fitting uses a bounded sample, drawn evenly over all documents, and takes one task some
-seconds. Scoring sums model weights per document inside Spark's tasks.
+All unlabelled documents take part in every round: Spark's tasks label them and sum, for
+each feature, how the other model should change. Between rounds, one task fits both models
+on a bounded sample of the labelled documents for some seconds.
 """
 
 from __future__ import annotations
@@ -21,19 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwise.llm.decontamination import WORD_BYTES
-from tripwise.llm.storage import read
-from tripwise.llm.words import BLANK_SEPARATED, Texts, byte_table, map_texts, mix
+from tripwise.llm.storage import Workspace, read
+from tripwise.llm.words import BLANK_SEPARATED, Texts, byte_table, map_texts, mix, pieces
 
-#: The most labelled and the most unlabelled documents to fit on.
+#: The most labelled documents to fit on.
 MAX_LABELLED = 16_000
-MAX_UNLABELLED = 6_000
 ROUNDS = 3
 #: A model passes on the labels that are right with at least this chance.
 SURE = 0.98
 #: Documents with at least this chance of being good are accepted.
 MIN_SCORE = 0.7
 _TEXT_BITS, _PAGE_BITS = 18, 12
-_EPOCHS = 6
+_EPOCHS = 10
 #: Bytes of a word's beginning.
 _BEGINNINGS = (4, 5)
 
@@ -126,9 +126,16 @@ def _calibrate(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     return w
 
 
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 class QualityModel(NamedTuple):
+    """Weights of both models, of what turns each one's scores into log odds (``alone``), and of both ``combined``."""
+
     text: np.ndarray
     page: np.ndarray
+    alone: np.ndarray
     combined: np.ndarray
 
     def chances(self, text: Examples, page: Examples) -> np.ndarray:
@@ -136,68 +143,114 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(scores @ self.combined[:-1] + self.combined[-1], -30, 30)))
 
 
-def co_train(text: Examples, page: Examples, label: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> QualityModel:
-    """Fit on documents whose ``label`` is 1 (good), 0 (bad) or -1 (unknown)."""
-    labelled = np.flatnonzero(label >= 0)
-    if not len(labelled):  # nothing to learn from: every document is as good as any
-        return QualityModel(np.zeros((1 << _TEXT_BITS) + 1), np.zeros((1 << _PAGE_BITS) + 1), np.array([0.0, 0.0, 30.0]))
-    held, learnt, pool = labelled[::5], labelled[np.arange(len(labelled)) % 5 > 0], np.flatnonzero(label < 0)
-    views = text, page
-    given = [(np.zeros(0, np.int64), np.zeros(0))] * 2
-    models = [np.zeros((1 << _TEXT_BITS) + 1), np.zeros((1 << _PAGE_BITS) + 1)]
-    for turn in range(rounds + 1):
-        for i, (view, (extra, guessed)) in enumerate(zip(views, given)):
-            models[i] = _fit(view, np.concatenate((learnt, extra)), np.concatenate((label[learnt], guessed)), models[i],
-                             2 if turn else _EPOCHS)
-        if turn < rounds and len(pool):
-            for i, view in enumerate(views):
-                w = _calibrate(view.scores(models[i], held)[:, None], label[held])
-                chance = 1 / (1 + np.exp(-np.clip(view.scores(models[i], pool) * w[0] + w[1], -30, 30)))
-                told = (chance >= sure) | (chance <= 1 - sure)
-                given[1 - i] = pool[told], (chance[told] > 0.5).astype(float)
+def fit_labelled(text: Examples, page: Examples, good: np.ndarray, start: QualityModel | None = None) -> QualityModel:
+    """Fit both models on labelled documents, from the weights of ``start`` if there are any; each fifth is held out
+    to calibrate them."""
+    views, every = (text, page), np.arange(len(good))
+    held, learnt = every[::5], every[every % 5 > 0]
+    models = start[:2] if start else (np.zeros((1 << _TEXT_BITS) + 1), np.zeros((1 << _PAGE_BITS) + 1))
+    models = [_fit(view, learnt, good[learnt], m, 2 if start else _EPOCHS) for view, m in zip(views, models)]
     scores = np.column_stack([view.scores(m, held) for view, m in zip(views, models)])
-    return QualityModel(*models, _calibrate(scores, label[held]))
+    alone = np.concatenate([_calibrate(scores[:, i : i + 1], good[held]) for i in range(2)])
+    return QualityModel(*models, alone, _calibrate(scores, good[held]))
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
-                      max_unlabelled: int = MAX_UNLABELLED) -> QualityModel:
-    """Co-train on a sample of ``docs`` (``doc_id, text, lang, source``) and ``labels`` (``doc_id, quality, toxic``).
+def lessons(model: QualityModel, text: Examples, page: Examples, sure: float = SURE) -> list[np.ndarray]:
+    """What each model can learn from the labels of which the other is sure.
+
+    For the text model and then for the page model: per weight, the sum of errors of the documents with that
+    feature, and the sum of these documents' sizes, which bounds how far the weight may move.
+    """
+    views = text, page
+    scores = [view.sums(m) + m[-1] for view, m in zip(views, model)]
+    found = []
+    for i, view in enumerate(views):
+        other = _chance(scores[1 - i] * model.alone[2 - 2 * i] + model.alone[3 - 2 * i])
+        told = np.flatnonzero((other >= sure) | (other <= 1 - sure))
+        part, error = view.take(told), _chance(scores[i][told]) - (other[told] > 0.5)
+        size = np.diff(part.first)
+        for value in (error, size + 1.0):
+            found.append(np.bincount(part.index, np.repeat(value, size), len(model[i])).astype(float))
+            found[-1][-1] = value.sum()
+    return found
+
+
+def learn_from_unlabelled(docs: DataFrame, model: QualityModel) -> QualityModel:
+    """Move both models one step towards the labels that the other gives to ``docs``.
+
+    The step minimises an upper bound of the loss over all these documents, in which every weight stands
+    alone, so sums per weight are enough and the loss never grows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for rows, buffer, offsets in pieces(batch):
+                new = lessons(shared.value, _text_features(buffer, offsets), _page_features(rows, buffer, offsets))
+                total = new if total is None else [np.add(a, b, out=a) for a, b in zip(total, new)]
+        for i in range(2 if total else 0):
+            error, size = total[2 * i : 2 * i + 2]
+            used = np.flatnonzero(size)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), i)), pa.array(used), pa.array(error[used]),
+                                              pa.array(size[used])], ["model", "weight", "error", "size"])
+
+    # at most a row per weight comes to the driver
+    steps = (docs.mapInArrow(run, "model long, weight long, error double, size double").groupBy("model", "weight")
+             .agg((4 * F.sum("error") / F.sum("size")).alias("step")).toArrow())
+    which, weight, step = (steps[c].to_numpy() for c in ("model", "weight", "step"))
+    moved = [m.copy() for m in model[:2]]
+    for i, m in enumerate(moved):
+        m[weight[which == i]] -= step[which == i]
+    return model._replace(text=moved[0], page=moved[1])
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, rounds: int = ROUNDS) -> QualityModel:
+    """Co-train on ``docs`` (``doc_id, text, lang, source``) and ``labels`` (``doc_id, quality, toxic``).
 
     A document is good if its quality is 1 and it is not toxic. Labels that are null or
-    lack a document count for nothing; of repeated labels the worst holds.
+    lack a document count for nothing; of repeated labels the worst holds. Labelled documents
+    beyond ``max_labelled`` take part as unlabelled ones.
     """
     good = F.min(F.when(F.col("quality").isNotNull(), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")))
     known = labels.groupBy("doc_id").agg(good.alias("label")).where("label is not null")
-    ids = docs.select("doc_id").distinct().join(known, "doc_id", "left").where("doc_id is not null")
-    order = F.xxhash64("doc_id")
-    sample = (ids.where("label is not null").orderBy(order).limit(max_labelled)
-              .unionByName(ids.where("label is null").orderBy(order).limit(max_unlabelled)))
+    sample = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
 
     def work(rows: pa.RecordBatch, buffer: np.ndarray, offsets: np.ndarray) -> list:
         views = _text_features(buffer, offsets), _page_features(rows, buffer, offsets)
         return [pa.ListArray.from_arrays(pa.array(v.first.astype(np.int32)), pa.array(v.index)) for v in views]
 
-    # the sample's bound bounds the broadcast
-    chosen = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(sample), "doc_id")
-    examples = map_texts(chosen, "words array<int>, page array<int>", work).select("doc_id", "label", "words", "page")
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        found = pa.Table.from_batches(batches).sort_by("doc_id").combine_chunks()
-        views = []
-        for name in ("words", "page"):
-            lists = pa.concat_arrays(found[name].chunks or [pa.array([], pa.list_(pa.int32()))])
-            views.append(Examples(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))))
-        model = co_train(*views, found["label"].fill_null(-1).to_numpy().astype(float))
-        yield pa.RecordBatch.from_arrays([pa.array([weights]) for weights in model], QualityModel._fields)
-
-    # only the weights come to the driver; without documents there are none
-    models = examples.repartition(1).mapInArrow(fit, "text array<double>, page array<double>, combined array<double>").toArrow()
-    if not len(models):
-        nothing = Examples(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        return co_train(nothing, nothing, np.zeros(0))
-    return QualityModel(*[models[name][0].values.to_numpy() for name in QualityModel._fields])
+    # the sample's bound bounds the broadcasts
+    docs = docs.select("doc_id", "text", "lang", "source")
+    examples = map_texts(docs.join(F.broadcast(sample), "doc_id"), "words array<int>, page array<int>", work)
+    examples = Workspace(docs.sparkSession, "quality").save(examples.select("doc_id", "label", "words", "page"), "examples")
+    unlabelled = docs.join(F.broadcast(examples.select("doc_id").distinct()), "doc_id", "left_anti")
+
+    def fitted(start: QualityModel | None) -> QualityModel | None:
+        shared = docs.sparkSession.sparkContext.broadcast(start)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            found = pa.Table.from_batches(batches).sort_by("doc_id").combine_chunks()
+            views = []
+            for name in ("words", "page"):
+                lists = pa.concat_arrays(found[name].chunks or [pa.array([], pa.list_(pa.int32()))])
+                views.append(Examples(lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(np.diff(lists.offsets.to_numpy()))))))
+            model = fit_labelled(*views, found["label"].to_numpy().astype(float), shared.value)
+            yield pa.RecordBatch.from_arrays([pa.array([weights]) for weights in model], QualityModel._fields)
+
+        # only the weights come to the driver
+        schema = ", ".join(f"{name} array<double>" for name in QualityModel._fields)
+        models = examples.repartition(1).mapInArrow(fit, schema).toArrow()
+        return QualityModel(*[models[name][0].values.to_numpy() for name in QualityModel._fields]) if len(models) else None
+
+    model = fitted(None)
+    if model is None:  # nothing to learn from: every document is as good as any
+        return QualityModel(np.zeros((1 << _TEXT_BITS) + 1), np.zeros((1 << _PAGE_BITS) + 1), np.zeros(4), np.array([0.0, 0.0, 30.0]))
+    for _ in range(rounds):
+        model = fitted(learn_from_unlabelled(unlabelled, model))
+    return model
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
