@@ -142,11 +142,14 @@ def joined_words(texts: Texts, keep: np.ndarray | None = None) -> tuple[np.ndarr
 def map_texts(docs: DataFrame, added: str, work: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list]) -> DataFrame:
     """``docs`` with its column ``text`` replaced by the columns of ``added`` (DDL).
 
+    A column of ``docs`` that bears the name of an added one, in any case, gives way to it.
     ``work`` gets pieces of the table with their texts' bytes and offsets and
     returns the added columns' arrays.
     """
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    schema = StructType([*kept, *StructType.fromDDL(added).fields])
+    new = StructType.fromDDL(added).fields
+    replaced = {"text", *(f.name.lower() for f in new)}
+    kept = [f for f in docs.schema.fields if f.name.lower() not in replaced]
+    schema = StructType([*kept, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
