@@ -56,6 +56,50 @@ def byte_level_entries(vocabulary: dict[str, int]) -> list[bytes]:
     return entries
 
 
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers from each ``start`` on, ``length`` of them, one range after the other."""
+    return np.arange(int(length.sum())) + np.repeat(start - (np.cumsum(length) - length), length)
+
+
+class Vocabularies:
+    """Byte lengths of both tokenizers' entries; a pair of ids is one number, its ``key``."""
+
+    def __init__(self, a_bytes: list[bytes], b_bytes: list[bytes]):
+        self.a_length, self.b_length = (np.array([*map(len, x)]) for x in (a_bytes, b_bytes))
+
+    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where groups begin among the tokens ``a`` and ``b`` of the same bytes, with the ends of both."""
+        a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        ends = np.intersect1d(a_end, b_end, assume_unique=True)
+        return tuple(np.concatenate(([0], np.searchsorted(x, ends, side="right"))) for x in (a_end, b_end))
+
+    def links(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All links of a batch, as rows and keys, in order of rows and at most about ``LINKS`` at a time."""
+        a, b = batch.column("a"), batch.column("b")
+        row = np.repeat(np.arange(len(batch)), a.value_lengths().to_numpy())
+        a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
+        a_cut, b_cut = self.cuts(a, b)
+        group = np.repeat(np.arange(len(a_cut) - 1), np.diff(a_cut))
+        first, width = b_cut[group], np.diff(b_cut)[group]
+        total = np.concatenate(([0], np.cumsum(width)))
+        i = 0
+        while i < len(a):
+            k = max(i + 1, int(np.searchsorted(total, total[i] + LINKS, side="right")) - 1)
+            part = np.repeat(np.arange(i, k), width[i:k])
+            yield row[part], a[part] * len(self.b_length) + b[_ranges(first[i:k], width[i:k])]
+            i = k
+
+    def pairs_by_row(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The keys in each row of a batch, once a row."""
+        size = len(self.a_length) * len(self.b_length)
+        open_row = np.zeros(0, dtype=np.int64)  # of a row that goes on in the next part
+        for row, key in self.links(batch):
+            code = np.setdiff1d(row * size + key, open_row)
+            yield code % size
+            both = np.concatenate((open_row, code))
+            open_row = both[both // size == row[-1]]
+
+
 class Tokenizers:
     """A byte-level tokenizer (A) and a piece tokenizer (B) that see the same text, which begins with a blank."""
 
@@ -69,63 +113,90 @@ class Tokenizers:
         self.a.no_truncation()
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = byte_level_entries(self.a.get_vocab(with_added_tokens=True))
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i in range(self.b.vocab_size()) for piece in [self.b.id_to_piece(i)]]
+        self.bytes = byte_level_entries(self.a.get_vocab(with_added_tokens=True)), [
+            bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+            for i in range(self.b.vocab_size()) for piece in [self.b.id_to_piece(i)]]
+        self.vocabularies = Vocabularies(*self.bytes)
         # no entry runs on from a printable character over a blank, so texts can be cut there without changing a token
         spanning = re.compile(rb"[!-~] ")
-        self._cut = None if any(map(spanning.search, self.a_bytes + self.b_bytes)) else re.compile("(?s)(?<=[!-~])(?= .)")
-        self._known: dict[str, tuple | None] = {}
-
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """Tokens, groups and links of one text; None where the tokens' bytes are not the text's."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return None
-        groups, links, i, j = [], 0, 0, 0
-        while i < len(a):
-            k, m = i + 1, j + 1
-            ahead = len(a_parts[i]) - len(b_parts[j])  # bytes that A is ahead of B
-            while ahead:
-                if ahead < 0:
-                    ahead += len(a_parts[k])
-                    k += 1
-                else:
-                    ahead -= len(b_parts[m])
-                    m += 1
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links += (k - i) * (m - j)
-            i, j = k, m
-        return tuple(a), tuple(b), len(groups), links, ";".join(groups)
-
-    def align(self, texts: list[str]) -> list[list[tuple] | None]:
-        """The aligned parts of each text, in order; None for an empty text or one that a tokenizer changes."""
+        self._cut = None if any(map(spanning.search, chain(*self.bytes))) else re.compile("(?s)(?<=[!-~])(?= .)")
+        self._forget()
+        # each id as text, with what follows it in a list of groups
+        self._texts = [f"{i}{mark}" for i in range(max(map(len, self.bytes))) for mark in ",|;"]
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}  # parts of texts, as places in the tokens below
+        self._tokens = [(np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)) for _ in range(2)]
+
+    def _learn(self, parts: list[str]) -> None:
+        encoded = ([x.ids for x in self.a.encode_batch_fast(parts, add_special_tokens=False)],
+                   self.b.encode([part[1:] for part in parts], num_threads=1))
+        self._known.update(zip(parts, range(len(self._known), len(self._known) + len(parts))))
+        for k, rows in enumerate(encoded):
+            flat, first = self._tokens[k]
+            ends = first[-1] + np.cumsum([*map(len, rows)])
+            new = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=ends[-1] - first[-1])
+            self._tokens[k] = np.concatenate((flat, new)), np.concatenate((first, ends))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and B, the tokens of all texts and where each text's begin, with the end.
+
+        A text that is empty or that is not the bytes of its tokens has none.
+        """
         parts = [self._cut.split(" " + text) if self._cut else [" " + text] for text in texts]
         if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list(set(chain.from_iterable(parts)) - self._known.keys())
-        a = self.a.encode_batch_fast(new, add_special_tokens=False) if new else []
-        b = self.b.encode([part[1:] for part in new], num_threads=1) if new else []
-        self._known.update((part, self._align(part, x.ids, y)) for part, x, y in zip(new, a, b))
-        found = [[*map(self._known.__getitem__, part)] if text else [None] for text, part in zip(texts, parts)]
-        return [None if None in row else row for row in found]
-
-
-def _lists(rows: list[list[int]]) -> pa.Array:
-    bounds = np.concatenate(([0], np.cumsum([*map(len, rows)]))).astype(np.int32)
-    flat = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=bounds[-1])
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+            self._forget()
+        if new := list(set(chain.from_iterable(parts)) - self._known.keys()):
+            self._learn(new)
+        bounds = np.concatenate(([0], np.cumsum([*map(len, parts)])))
+        at = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), dtype=np.int64, count=bounds[-1])
+        found, same = [], np.array([bool(text) for text in texts])
+        for (flat, first), entries in zip(self._tokens, self.bytes):
+            length = first[at + 1] - first[at]
+            ids = flat[_ranges(first[at], length)]
+            start = np.concatenate(([0], np.cumsum(length)))[bounds]
+            found.append((ids, start))
+            for i, text in enumerate(texts):
+                joined = b"".join(map(entries.__getitem__, ids[start[i] : start[i + 1]].tolist()))
+                same[i] &= joined == b" " + text.encode()
+        counts = [np.diff(start) for _, start in found]
+        return [(ids[np.repeat(same, n)], np.concatenate(([0], np.cumsum(n * same)))) for (ids, _), n in zip(found, counts)]
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """The tokens of both (lists) and, for each text, the columns ``COUNTS``."""
+        (a, a_first), (b, b_first) = self.encode(texts)
+        a_cut, b_cut = self.vocabularies.cuts(a, b)
+        a_size, b_size = np.diff(a_cut), np.diff(b_cut)
+        # the tokens of A, then of B, group by group; a group ends with the last ones
+        merged = np.empty(len(a) + len(b), dtype=np.int64)
+        merged[_ranges(a_cut[:-1] + b_cut[:-1], a_size)] = 3 * a.astype(np.int64)
+        merged[_ranges(a_cut[1:] + b_cut[:-1], b_size)] = 3 * b.astype(np.int64)
+        merged[a_cut[1:] + b_cut[:-1] - 1] += 1
+        merged[a_cut[1:] + b_cut[1:] - 1] += 2
+        first_group = np.searchsorted(a_cut, a_first)
+        links = np.concatenate(([0], np.cumsum(a_size * b_size)))[first_group]
+        both, digests = a_first + b_first, []
+        for i, k in zip(both[:-1].tolist(), both[1:].tolist()):
+            groups = "".join(map(self._texts.__getitem__, merged[i:k].tolist()))[:-1]
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+        lists = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
+                 for ids, first in ((a, a_first), (b, b_first))]
+        return lists + [pa.array(np.diff(x)) for x in (a_first, b_first, first_group, links)] + [pa.array(digests, pa.string())]
+
+
+def read_models(byte_level: str, piece_model: str) -> list[bytes]:
+    models = []
+    for path in (byte_level, piece_model):
+        with open(path, "rb") as file:
+            models.append(file.read())
+    return models
 
 
-def tokenized(docs: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
+def tokenized(docs: DataFrame, models: list[bytes]) -> DataFrame:
     """``docs`` as ``doc`` (its columns but ``text``), with token ids ``a`` and ``b`` and what the alignment counts.
 
     ``groups`` is the SHA-256 of the groups in text form, or empty without tokens.
     """
-    models = []
-    for path in (byte_level, piece_model):
-        with open(path, "rb") as file:
-            models.append(file.read())
     shared = docs.sparkSession.sparkContext.broadcast(models)
     other = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     rows = docs.select(other.alias("doc"), "text")
@@ -137,59 +208,11 @@ def tokenized(docs: DataFrame, byte_level: str, piece_model: str) -> DataFrame:
             both = both or Tokenizers(*shared.value)
             for part, _, _ in pieces(batch):
                 found = both.align([text or "" for text in part.column("text").to_pylist()])
-                rows = [row or [] for row in found]
-                a, b = (_lists([[*chain.from_iterable(x[k] for x in row)] for row in rows]) for k in (0, 1))
-                sums = [pa.array([sum(x[k] for x in row) for row in rows], pa.int64()) for k in (2, 3)]
-                groups = [hashlib.sha256(";".join(x[4] for x in row).encode()).hexdigest() if row else "" for row in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), a, b, a.value_lengths().cast("int64"), b.value_lengths().cast("int64"), *sums,
-                     pa.array(groups, pa.string())], schema.names)
+                yield pa.RecordBatch.from_arrays([part.column("doc"), *found], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
-# --- linked pairs of stored documents ---
-
-
-class Vocabularies:
-    """Byte lengths of both tokenizers' entries; a pair of ids is one number, its ``key``."""
-
-    def __init__(self, byte_level: str, piece_model: str):
-        with open(byte_level, "rb") as a, open(piece_model, "rb") as b:
-            both = Tokenizers(a.read(), b.read())
-        self.a_length, self.b_length = (np.array([*map(len, x)]) for x in (both.a_bytes, both.b_bytes))
-
-    def links(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All links of a batch, as rows and keys, in order of rows and at most about ``LINKS`` at a time."""
-        a, b = batch.column("a"), batch.column("b")
-        row = np.repeat(np.arange(len(batch)), a.value_lengths().to_numpy())
-        a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
-        # rows end at the same byte in both
-        a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        ends = np.intersect1d(a_end, b_end, assume_unique=True)
-        bounds = np.concatenate(([0], np.searchsorted(b_end, ends, side="right")))
-        group = np.searchsorted(ends, a_end)
-        first, width = bounds[group], np.diff(bounds)[group]
-        total = np.cumsum(width)
-        i = 0
-        while i < len(a):
-            k = max(i + 1, int(np.searchsorted(total, (total[i - 1] if i else 0) + LINKS, side="right")))
-            part = np.repeat(np.arange(i, k), width[i:k])
-            within = np.arange(len(part)) - (total - width - (total[i - 1] if i else 0))[part]
-            yield row[part], a[part] * len(self.b_length) + b[first[part] + within]
-            i = k
-
-    def pairs_by_row(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The keys in each row of a batch, once a row."""
-        size = len(self.a_length) * len(self.b_length)
-        open_row = np.zeros(0, dtype=np.int64)  # of a row that goes on in the next part
-        for row, key in self.links(batch):
-            code = np.setdiff1d(row * size + key, open_row)
-            yield code % size
-            both = np.concatenate((open_row, code))
-            open_row = both[both // size == row[-1]]
-
-
 # --- the minimal perfect hash function ---
 
 
@@ -310,8 +333,9 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Wo
     no tokens: zeros and an empty ``groups``. Repeated rows count as documents of their own.
     """
     spark = docs.sparkSession
-    tokens = work.save(tokenized(docs, byte_level, piece_model), "tokens")
-    vocabularies = spark.sparkContext.broadcast(Vocabularies(byte_level, piece_model))
+    models = read_models(byte_level, piece_model)
+    tokens = work.save(tokenized(docs, models), "tokens")
+    vocabularies = spark.sparkContext.broadcast(Tokenizers(*models).vocabularies)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.int64)
