@@ -75,8 +75,16 @@ class Vocabularies:
 
     def links(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All links of a batch, as rows and keys, in order of rows and at most about ``LINKS`` at a time."""
-        a, b = batch.column("a"), batch.column("b")
-        row = np.repeat(np.arange(len(batch)), a.value_lengths().to_numpy())
+        size = np.cumsum(batch.column("a").value_lengths().to_numpy())
+        start = 0
+        while start < len(batch):  # as many rows at once as have so many tokens, or one
+            before = size[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(size, before + LINKS // 2, side="right")))
+            yield from self._links(start, batch.column("a").slice(start, end - start), batch.column("b").slice(start, end - start))
+            start = end
+
+    def _links(self, start: int, a: pa.ListArray, b: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        row = start + np.repeat(np.arange(len(a)), a.value_lengths().to_numpy())
         a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
         a_cut, b_cut = self.cuts(a, b)
         group = np.repeat(np.arange(len(a_cut) - 1), np.diff(a_cut))
