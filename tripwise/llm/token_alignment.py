@@ -16,6 +16,7 @@ handled in blocks of bounded size, however many there are.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -45,15 +46,28 @@ COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 # --- tokens ---
 
 
-def byte_level_entries(vocabulary: dict[str, int]) -> list[bytes]:
-    """The bytes of each entry: printable Latin characters stand for themselves, others from U+0100 on for the rest."""
+#: How byte-level tokenizers part a text before they merge bytes: short endings, words, numbers, signs and blanks.
+BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_level_entries(model: bytes) -> list[bytes]:
+    """The bytes of each entry of a byte-level tokenizer's file, by id.
+
+    Printable Latin characters stand for their own byte, those from U+0100 on for the other bytes.
+    """
+    settings = json.loads(model)
+    if settings["model"]["type"] != "BPE" or settings["pre_tokenizer"]["type"] != "ByteLevel" or settings["normalizer"]:
+        raise ValueError("not a plain byte-level BPE tokenizer")
+    vocabulary = settings["model"]["vocab"]
+    merged = [vocabulary["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in settings["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the merges are not in the order of ids")
+    special = {entry["content"] for entry in settings["added_tokens"]}
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    entries = [b""] * (max(vocabulary.values()) + 1)
-    for entry, i in vocabulary.items():
-        entries[i] = bytes(byte_of[c] for c in entry) if all(c in byte_of for c in entry) else entry.encode()
-    return entries
+    entries = {i: bytes(byte_of[c] for c in entry) for entry, i in vocabulary.items() if entry not in special}
+    return [entries.get(i, b"") for i in range(max(entries) + 1)]
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -112,16 +126,14 @@ class Tokenizers:
     """A byte-level tokenizer (A) and a piece tokenizer (B) that see the same text, which begins with a blank."""
 
     def __init__(self, byte_level: bytes, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self.a = tokenizers.Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True  # in a text, their strings are ordinary text
-        self.a.no_truncation()
-        self.a.no_padding()
+        entries = byte_level_entries(byte_level)
+        ranks = {entry: i for i, entry in enumerate(entries) if entry}
+        self.a = tiktoken.Encoding("a", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.bytes = byte_level_entries(self.a.get_vocab(with_added_tokens=True)), [
+        self.bytes = entries, [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i in range(self.b.vocab_size()) for piece in [self.b.id_to_piece(i)]]
         self.vocabularies = Vocabularies(*self.bytes)
@@ -134,11 +146,14 @@ class Tokenizers:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}  # parts of texts, as places in the tokens below
+        self._same = np.zeros(0, dtype=bool)  # whether their tokens' bytes are theirs
         self._tokens = [(np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)) for _ in range(2)]
 
     def _learn(self, parts: list[str]) -> None:
-        encoded = ([x.ids for x in self.a.encode_batch_fast(parts, add_special_tokens=False)],
-                   self.b.encode([part[1:] for part in parts], num_threads=1))
+        encoded = [*map(self.a.encode_ordinary, parts)], self.b.encode([part[1:] for part in parts], num_threads=1)
+        a, b = (x.__getitem__ for x in self.bytes)
+        same = [b"".join(map(a, x)) == b"".join(map(b, y)) == part.encode() for x, y, part in zip(*encoded, parts)]
+        self._same = np.concatenate((self._same, np.array(same)))
         self._known.update(zip(parts, range(len(self._known), len(self._known) + len(parts))))
         for k, rows in enumerate(encoded):
             flat, first = self._tokens[k]
@@ -158,17 +173,13 @@ class Tokenizers:
             self._learn(new)
         bounds = np.concatenate(([0], np.cumsum([*map(len, parts)])))
         at = np.fromiter(map(self._known.__getitem__, chain.from_iterable(parts)), dtype=np.int64, count=bounds[-1])
-        found, same = [], np.array([bool(text) for text in texts])
-        for (flat, first), entries in zip(self._tokens, self.bytes):
-            length = first[at + 1] - first[at]
-            ids = flat[_ranges(first[at], length)]
-            start = np.concatenate(([0], np.cumsum(length)))[bounds]
-            found.append((ids, start))
-            for i, text in enumerate(texts):
-                joined = b"".join(map(entries.__getitem__, ids[start[i] : start[i + 1]].tolist()))
-                same[i] &= joined == b" " + text.encode()
-        counts = [np.diff(start) for _, start in found]
-        return [(ids[np.repeat(same, n)], np.concatenate(([0], np.cumsum(n * same)))) for (ids, _), n in zip(found, counts)]
+        changed = np.concatenate(([0], np.cumsum(~self._same[at])))[bounds]
+        same = (np.diff(changed) == 0) & np.array([bool(text) for text in texts])
+        found = []
+        for flat, first in self._tokens:
+            length = (first[at + 1] - first[at]) * np.repeat(same, np.diff(bounds))
+            found.append((flat[_ranges(first[at], length)], np.concatenate(([0], np.cumsum(length)))[bounds]))
+        return found
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The tokens of both (lists) and, for each text, the columns ``COUNTS``."""
@@ -331,8 +342,9 @@ def _summed(vectors: DataFrame) -> DataFrame:
 def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Workspace) -> DataFrame:
     """``docs`` without ``text``, with their alignment and the corpus counts of their linked token pairs.
 
-    ``byte_level`` names a ``tokenizers`` file (A), ``piece_model`` a ``sentencepiece`` model
-    that puts a blank before a text (B). The count of a pair is the number of documents that
+    ``byte_level`` names the ``tokenizers`` file of a byte-level model (A), ``piece_model`` a
+    ``sentencepiece`` model that puts a blank before a text (B). Strings that spell special
+    tokens are ordinary text. The count of a pair is the number of documents that
     link it. Adds ``n_a, n_b`` (tokens), ``n_groups, n_links, n_best`` (links whose pair has
     the highest count of its A token, ties included), ``count_sum`` (over links) and
     ``groups``, a SHA-256 of the groups. Added columns replace those of the same name.
