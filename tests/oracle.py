@@ -6,7 +6,8 @@ import math
 
 import duckdb
 
-TABLES = ("yellow_feed", "green_feed", "zone_lookup", "weather_payloads", "index_pages", "landed_files")
+TABLES = ("yellow_feed", "green_feed", "zone_lookup", "weather_payloads", "index_pages", "landed_files",
+          "fare_rates")
 
 
 SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",

@@ -14,4 +14,4 @@ def test_defaults_of_the_standard_run():
     assert (c.top_leakage_k, c.top_revenue_k, c.top_routes_k) == (3, 10, 20)
     assert (c.link_all_of, c.link_any_of) == (("2025", "parquet"), ("yellow", "green"))
     assert (c.gap_first_month, c.gap_last_month) == ("2023-01", "2025-12")
-    assert c.route_support == 0.005
+    assert c.route_support == 0.001

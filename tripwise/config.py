@@ -43,7 +43,7 @@ class JobConfig:
     gap_last_month: str = "2025-12"
     # Estimates: heavy-route support (share of clean trips), sample fraction and seed,
     # forecast horizon in days.
-    route_support: float = 0.005
+    route_support: float = 0.001
     sample_fraction: float = 0.1
     sample_seed: int = 17
     forecast_days: int = 14

@@ -44,7 +44,7 @@ def distinct_routes(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.approx_count_distinct(key, rsd).alias("distinct_routes")))
 
 
-def heavy_routes(route_counts: DataFrame, total: int, support: float = 0.005) -> DataFrame:
+def heavy_routes(route_counts: DataFrame, total: int, support: float = 0.001) -> DataFrame:
     """Routes holding at least ``support`` of ``total`` trips, with their counts.
 
     ``route_counts`` holds one row per route with its exact count ``n``; the

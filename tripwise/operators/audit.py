@@ -49,12 +49,19 @@ def compliance_stats(entering: DataFrame) -> DataFrame:
     )
 
 
-def top_leakage_pickups(counts: DataFrame, k: int = 3) -> DataFrame:
-    """Pickup locations with the most leaking trips, from :func:`entries_by_pickup`; ties by id, null last."""
+def top_leakage_pickups(leakage: DataFrame, k: int = 3) -> DataFrame:
+    """Pickup locations with the most leaking trips; ties by id, null last."""
+    return _most_leaking(leakage.groupBy("pickup_loc").agg(F.count(F.lit(1)).alias("leakage_count")), k)
+
+
+def top_leakage_from_pickups(counts: DataFrame, k: int = 3) -> DataFrame:
+    """The same from the counts of :func:`entries_by_pickup`, without another pass over the trips."""
     leaks = (F.col("entering") - F.col("compliant")).alias("leakage_count")
-    return (counts.select("pickup_loc", leaks).where(F.col("leakage_count") > 0)
-            .orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc"))
-            .limit(k))
+    return _most_leaking(counts.select("pickup_loc", leaks).where(F.col("leakage_count") > 0), k)
+
+
+def _most_leaking(counts: DataFrame, k: int) -> DataFrame:
+    return counts.orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc")).limit(k)
 
 
 def monthly_leakage(leakage: DataFrame) -> DataFrame:

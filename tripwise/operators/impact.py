@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
-from tripwise.operators.zones import border_dropoffs, entering_zone, zone_pickups
+from tripwise.operators.zones import border_dropoffs, entering_zone, with_zone_flags, zone_pickups
+from tripwise.schema import FLEETS
+from tripwise.sources.feeds import file_month, unify_trips
 
 
 def in_periods(trips: DataFrame, years=(2024, 2025), months=None) -> DataFrame:
@@ -204,3 +207,48 @@ def payment_mix_by_pickup(clean: DataFrame, card: int = 1, cash: int = 2) -> Dat
             .agg(F.count(F.lit(1)).alias("trips"), X.count_if(p == card).alias("card_trips"),
                  X.count_if(p == cash).alias("cash_trips"))
             .withColumn("cash_share", F.col("cash_trips") / F.col("trips")))
+
+
+def files_of_both_years(yellow: DataFrame, green: DataFrame, before: int = 2024, after: int = 2025) -> DataFrame:
+    """``taxi_type, file_month`` of the feed files whose fleet also delivered that calendar month in the other year."""
+    files = unify_trips(*(raw.select(F.lit(FLEETS[key].label).alias("taxi_type"), "source_file").distinct()
+                          for raw, key in ((yellow, "yellow"), (green, "green"))))
+    tags = files.select("taxi_type", file_month().alias("file_month")).distinct().where(
+        F.substring("file_month", 1, 4).isin(str(before), str(after)))
+    pairs = tags.groupBy("taxi_type", F.substring("file_month", 6, 2)).agg(F.collect_list("file_month").alias("months"))
+    return pairs.where(F.size("months") == 2).select("taxi_type", F.explode("months").alias("file_month"))
+
+
+def pricing_impact(clean: DataFrame, compared: DataFrame, zone: DataFrame, before: int = 2024, after: int = 2025) -> DataFrame:
+    """What changed on trips within, into and out of the zone, net of the change on trips that never touch it.
+
+    ``clean`` carries ``source_file``, whose month dates a trip; ``compared`` names the files
+    that count (:func:`files_of_both_years`). The change outside the zone stands for what
+    would have happened without pricing: trips are compared by their ratio, speeds by their
+    difference. An effect is null where a part of it is missing.
+    """
+    start, end = F.col("pickup_in_zone"), F.col("dropoff_in_zone")
+    flow = F.when(start & end, "within").when(end, "entering").when(start, "leaving").otherwise("outside")
+    speed = X.trip_speed(F.col("trip_distance"), X.trip_seconds())
+    trips = with_zone_flags(clean.withColumn("file_month", file_month()), zone)
+    # one small table per file, so that the list of files is joined after the trips are counted
+    files = trips.groupBy("taxi_type", "file_month", flow.alias("flow")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(speed).alias("speed"), F.count(speed).alias("timed"))
+    old, new = (F.substring("file_month", 1, 4) == str(year) for year in (before, after))
+
+    def total(column: str, year: Column) -> Column:
+        return F.sum(F.when(year, F.col(column)))
+
+    flows = files.join(compared, ["taxi_type", "file_month"], "left_semi").groupBy("flow").agg(
+        F.coalesce(total("n", old), F.lit(0)).alias("trips_before"), F.coalesce(total("n", new), F.lit(0)).alias("trips_after"),
+        F.try_divide(total("speed", old), total("timed", old)).alias("speed_before"),
+        F.try_divide(total("speed", new), total("timed", new)).alias("speed_after"))
+    ratio, gain = F.try_divide("trips_after", "trips_before"), F.col("speed_after") - F.col("speed_before")
+    all_flows = Window.partitionBy(F.lit(1))  # four rows at most
+
+    def outside(value: Column) -> Column:
+        return F.max(F.when(F.col("flow") == "outside", value)).over(all_flows)
+
+    touching = F.col("flow") != "outside"
+    return flows.select("*", F.when(touching, 100 * (F.try_divide(ratio, outside(ratio)) - 1)).alias("trips_effect_pct"),
+                        F.when(touching, gain - outside(gain)).alias("speed_effect"))

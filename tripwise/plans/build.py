@@ -76,7 +76,7 @@ def build_outputs(spark: SparkSession, inp: Inputs, out: str, cfg: JobConfig = D
     entering = zones.entering_zone(quality.since_year(clean, cfg.audit_since_year), zone)
     leaks = store("leakage_trips", audit.leakage_trips(entering)).select(*CLEAN_COLUMNS)
     entries = audit.entries_by_pickup(entering)
-    store("top_leakage_pickups", audit.top_leakage_pickups(entries, cfg.top_leakage_k))
+    store("top_leakage_pickups", audit.top_leakage_from_pickups(entries, cfg.top_leakage_k))
     store("compliance_stats", audit.compliance_from_pickups(entries))
 
     store("monthly_kpis", reports.monthly_kpis(clean))

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
-from tripwise.operators import approx, audit, impact, imputation, models, quality, reports
+from tripwise.operators import approx, audit, charges, impact, imputation, models, quality, reports, traffic
 from tripwise.plans import build, incremental
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import ensure_checkpoint_dir, job_dir
 from tripwise.sources import links, weather
-from tripwise.sources.feeds import normalize_feed
+from tripwise.sources.feeds import normalize_feed, unified_trips
 from tripwise.sources.outputs import read_output, read_split, write_output, write_split
 
 
@@ -133,7 +133,7 @@ def congestion_leakage_audit(spark: SparkSession, root: str, cfg: JobConfig = DE
     _store_trips(spark, job, "leakage_trips", audit.leakage_trips(entering), CLEAN_COLUMNS)
     entries = _store(spark, job, "entries_by_pickup", audit.entries_by_pickup(entering))
     _store(spark, job, "compliance_stats", audit.compliance_from_pickups(entries))
-    return _store(spark, job, "top_leakage_pickups", audit.top_leakage_pickups(entries, cfg.top_leakage_k)) \
+    return _store(spark, job, "top_leakage_pickups", audit.top_leakage_from_pickups(entries, cfg.top_leakage_k)) \
         .orderBy(F.desc("leakage_count"), F.asc_nulls_last("pickup_loc"))
 
 
@@ -554,3 +554,41 @@ def whole_year_kpis(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) ->
     """The after year month by month with totals to date; months that never landed are estimated."""
     inp = C.inputs(spark, root)
     return reports.whole_year_kpis(_monthly(inp, cfg), inp.landed_files, cfg.after_year)
+
+
+# ---------------------------------------------------------------- charges, traffic and the effect of pricing
+
+def fare_tariff_audit(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per month and rate code: how far charged fares depart from the published rate card."""
+    inp = C.inputs(spark, root)
+    return charges.fare_tariff_audit(C.clean(inp, cfg, keep=("RatecodeID",)), inp.fare_rates)
+
+
+def charge_reconciliation(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per month, fleet and payment type: trips whose total differs from their itemised charges."""
+    inp = C.inputs(spark, root)
+    feeds = [raw.withColumn("fleet_fee", F.col(charges.FLEET_FEES[key]))
+             for raw, key in ((inp.yellow, "yellow"), (inp.green, "green"))]
+    trips = unified_trips(*feeds, keep=(*charges.CHARGES, "fleet_fee", "payment_type"),
+                          where=X.since_year("pickup_time", cfg.clean_since_year))
+    return charges.charge_reconciliation(
+        quality.clean_trips(quality.with_trip_metrics(trips), cfg.max_mph, cfg.min_minutes, cfg.short_fare))
+
+
+def peak_taxis_under_way(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Hour by hour, the most taxis under way at one moment to, from or within the zone."""
+    inp = C.inputs(spark, root)
+    return traffic.peak_taxis_under_way(C.clean(inp, cfg), C.zone(inp, cfg))
+
+
+def pricing_impact_estimate(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """What pricing did to trips and speed in the zone, net of the change on trips that never touch it."""
+    inp = C.inputs(spark, root)
+    compared = impact.files_of_both_years(inp.yellow, inp.green, cfg.before_year, cfg.after_year)
+    return impact.pricing_impact(C.clean(inp, cfg, keep=("source_file",)), compared, C.zone(inp, cfg),
+                                 cfg.before_year, cfg.after_year)
+
+
+def surcharge_tip_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Whether the surcharge crowds out tips, holding fare and fleet constant, and how certain that is."""
+    return models.surcharge_tip_regression(C.clean(C.inputs(spark, root), cfg, keep=("payment_type",)))

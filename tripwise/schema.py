@@ -77,6 +77,11 @@ ZONE_LOOKUP_SCHEMA = _struct([
     ("LocationID", I), ("Borough", S), ("Zone", S), ("service_zone", S),
 ])
 
+FARE_RATES_SCHEMA = _struct([
+    ("rate_id", L), ("RatecodeID", L), ("valid_from", TS), ("valid_to", TS),
+    ("base_fare", D), ("per_mile", D), ("per_minute", D),
+])
+
 # Stored weather responses, download index pages and the landing-folder listing.
 WEATHER_RESPONSES_SCHEMA = _struct([("fetch_id", L), ("fetched_at", TS), ("payload", S)])
 INDEX_PAGES_SCHEMA = _struct([("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)])

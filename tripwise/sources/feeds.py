@@ -101,11 +101,5 @@ def file_month(source_file: str | Column = "source_file") -> Column:
     return F.when(tag != "", tag)
 
 
-def fleet_of_file(source_file: str | Column = "source_file") -> Column:
-    """Fleet key from a ``<fleet>_tripdata_YYYY-MM.parquet`` name."""
-    c = F.col(source_file) if isinstance(source_file, str) else source_file
-    return F.regexp_extract(c, r"^([a-z]+)_tripdata_", 1)
-
-
 __all__ = ["TRIP_COLUMNS", "TRIP_FILE_COLUMNS", "read_trip_files", "normalize_feed",
-           "unify_trips", "unified_trips", "file_month", "fleet_of_file"]
+           "unify_trips", "unified_trips", "file_month"]

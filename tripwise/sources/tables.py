@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from tripwise.schema import (GREEN_SCHEMA, INDEX_PAGES_SCHEMA, LANDED_FILES_SCHEMA, WEATHER_RESPONSES_SCHEMA,
-                             YELLOW_SCHEMA, ZONE_LOOKUP_SCHEMA)
+from tripwise.schema import (FARE_RATES_SCHEMA, GREEN_SCHEMA, INDEX_PAGES_SCHEMA, LANDED_FILES_SCHEMA,
+                             WEATHER_RESPONSES_SCHEMA, YELLOW_SCHEMA, ZONE_LOOKUP_SCHEMA)
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One stored table; Parquet's own schema, columns pruned by whatever reads it."""
-    return spark.read.parquet(table_path(root, name))
-
-
 class Inputs:
     """Lazy handles on the raw inputs of one run.
 
@@ -38,7 +33,9 @@ class Inputs:
             reader = self._spark.read.schema(schema)
             try:
                 self._open[name] = reader.parquet(table_path(self._root, name))
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._open[name] = reader.parquet(f"{self._root.rstrip('/')}/{name}")
         return self._open[name]
 
@@ -54,6 +51,10 @@ class Inputs:
     def zone_lookup(self) -> DataFrame:
         return self._table("zone_lookup", ZONE_LOOKUP_SCHEMA)
 
+    @property
+    def fare_rates(self) -> DataFrame:
+        return self._table("fare_rates", FARE_RATES_SCHEMA)
+
     @property
     def weather_payloads(self) -> DataFrame:
         return self._table("weather_payloads", WEATHER_RESPONSES_SCHEMA)
