@@ -17,7 +17,7 @@ from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
 from tripwise.operators import approx, audit, charges, impact, imputation, models, quality, reports, traffic
-from tripwise.plans import build, incremental
+from tripwise.plans import build, incremental, revisions
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
 from tripwise.session import ensure_checkpoint_dir, job_dir
@@ -592,3 +592,10 @@ def pricing_impact_estimate(spark: SparkSession, root: str, cfg: JobConfig = DEF
 def surcharge_tip_regression(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Whether the surcharge crowds out tips, holding fare and fleet constant, and how certain that is."""
     return models.surcharge_tip_regression(C.clean(C.inputs(spark, root), cfg, keep=("payment_type",)))
+
+
+def kpi_version_history(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Every version of the monthly KPIs with the time it applied, stored."""
+    inp = C.inputs(spark, root)
+    versions = revisions.kpi_versions(C.clean(inp, cfg, keep=("source_file",)), inp.landed_files)
+    return _store(spark, "kpi_version_history", "kpi_versions", versions)
