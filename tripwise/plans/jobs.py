@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripwise.config import DEFAULT, JobConfig
 from tripwise.functions import exprs as X
 from tripwise.functions.joins import bounded_broadcast
-from tripwise.operators import approx, audit, charges, impact, imputation, models, quality, reports, traffic
+from tripwise.operators import approx, audit, charges, demand, impact, imputation, models, quality, reports, traffic
 from tripwise.plans import build, incremental, revisions
 from tripwise.plans import common as C
 from tripwise.schema import CLEAN_COLUMNS, TRIP_COLUMNS
@@ -599,3 +599,25 @@ def kpi_version_history(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT
     inp = C.inputs(spark, root)
     versions = revisions.kpi_versions(C.clean(inp, cfg, keep=("source_file",)), inp.landed_files)
     return _store(spark, "kpi_version_history", "kpi_versions", versions)
+
+
+# ---------------------------------------------------------------- demand
+
+def route_demand_breaks(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """When demand on each route shifted lastingly."""
+    inp = C.inputs(spark, root)
+    return demand.route_demand_breaks(C.clean(inp, cfg, keep=("source_file",)),
+                                      demand.delivered_months(inp.yellow, inp.green))
+
+
+def kpi_change_intervals(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """How certain the before and after changes are, given the ordinary variation from day to day."""
+    inp = C.inputs(spark, root)
+    compared = impact.files_of_both_years(inp.yellow, inp.green, cfg.before_year, cfg.after_year)
+    return demand.kpi_change_intervals(C.clean(inp, cfg, keep=("source_file",)), compared, cfg.before_year, cfg.after_year)
+
+
+def priced_zone_from_payments(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Which locations the surcharges paid show to be priced, against the zone derived from names."""
+    inp = C.inputs(spark, root)
+    return demand.priced_zone_from_payments(C.clean(inp, cfg), inp.zone_lookup, C.zone(inp, cfg))
