@@ -39,7 +39,7 @@ BLOCK_SLICES = 1 << 8
 FAN_IN = 64
 #: Links worked on at once, and distinct texts between blanks whose tokens a task remembers.
 LINKS = 1 << 20
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
@@ -404,8 +404,10 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Wo
         rows = block(counted, first)
         values = [np.frombuffer(x, np.int64) for x in rows.sort_by("slice")["counts"].to_pylist()]
         shared = spark.sparkContext.broadcast((_load(rows, first, slices), np.concatenate([*values, [0]])))
-        scored = scored.mapInArrow(_adder(shared, vocabularies, best), scored.schema)
-        if first != blocks[-1]:
+        last = first == blocks[-1]
+        schema = StructType([f for f in scored.schema.fields if not (last and f.name in ("a", "b"))])
+        scored = scored.mapInArrow(_adder(shared, vocabularies, best, schema.names), schema)
+        if not last:
             scored = work.save(scored, f"scored-{first}")
     return scored.select(*[F.col(f"doc.`{c}`") for c in kept], "n_a", "n_b", "n_groups", "n_links", "n_best",
                          "count_sum", "groups")
@@ -427,8 +429,8 @@ def _highest(counted: DataFrame, vocabularies) -> np.ndarray:
     return most
 
 
-def _adder(shared, vocabularies, best) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the counts of one block of pairs to ``n_best`` and ``count_sum``."""
+def _adder(shared, vocabularies, best, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the counts of one block of pairs to ``n_best`` and ``count_sum``; returns the columns ``names``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = shared.value
         size = len(vocabularies.value.b_length)
@@ -438,8 +440,7 @@ def _adder(shared, vocabularies, best) -> Callable[[Iterator[pa.RecordBatch]], I
                 value = counts[known.find(key)]  # the last one, 0, where the pair is in another block
                 np.add.at(sums[0], row[(value > 0) & (value == best.value[key // size])], 1)
                 np.add.at(sums[1], row, value)
-            names = batch.schema.names
-            columns = dict(zip(names, batch.columns)) | {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
+            columns = dict(zip(batch.schema.names, batch.columns)) | {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
             yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
 
     return run
