@@ -55,9 +55,19 @@ def best_spans(counts: np.ndarray, penalty: float, min_days: int) -> list[int]:
     """
     size = len(counts)
     total = np.concatenate(([0], np.cumsum(counts)))
-    # no cuts can gain more than if all trips fell into the shortest span
-    if size < 2 * min_days or total[-1] * np.log(size / min_days) < penalty:
+    if size < 2 * min_days or not total[-1]:
         return [0, size]
+    # no span has more trips a day than the busiest short one, which bounds what cuts can gain
+    busiest = max((total[n:] - total[:-n]).max() / n for n in range(min_days, 2 * min_days) if n <= size)
+    most = total[-1] * np.log(busiest * size / total[-1])
+    if most < penalty:
+        return [0, size]
+    if most < 2 * penalty:  # one cut at most
+        cut = np.arange(min_days, size - min_days + 1)
+        left, right = total[cut], total[-1] - total[cut]
+        gain = left * np.log(np.maximum(left, 1) / cut) + right * np.log(np.maximum(right, 1) / (size - cut))
+        gain -= total[-1] * np.log(total[-1] / size) + penalty
+        return [0, int(cut[np.argmax(gain >= gain.max() - 1e-9)]), size] if gain.max() > 1e-9 else [0, size]
     score, cuts, follow = np.full(size + 1, -np.inf), np.zeros(size + 1, dtype=int), np.full(size + 1, size)
     score[size], cuts[size] = penalty, -1  # the end is no cut
     length = np.log(np.arange(1, size + 1))
