@@ -66,7 +66,7 @@ def made_up_texts():
                     "word " * 2000] + texts[:3] + [None]
 
 
-@pytest.mark.parametrize("links, slice_pairs, block", [(1 << 20, 1 << 13, 256), (50, 64, 3)])
+@pytest.mark.parametrize("links, slice_pairs, block", [(1 << 18, 1 << 13, 256), (50, 64, 3)])
 def test_equals_brute_force(spark, monkeypatch, links, slice_pairs, block):
     monkeypatch.setattr(module, "LINKS", links)
     monkeypatch.setattr(module, "BLOCK_SLICES", block)

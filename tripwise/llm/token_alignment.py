@@ -38,7 +38,7 @@ BLOCK_SLICES = 1 << 8
 #: Count vectors of one slice that are summed together first.
 FAN_IN = 64
 #: Links worked on at once, and distinct texts between blanks whose tokens a task remembers.
-LINKS = 1 << 20
+LINKS = 1 << 18
 REMEMBERED = 1 << 17
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
@@ -363,7 +363,7 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Wo
             for _, keys in vocabularies.value.links(batch):
                 new = np.setdiff1d(keys, seen)
                 yield pa.RecordBatch.from_arrays([pa.array(new)], ["key"])
-                seen = np.union1d(seen, new) if len(seen) < LINKS else new
+                seen = np.union1d(seen, new) if len(seen) < SLICE_PAIRS * BLOCK_SLICES else new
 
     pairs = work.save(tokens.select("a", "b").mapInArrow(distinct, "key long").distinct(), "pairs")
     slices = -(-pairs.count() // SLICE_PAIRS)
