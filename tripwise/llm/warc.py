@@ -79,14 +79,14 @@ def write_archives(pages: DataFrame, work: Workspace, name: str = "archives", mi
 
 def _inflated(stream: pa.NativeFile) -> Iterator[bytes]:
     """The content of a gzip stream of one or more members, piece by piece."""
-    inflate = zlib.decompressobj(31)
+    inflate, unfinished = zlib.decompressobj(31), False
     while data := stream.read(_CHUNK):
         while data:
             yield inflate.decompress(data)
-            data = inflate.unused_data
+            data, unfinished = inflate.unused_data, not inflate.eof
             if inflate.eof:
                 inflate = zlib.decompressobj(31)
-    if not inflate.eof and inflate.decompress(b"") == b"" and inflate.unconsumed_tail:
+    if unfinished:
         raise ValueError("the archive ends within a gzip member")
 
 
