@@ -1,12 +1,14 @@
 """Approximate statistics against exact answers, within their stated bounds."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tripwise.functions import exprs as X
 from tripwise.operators import approx, impact
 from tripwise.plans import common as C
+from tripwise.plans import jobs
 
 
 def _within_rank(values, q, got):
@@ -75,3 +77,11 @@ def test_sampled_kpis(spark, data_dir):
     assert full == {m: float(n) for m, n in exact.items()}
     half = approx.sampled_monthly_kpis(clean, 0.5).agg(F.sum("est_total_trips")).first()[0]
     assert abs(half - sum(exact.values())) <= 0.05 * sum(exact.values())
+
+
+def test_every_busy_route_of_the_job_is_returned(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    routes = [(r.pickup_loc, r.dropoff_loc) for r in C.clean(C.inputs(spark, root)).select("pickup_loc", "dropoff_loc").collect()]
+    counts = {route: n for route, n in Counter(routes).items() if n >= 0.001 * len(routes)}
+    assert counts
+    assert {(r.pickup_loc, r.dropoff_loc): r.est_count for r in jobs.approx_top_routes(spark, root).collect()} == counts
