@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tripwise.llm.decontamination import benchmark_hits, without_contaminated
-from tripwise.llm.language_model import backoff_weights, discounts, document_scores, pair_gains, score_texts
+from tripwise.llm.language_model import backoff_weights, discounts, document_scores, score_texts
 from tripwise.llm.line_dedup import remove_repeated_lines
 from tripwise.llm.quality_classifier import _text_features, fit_quality_model, score_quality
 from tripwise.llm.simhash_dedup import near_duplicates, one_per_group
@@ -195,27 +195,27 @@ def test_backoff_chances_sum_to_one(spark):
     rng = np.random.default_rng(1)
     counts = rng.poisson(0.7, (30, 30))
     counts[3], counts[4], counts[5] = 0, 9, 1  # followed by nothing, and by everything
-    pairs = spark.createDataFrame([(i, j, int(counts[i, j])) for i, j in zip(*map(np.ndarray.tolist, np.nonzero(counts)))],
-                                  "before long, after long, n long")
     chance = (counts.sum(axis=0) + 0.1) / (counts.sum() + 3)
-    alone = spark.createDataFrame([(i, float(x)) for i, x in enumerate(chance)], "after long, chance double")
     kept = discounts(Counter(counts.ravel().tolist()))
     assert all(0 < x < 1 for x in kept)
-    weights = backoff_weights(pairs, alone, kept)
+    follows = [(i, int((n > 0).sum()), int(n[n > 5].sum()), float(chance[n > 0].sum()), *(int((n == r).sum()) for r in range(1, 7)))
+               for i, n in enumerate(counts) if n.any()]
+    follows = spark.createDataFrame(follows, "word long, kinds long, above long, chance double, " + ", ".join(
+        f"times_{r} long" for r in range(1, 7)))
     found = np.tile(chance, (30, 1))
-    for r in weights.collect():
-        found[r.before] *= r.weight
-    for r in pair_gains(pairs, alone, weights, kept).collect():
-        found[r.before, r.after] *= 10**r.gain
+    for r in backoff_weights(follows, 30, kept).collect():
+        n = counts[r.word]
+        discounted = n * np.array([0, *kept, 1])[np.minimum(n, 6)]
+        found[r.word] = np.where(n > 0, discounted * r.scale, chance * r.weight)
     assert found.sum(axis=1) == pytest.approx(np.ones(30))
     assert (found > 0).all()
 
 
-def test_scores_do_not_depend_on_what_is_broadcast(spark, rows):
+def test_scores_do_not_depend_on_blocks_and_parts(spark, rows):
     docs = rows.select("doc_id", "text")
     scores = [sorted((str(r.doc_id), r.n_known, round(r.base_score, 2), round(r.score, 2)) for r in
                      score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), *limits).collect())
-              for limits in ((1 << 18, 1 << 21), (20, 30), (25, 0))]
+              for limits in ((1 << 20, 1 << 21), (1, 300), (500, 1 << 21))]
     assert scores[0] == scores[1] == scores[2]
     assert sum(x[3] for x in scores[0]) > sum(x[2] for x in scores[0])
 
@@ -237,7 +237,7 @@ def test_scores_are_those_of_counting_all_pairs(spark, rows):
         return seen[b] if b in seen else alone(b) * (1 - sum(seen.values())) / (1 - sum(map(alone, seen)))
 
     docs = rows.select("doc_id", "text", F.struct("doc_id", "text").alias("own"))
-    for limits in ((), (20, 30)):
+    for limits in ((), (700, 900)):
         for r in score_texts(docs, docs.where("doc_id % 3 > 0"), Workspace(spark, "test"), *limits).collect():
             t = text[str(tuple(r.own))]
             assert r.score == pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:])), rel=1e-5)

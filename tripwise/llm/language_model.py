@@ -8,115 +8,188 @@ chances alone; a weight per first word makes each distribution sum to exactly on
 Every word stands for itself, however rare. Words that never occur in training share one
 chance, that of a word not counted yet.
 
-Word counts, pair counts and backoff weights are stored tables that grow with the corpus.
-Frequent words and pairs are looked up in broadcasts of bounded size, and the rest meet
-their figures in a join, so that no common word or pair gathers in one task.
+Texts are stored in blocks of about a million tokens. A block asks for the count of each
+of its distinct pairs once, in arrays sent to the part of the pairs that counts them, and
+gets an array of totals back. So a pair crosses the network once per block and not once per
+text, its total takes about a byte, and nothing is broadcast. Pairs that begin with a common
+word are spread over several parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tripwise.llm.storage import Workspace, read
-from tripwise.llm.words import BLANK_SEPARATED, Texts, map_texts, pieces
-
-#: Frequent words and pairs that are broadcast, of 16 and 12 bytes each.
-FREQUENT_WORDS = 1 << 18
-FREQUENT_PAIRS = 1 << 21
+from tripwise.llm.words import BLANK_SEPARATED, Texts, mix, pieces
+
+#: Tokens of a block; one longer text is a block of its own.
+BLOCK_TOKENS = 1 << 20
+#: Tokens of all texts for each part of the pairs.
+PART_TOKENS = 1 << 21
+#: A word's pairs are spread over one part more for every so many times that it occurs.
+SPREAD = 1 << 16
+#: Blocks in a file: a scan decodes a file's rows together.
+BLOCKS_PER_FILE = 16
 #: Counts above this are not discounted.
 TRUSTED_COUNT = 5
 #: Added to each word's count, as in additive smoothing.
 ADDED = 0.1
-#: Words are negative hashes. The end of a text is 0, and frequent words are numbered from 1.
+#: Words are negative hashes. The end of a text is 0, so it comes last among a block's words.
 END = 0
 _WORD = np.int64(-1 << 63)
-#: The golden ratio's multiples lie far apart, so pairs of small numbers never share a code.
+#: The golden ratio, as a 64-bit fraction.
 _FACTOR = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
-#: Distinct words or pairs that a task gathers before it passes their counts on.
-_HELD = 1 << 21
+#: How many different pairs of a first word occur once, twice, ...
+_TIMES = [f"times_{r}" for r in range(1, TRUSTED_COUNT + 2)]
 
 
 def _tokens(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' words, lower-cased, with an end after each text; each text's first token."""
+    """Hashes of all texts' words, lower-cased, with an end after each text; each text's number of tokens."""
     texts = Texts(buffer, offsets, BLANK_SEPARATED, lower=True)
-    return np.insert(texts.hashes().view(np.int64) | _WORD, texts.first[1:], END), texts.first + np.arange(len(texts.first))
-
+    return np.insert(texts.hashes().view(np.int64) | _WORD, texts.first[1:], END), texts.counts + 1
 
-def _codes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One number for each pair."""
-    return before * _FACTOR + after
 
+def _row(values: pa.Array) -> pa.Array:
+    """``values`` as the only row of an array column."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-def _summed(columns: list[np.ndarray], n: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of one or two ``columns``, and the sum of ``n`` of each."""
-    code = columns[0] if len(columns) == 1 else _codes(*columns)
-    order = np.argsort(code)
-    code = code[order]
-    first = np.flatnonzero(np.concatenate(([True], code[1:] != code[:-1])))
-    return [*(c[order[first]] for c in columns), np.add.reduceat(n[order], first)]
 
+def _in_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
+    """``texts`` (``_doc, _learns, text``) in blocks: distinct ``_words`` with how often each occurs and is learnt
+    from, and ``_tokens`` as places among them."""
+    arrays = StructType.fromDDL("_learns array<boolean>, _lengths array<int>, _words array<long>, _learnt array<long>, "
+                                "_occurs array<long>, _tokens array<int>")
+    schema = StructType([StructField("_docs", ArrayType(texts.schema["_doc"].dataType)), *arrays])
 
-def _counted(docs: DataFrame, names: list[str], keys) -> DataFrame:
-    """How often each of the values (one or two columns) occurs that ``keys`` finds in pieces of the texts."""
+    def block(held: list[tuple]) -> pa.RecordBatch:
+        docs, learns, lengths, tokens = zip(*held)
+        learns, lengths = np.concatenate(learns), np.concatenate(lengths)
+        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        learnt = np.bincount(places, np.repeat(learns, lengths), len(words)).astype(np.int64)
+        columns = [learns, lengths.astype(np.int32), words, learnt, np.bincount(places), places.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([_row(pa.concat_arrays(docs)), *(_row(pa.array(x)) for x in columns)], schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-
-        def merged() -> list[np.ndarray]:
-            *columns, n = map(np.concatenate, zip(*held))
-            return _summed(columns, n)
-
         for batch in batches:
-            for _, buffer, offsets in pieces(batch):
-                found = keys(buffer, offsets)
-                held.append(_summed(found, np.ones(len(found[0]), dtype=np.int64)))
-                size += len(held[-1][0])
-                if size > 2 * _HELD:
-                    held = [merged()]
-                    size = len(held[0][0])
-                    if size > _HELD:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], [*names, "n"])
-                        held, size = [], 0
+            for rows, buffer, offsets in pieces(batch):
+                tokens, lengths = _tokens(buffer, offsets)
+                held.append((rows.column("_doc"), rows.column("_learns").to_numpy(zero_copy_only=False), lengths, tokens))
+                size += len(tokens)
+                if size >= block_tokens:
+                    yield block(held)
+                    held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], [*names, "n"])
-
-    schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+            yield block(held)
 
+    return texts.mapInArrow(run, schema).withColumn("_block", F.monotonically_increasing_id())
 
-class Vocabulary(NamedTuple):
-    """``words``: hashes of the frequent words and the end, sorted; ``counts`` and numbers (``entries``) of each."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    entries: np.ndarray
+class _Block:
+    """A stored block with the figures of its words, and its distinct pairs of words known from training.
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count and number; words that are not frequent have count -1 and keep their hash."""
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        known = self.words[at] == tokens
-        return np.where(known, self.counts[at], -1), np.where(known, self.entries[at], tokens)
-
-
-class FrequentPairs(NamedTuple):
-    """Codes of ``pairs``, sorted, and the ``gains`` of each (see :func:`pair_gains`)."""
+    ``before`` and ``after`` are the pairs' words (places in ``words``), ordered by ``part``. ``asked`` says which
+    tokens end such a pair, and ``pair`` which one each of these ends.
+    """
 
-    pairs: np.ndarray
-    gains: np.ndarray
+    def __init__(self, block: pa.Table, facts: pa.Table, parts: int):
+        self._block, self._facts = block, facts
+        self._order = np.argsort(facts["word"].to_numpy())
+        self.words, self.tokens, self.lengths = map(self.array, ("_words", "_tokens", "_lengths"))
+        self.n = self.fact("n")
+        previous = np.concatenate(([len(self.words) - 1], self.tokens[:-1])).astype(np.int64)  # every text follows an end
+        self.previous = previous
+        self.asked = (self.n[previous] > 0) & (self.n[self.tokens] > 0)
+        codes, pair = np.unique((previous * len(self.words) + self.tokens)[self.asked], return_inverse=True)
+        before, after = np.divmod(codes, len(self.words))
+        hashes = mix(self.words.view(np.uint64))
+        spread = (1 + self.fact("occurs") // SPREAD).astype(np.uint64)
+        part = ((hashes[before] % np.uint64(parts) + hashes[after] % spread[before]) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.before, self.after, self.part, self.pair = before[order], after[order], part[order], place[pair]
+
+    def array(self, name: str) -> np.ndarray:
+        return self._block[name][0].values.to_numpy(zero_copy_only=False)
+
+    def fact(self, name: str) -> np.ndarray:
+        return self._facts[name].to_numpy()[self._order]
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _requests(blocks: DataFrame, facts: DataFrame, parts: int) -> DataFrame:
+    """The distinct pairs of each block, a row for each part: runs of equal first words, and for each pair its second
+    word, how often the block's training texts have the pair (``_n``) and all training texts the word (``_alone``)."""
+
+    def run(block: pa.Table, facts: pa.Table) -> pa.Table:
+        b = _Block(block, facts, parts)
+        learns = np.repeat(b.array("_learns"), b.lengths)[b.asked]
+        n = np.bincount(b.pair, learns, len(b.part)).astype(np.int32)
+        runs, rows = _starts(b.part, b.before), _starts(b.part)
+        ends = np.append(rows, len(b.part)).astype(np.int32)
+        run_ends = np.searchsorted(runs, ends).astype(np.int32)
+        listed = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        return pa.table({
+            "_part": b.part[rows], "_block": np.full(len(rows), block["_block"][0].as_py()),
+            "_before": listed(run_ends, b.words[b.before[runs]]),
+            "_runs": listed(run_ends, np.diff(np.append(runs, len(b.part))).astype(np.int32)),
+            "_after": listed(ends, b.words[b.after]), "_n": listed(ends, n), "_alone": listed(ends, b.n[b.after])})
+
+    return blocks.drop("_docs").groupBy("_block").cogroup(facts.groupBy("_of")).applyInArrow(
+        run, "_part int, _block long, _before array<long>, _runs array<int>, _after array<long>, _n array<int>, _alone array<long>")
+
+
+def _pair_counts(requests: DataFrame, parts: int, everything: float) -> DataFrame:
+    """Totals of the pairs that each block asked for, and in rows of their own what follows each first ``word``:
+    how many pairs occur once, twice, ..., all ``kinds``, the sum of the higher counts (``above``), and the chance
+    alone of all the second words (``chance``)."""
+    schema = StructType.fromDDL("_block long, _part int, _totals array<long>, word long, kinds long, above long, chance double, "
+                                + ", ".join(f"{name} long" for name in _TIMES))
 
-    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's gain, and whether the pair is a frequent one."""
-        if not len(self.pairs):
-            return np.zeros(len(pairs)), np.zeros(len(pairs), dtype=bool)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        known = self.pairs[at] == pairs
-        return np.where(known, self.gains[at], 0.0), known
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        flat = lambda name: np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks])
+        before, after = np.repeat(flat("_before"), flat("_runs")), flat("_after")
+        codes = before * _FACTOR + after
+        order = np.argsort(codes)
+        first = _starts(codes[order])
+        n = np.add.reduceat(flat("_n")[order].astype(np.int64), first)
+        totals = np.empty_like(codes)
+        totals[order] = np.repeat(n, np.diff(np.append(first, len(codes))))
+        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(rows["_after"]).to_numpy()))).astype(np.int32)
+        answers = [rows["_block"].combine_chunks(), rows["_part"].combine_chunks(), pa.ListArray.from_arrays(pa.array(ends), pa.array(totals))]
+        blank = lambda size: [pa.nulls(size, t) for t in types]
+        types = [pa.int64()] * 3 + [pa.float64()] + [pa.int64()] * len(_TIMES)
+        yield pa.RecordBatch.from_arrays([*answers, *blank(rows.num_rows)], schema.names)
+        one, n = order[first][n > 0], n[n > 0]
+        words, of = np.unique(before[one], return_inverse=True)
+        sums = lambda values: np.bincount(of, values, len(words))
+        whole = [np.bincount(of, minlength=len(words)), sums(np.where(n > TRUSTED_COUNT, n, 0)).astype(np.int64)]
+        times = [sums(n == r).astype(np.int64) for r in range(1, len(_TIMES) + 1)]
+        chance = sums((flat("_alone")[one] + ADDED) / everything)
+        types = [pa.int64(), pa.int32(), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays([*blank(len(words)), *map(pa.array, (words, *whole, chance, *times))], schema.names)
+
+    return requests.repartitionById(parts, "_part").mapInArrow(run, schema)
 
 
 def discounts(seen: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]:
@@ -134,143 +207,88 @@ def discounts(seen: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]
     return kept
 
 
-def _discounted(kept: list[float]) -> Column:
-    return F.col("n") * F.element_at(F.array(*map(F.lit, [*kept, 1.0])), F.least("n", F.lit(len(kept) + 1)).cast("int"))
+def backoff_weights(follows: DataFrame, entries: int, kept: list[float]) -> DataFrame:
+    """For each ``word`` that something follows, its backoff ``weight`` and the ``scale`` that turns the discounted
+    counts of its pairs into chances.
 
-
-def _looked_up(pairs: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """``pairs`` with the row of ``facts`` that has their ``key``: those of numbered words, which may be in very
-    many pairs, from a broadcast."""
-    numbered = F.col(key) >= 0
-    return (pairs.where(numbered).join(F.broadcast(facts.where(numbered)), key)
-            .unionByName(pairs.where(~numbered).join(facts.where(~numbered), key)))
-
-
-def backoff_weights(pairs: DataFrame, alone: DataFrame, kept: list[float]) -> DataFrame:
-    """For each entry ``before`` that something follows, how often (``n``), its backoff ``weight``, and the ``scale``
-    that turns the discounted counts of its pairs into chances.
-
-    ``pairs`` has ``before, after, n``, ``alone`` the ``chance`` of each entry (``after``) by itself. Half a count is
-    set aside for what was never seen, so that some chance is left even where no count is discounted. After an
-    entry that every entry was seen to follow, the pairs take all.
+    ``follows`` has, for each word, the figures that the pair counts give. Half a count is set aside for what was
+    never seen, so that some chance is left even where no count is discounted. After a word that all ``entries`` were
+    seen to follow, the pairs take all.
     """
-    sums = _looked_up(pairs, alone, "after").groupBy("before").agg(
-        F.sum(_discounted(kept)).alias("mass"), F.sum("n").alias("n"), F.sum("chance").alias("seen"),
-        (F.count("*") == alone.count()).alias("all_seen"))
-    sums = sums.withColumn("total", F.col("n") + 0.5)
-    return sums.select(
-        "before", "n", F.when(F.col("all_seen"), 1.0).otherwise((1 - F.col("mass") / F.col("total")) / (1 - F.col("seen"))).alias("weight"),
-        (1 / F.when(F.col("all_seen"), F.col("mass")).otherwise(F.col("total"))).alias("scale"))
-
-
-def pair_gains(pairs: DataFrame, alone: DataFrame, weights: DataFrame, kept: list[float]) -> DataFrame:
-    """``pairs`` with ``gain``: log10 of how much likelier the second entry is than by backing off."""
-    return (_looked_up(_looked_up(pairs, alone, "after"), weights.drop("n"), "before")
-            .withColumn("gain", F.log10(_discounted(kept) * F.col("scale") / F.col("weight") / F.col("chance")))
-            .drop("chance", "weight", "scale"))
-
-
-def score_texts(docs: DataFrame, trains: DataFrame, work: Workspace, frequent_words: int = FREQUENT_WORDS,
-                frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
-    """Scores of ``docs`` (``text`` and other columns) under a model of the texts in ``trains``.
+    counted = list(enumerate(_TIMES[:TRUSTED_COUNT], 1))
+    total = sum((F.col(name) * r for r, name in counted), F.col("above")) + 0.5
+    mass = sum((F.col(name) * (r * kept[r - 1]) for r, name in counted), F.col("above").cast("double"))
+    all_seen = F.col("kinds") == entries
+    return follows.select("word", F.when(all_seen, 1.0).otherwise((1 - mass / total) / (1 - F.col("chance"))).alias("weight"),
+                          (1 / F.when(all_seen, mass).otherwise(total)).alias("scale"))
+
+
+def _scores(blocks: DataFrame, facts: DataFrame, parts: int, total: int, everything: float, kept: list[float]) -> DataFrame:
+    """Scores of the blocks' texts. ``facts`` has the figures of each block's words, and its pairs' totals."""
+    doc = StructField("_doc", blocks.schema["_docs"].dataType.elementType)
+    schema = StructType([doc, *StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")])
+    share = np.array([0.0, *kept, 1.0])
+
+    def run(block: pa.Table, facts: pa.Table) -> pa.Table:
+        answered = pc.is_valid(facts["_part"])
+        answers = facts.filter(answered)
+        b = _Block(block, facts.filter(pc.invert(answered)), parts)
+        n = np.zeros(len(b.tokens), dtype=np.int64)
+        if answers.num_rows:
+            in_order = answers["_totals"].take(pa.array(np.argsort(answers["_part"].to_numpy())))
+            n[b.asked] = np.concatenate([x.flatten().to_numpy() for x in in_order.chunks])[b.pair]
+        alone = (np.log10(b.n + ADDED) - np.log10(everything))[b.tokens]
+        backing_off = np.log10(b.fact("weight"))[b.previous] + alone
+        seen = np.log10(np.where(n > 0, n * share[np.minimum(n, len(share) - 1)], 1.0)) + np.log10(b.fact("scale"))[b.previous]
+        first = np.cumsum(b.lengths) - b.lengths
+        sums = lambda values: np.add.reduceat(values, first)
+        return pa.Table.from_arrays([
+            block["_docs"][0].values, *map(pa.array, (
+                b.lengths.astype(np.int64), sums((b.n > 0)[b.tokens].astype(np.int64)), np.full(len(first), total),
+                sums(alone), sums(np.where(n > 0, seen, backing_off))))], schema.names)
+
+    return blocks.groupBy("_block").cogroup(facts.groupBy("_of")).applyInArrow(run, schema)
+
+
+def score_texts(docs: DataFrame, trains: DataFrame | Column, work: Workspace, block_tokens: int = BLOCK_TOKENS,
+                part_tokens: int = PART_TOKENS) -> DataFrame:
+    """Scores of ``docs`` (``text`` and other columns) under a model of the texts in ``trains``: a table, or a condition
+    that says which of ``docs`` to learn from.
 
     Returns the other columns with ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (log10 of the words' chances alone, with additive smoothing)
-    and ``score`` (log10 of the model's chance of the text). Words are runs of anything but
-    blanks, lower-cased (A-Z); the end of a text is a token. Null texts count as empty. Without
-    training texts every token is unknown and equally likely. ``docs`` is a stored table:
-    repeated rows are told apart by their place in it.
-
-    The two limits on what is broadcast do not change the scores.
+    and ``score`` (log10 of the model's chance of the text); these replace columns of their names.
+    Words are runs of anything but blanks, lower-cased (A-Z); the end of a text is a token. Null
+    texts count as empty. Without training texts every token is unknown and equally likely.
+    Repeated rows are scored each. The sizes of blocks and parts do not change the scores.
     """
-    spark = docs.sparkSession
-    counts = work.save(_counted(trains, ["word"], lambda buffer, offsets: [_tokens(buffer, offsets)[0]]), "words")
-    total, distinct, ends = (int(x or 0) for x in counts.agg(
-        F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first())
-    # at most ``frequent_words`` rows
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-    word, n = (top[c].to_numpy() for c in ("word", "n"))
-    words, size = np.append(word, END), len(word) + 1
-    order = np.argsort(words)
-    known = spark.sparkContext.broadcast(
-        Vocabulary(words[order], np.append(n, ends)[order], np.append(np.arange(1, size), END)[order]))
-
-    def pairs_of(entries: np.ndarray) -> list[np.ndarray]:
-        return [np.concatenate(([END], entries[:-1])), entries]  # every text follows an end
-
-    def training_pairs(buffer: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        return pairs_of(known.value.look_up(_tokens(buffer, offsets)[0])[1])
-
-    pairs = work.save(_counted(trains, ["before", "after"], training_pairs), "pairs")
-    # the last number stands for the words that never occur in training
-    everything = total + ADDED * (distinct + 1)
-    numbered = pa.table({"after": np.arange(size + 1), "chance": (np.concatenate(([ends], n, [0])) + ADDED) / everything})
-    alone = spark.createDataFrame(numbered)
-    if size <= distinct - 1:
-        last_n, last_word = int(n[-1]), int(word[-1])
-        others = (F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word))
-        alone = alone.unionByName(counts.where(others & (F.col("word") != END)).select(
-            F.col("word").alias("after"), ((F.col("n") + ADDED) / everything).alias("chance")))
-    # how many pairs occur how often: exact up to 63 times, then by powers of two
-    level = F.when(F.col("n") < 64, F.col("n")).otherwise(F.pow(F.lit(2), F.floor(F.log2("n"))).cast("long"))
-    seen = {r.level: r.pairs for r in pairs.groupBy(level.alias("level")).agg(F.count("*").alias("pairs")).collect()}
-    kept = discounts(seen)
-    weights = work.save(backoff_weights(pairs, alone, kept), "weights")
-    gains = pair_gains(pairs, alone, weights, kept)
-
-    often, room = 1 << 62, frequent_pairs
-    for level in sorted(seen, reverse=True):
-        if (room := room - seen[level]) < 0:
-            break
-        often = level
-    # at most ``frequent_pairs`` rows, and a row per frequent word
-    top = gains.where(F.col("n") >= often).select("before", "after", F.col("gain").cast("float").alias("gain")).toArrow()
-    codes = _codes(top["before"].to_numpy(), top["after"].to_numpy())
-    order = np.argsort(codes)
-    common = spark.sparkContext.broadcast(FrequentPairs(codes[order], top["gain"].to_numpy()[order]))
-    found = weights.where("before >= 0").select("before", "weight").toArrow()
-    back = np.zeros(size)
-    back[found["before"].to_numpy()] = np.log10(found["weight"].to_numpy())
-    backing_off = spark.sparkContext.broadcast(back)
-
-    def scored(_rows: pa.RecordBatch, buffer: np.ndarray, offsets: np.ndarray) -> list:
-        tokens, first = _tokens(buffer, offsets)
-        count, entries = known.value.look_up(tokens)
-        of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        sums = lambda values: np.bincount(of, values, minlength=len(first) - 1)
-        frequent = count >= 0
-        log_count = np.where(frequent, np.log10(np.maximum(count, 0) + ADDED), 0.0)
-        before, after = pairs_of(entries)
-        gain, common_pair = common.value.look_up(_codes(before, after))
-        # a text's tokens are also what its pairs begin with: the end before it stands for its own
-        back = np.where(frequent, backing_off.value[np.where(frequent, entries, END)], 0.0)
-
-        def listed(values: np.ndarray, which: np.ndarray) -> pa.Array:
-            return pa.ListArray.from_arrays(np.searchsorted(np.flatnonzero(which), first).astype(np.int32), pa.array(values[which]))
-
-        return [np.diff(first), sums(count > 0).astype(np.int64), sums(log_count), sums(back + gain),
-                listed(tokens, ~frequent), listed(before, ~common_pair), listed(after, ~common_pair)]
-
-    columns = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    sums = work.save(map_texts(
-        docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*columns).alias("_doc"), "text"),
-        "_n long, _known long, _words double, _pairs double, _open_words array<long>, _before array<long>, "
-        "_after array<long>", scored), "sums")
-    # something follows every word, so ``n`` of its weight is the word's count
-    more_words = (sums.select("_row", F.explode("_open_words").alias("before"))
-                  .join(weights.where("before < 0").select("before", "n", "weight"), "before", "left").groupBy("_row")
-                  .agg(F.count("n").alias("_more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("_logs"),
-                       F.sum(F.log10(F.coalesce("weight", F.lit(1.0)))).alias("_backs")))
-    open_pairs = sums.select("_row", F.explode(F.arrays_zip("_before", "_after")).alias("p")).select(
-        "_row", F.col("p._before").alias("before"), F.col("p._after").alias("after"))
-    more_pairs = (open_pairs.join(gains.where(F.col("n") < often).select("before", "after", "gain"), ["before", "after"])
-                  .groupBy("_row").agg(F.sum("gain").alias("_gains")))
-    nothing = F.lit(0.0)
-    base = F.col("_words") + F.coalesce("_logs", nothing) - F.col("_n") * float(np.log10(everything))
-    return sums.join(more_words, "_row", "left").join(more_pairs, "_row", "left").select(
-        "_doc.*", F.col("_n").alias("n_tokens"), (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("_pairs") + F.coalesce("_backs", nothing) + F.coalesce("_gains", nothing)).alias("score"))
+    added = ("text", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    doc = F.struct(F.lit(True).alias("_scored"), *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
+    learns = F.coalesce(trains, F.lit(False)) if isinstance(trains, Column) else F.lit(False)
+    texts = docs.select(doc.alias("_doc"), learns.alias("_learns"), "text")
+    if isinstance(trains, DataFrame):
+        texts = texts.unionByName(trains.select(
+            F.lit(None).cast(texts.schema["_doc"].dataType).alias("_doc"), F.lit(True).alias("_learns"), "text"))
+    blocks = work.save(_in_blocks(texts, block_tokens), "blocks", rows_per_file=BLOCKS_PER_FILE)
+
+    counts = work.save(blocks.select(F.explode(F.arrays_zip("_words", "_learnt", "_occurs")).alias("w"))
+                       .groupBy(F.col("w._words").alias("word"))
+                       .agg(F.sum("w._learnt").alias("n"), F.sum("w._occurs").alias("occurs")), "words")
+    total, distinct, size = (int(x or 0) for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("occurs")).first())
+    parts, everything = size // part_tokens + 1, total + ADDED * (distinct + 1)
+    asked = blocks.select(F.col("_block").alias("_of"), F.explode("_words").alias("word"))
+    pairs = work.save(_pair_counts(_requests(blocks, asked.join(counts, "word"), parts), parts, everything), "pairs")
+
+    follows = pairs.where("word is not null").groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in ("kinds", "above", "chance", *_TIMES)))
+    seen = follows.agg(*map(F.sum, _TIMES)).first()
+    kept = discounts({r: int(x or 0) for r, x in enumerate(seen, 1)})
+    # the words that never occur in training are one more entry
+    weights = work.save(backoff_weights(follows, distinct + 1, kept), "weights")
+    facts = asked.join(counts.join(weights, "word", "left").fillna(1.0, ["weight", "scale"]), "word")
+    facts = facts.unionByName(pairs.where("_block is not null").select(F.col("_block").alias("_of"), "_part", "_totals"), allowMissingColumns=True)
+    scores = _scores(blocks, facts, parts, total, everything, kept)
+    return scores.where("_doc._scored").select("_doc.*", *added[1:]).drop("_scored")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -278,4 +296,4 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     docs = docs.withColumn("held_out", checksum % 10 == 0)
-    return score_texts(docs, docs.where("not held_out"), Workspace(spark, "scores"))
+    return score_texts(docs, ~F.col("held_out"), Workspace(spark, "scores"))

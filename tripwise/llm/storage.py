@@ -25,9 +25,9 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, table: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``table`` once and return it as read back (also when it has no rows)."""
-        table.write.parquet(self.path(name), partitionBy=partition_by, compression="zstd")
+    def save(self, table: DataFrame, name: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> DataFrame:
+        """Write ``table`` once and return it as read back (also when it has no rows). 0 rows a file: no limit."""
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path(name), partitionBy=partition_by, compression="zstd")
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def drop(self, name: str) -> None:
