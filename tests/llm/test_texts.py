@@ -195,18 +195,16 @@ def test_backoff_chances_sum_to_one(spark):
     rng = np.random.default_rng(1)
     counts = rng.poisson(0.7, (30, 30))
     counts[3], counts[4], counts[5] = 0, 9, 1  # followed by nothing, and by everything
-    chance = (counts.sum(axis=0) + 0.1) / (counts.sum() + 3)
+    counts = np.hstack([counts, np.zeros((30, 1), dtype=int)])  # the last entry never occurs
+    chance = (counts.sum(axis=0) + 0.1) / (counts.sum() + 3.1)
     kept = discounts(Counter(counts.ravel().tolist()))
     assert all(0 < x < 1 for x in kept)
-    follows = [(i, int((n > 0).sum()), int(n[n > 5].sum()), float(chance[n > 0].sum()), *(int((n == r).sum()) for r in range(1, 7)))
-               for i, n in enumerate(counts) if n.any()]
-    follows = spark.createDataFrame(follows, "word long, kinds long, above long, chance double, " + ", ".join(
-        f"times_{r} long" for r in range(1, 7)))
+    discounted = counts * np.array([0, *kept, 1])[np.minimum(counts, 6)]
+    follows = spark.createDataFrame([(i, int(n.sum()), float(discounted[i].sum()), float(chance[n > 0].sum()))
+                                     for i, n in enumerate(counts) if n.any()], "word long, n long, mass double, seen double")
     found = np.tile(chance, (30, 1))
-    for r in backoff_weights(follows, 30, kept).collect():
-        n = counts[r.word]
-        discounted = n * np.array([0, *kept, 1])[np.minimum(n, 6)]
-        found[r.word] = np.where(n > 0, discounted * r.scale, chance * r.weight)
+    for r in backoff_weights(follows, float(chance[-1])).collect():
+        found[r.word] = np.where(counts[r.word] > 0, discounted[r.word] * r.scale, chance * r.weight)
     assert found.sum(axis=1) == pytest.approx(np.ones(30))
     assert (found > 0).all()
 

@@ -11,13 +11,14 @@ chance, that of a word not counted yet.
 Texts are stored in blocks of about a million tokens. A block asks for the count of each
 of its distinct pairs once, in arrays sent to the part of the pairs that counts them, and
 gets an array of totals back. So a pair crosses the network once per block and not once per
-text, its total takes about a byte, and nothing is broadcast. Pairs that begin with a common
-word are spread over several parts.
+text, its total takes about a byte, and nothing is broadcast. Sums over all pairs of a word
+are put together from the blocks, each of which adds its share of a pair's count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,10 @@ from tripwise.llm.words import BLANK_SEPARATED, Texts, mix, pieces
 BLOCK_TOKENS = 1 << 20
 #: Tokens of all texts for each part of the pairs.
 PART_TOKENS = 1 << 21
-#: A word's pairs are spread over one part more for every so many times that it occurs.
-SPREAD = 1 << 16
 #: Blocks in a file: a scan decodes a file's rows together.
 BLOCKS_PER_FILE = 16
+#: Blocks meet the figures of their words in so many turns, each of which frees its shuffle files before the next.
+TURNS = 4
 #: Counts above this are not discounted.
 TRUSTED_COUNT = 5
 #: Added to each word's count, as in additive smoothing.
@@ -46,8 +47,6 @@ END = 0
 _WORD = np.int64(-1 << 63)
 #: The golden ratio, as a 64-bit fraction.
 _FACTOR = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
-#: How many different pairs of a first word occur once, twice, ...
-_TIMES = [f"times_{r}" for r in range(1, TRUSTED_COUNT + 2)]
 
 
 def _tokens(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,18 +61,18 @@ def _row(values: pa.Array) -> pa.Array:
 
 
 def _in_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
-    """``texts`` (``_doc, _learns, text``) in blocks: distinct ``_words`` with how often each occurs and is learnt
+    """``texts`` (``_doc, _learns, text``) in blocks: distinct ``_words`` with how often each is learnt
     from, and ``_tokens`` as places among them."""
-    arrays = StructType.fromDDL("_learns array<boolean>, _lengths array<int>, _words array<long>, _learnt array<long>, "
-                                "_occurs array<long>, _tokens array<int>")
+    arrays = StructType.fromDDL("_learns array<boolean>, _lengths array<int>, _words array<long>, _learnt array<int>, "
+                                "_tokens array<int>")
     schema = StructType([StructField("_docs", ArrayType(texts.schema["_doc"].dataType)), *arrays])
 
     def block(held: list[tuple]) -> pa.RecordBatch:
         docs, learns, lengths, tokens = zip(*held)
         learns, lengths = np.concatenate(learns), np.concatenate(lengths)
         words, places = np.unique(np.concatenate(tokens), return_inverse=True)
-        learnt = np.bincount(places, np.repeat(learns, lengths), len(words)).astype(np.int64)
-        columns = [learns, lengths.astype(np.int32), words, learnt, np.bincount(places), places.astype(np.int32)]
+        learnt = np.bincount(places, np.repeat(learns, lengths), len(words)).astype(np.int32)
+        columns = [learns, lengths.astype(np.int32), words, learnt, places.astype(np.int32)]
         return pa.RecordBatch.from_arrays([_row(pa.concat_arrays(docs)), *(_row(pa.array(x)) for x in columns)], schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,103 +92,71 @@ def _in_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
 
 
 class _Block:
-    """A stored block with the figures of its words, and its distinct pairs of words known from training.
+    """A stored block's arrays and its distinct pairs of neighbouring words.
 
-    ``before`` and ``after`` are the pairs' words (places in ``words``), ordered by ``part``. ``asked`` says which
-    tokens end such a pair, and ``pair`` which one each of these ends.
+    ``previous`` is the word before each of ``tokens``, both places in ``words``. ``codes`` has a hash of each pair,
+    ordered by the ``part`` that counts it, and ``n`` how often the block's training texts have it. ``pair`` is the
+    pair that each token ends.
     """
 
-    def __init__(self, block: pa.Table, facts: pa.Table, parts: int):
-        self._block, self._facts = block, facts
-        self._order = np.argsort(facts["word"].to_numpy())
-        self.words, self.tokens, self.lengths = map(self.array, ("_words", "_tokens", "_lengths"))
-        self.n = self.fact("n")
-        previous = np.concatenate(([len(self.words) - 1], self.tokens[:-1])).astype(np.int64)  # every text follows an end
-        self.previous = previous
-        self.asked = (self.n[previous] > 0) & (self.n[self.tokens] > 0)
-        codes, pair = np.unique((previous * len(self.words) + self.tokens)[self.asked], return_inverse=True)
-        before, after = np.divmod(codes, len(self.words))
-        hashes = mix(self.words.view(np.uint64))
-        spread = (1 + self.fact("occurs") // SPREAD).astype(np.uint64)
-        part = ((hashes[before] % np.uint64(parts) + hashes[after] % spread[before]) % np.uint64(parts)).astype(np.int32)
+    def __init__(self, arrays: dict[str, pa.Array], parts: int):
+        self.words, self.tokens, self.lengths, learns = (
+            arrays[name].to_numpy(zero_copy_only=False) for name in ("_words", "_tokens", "_lengths", "_learns"))
+        self.previous = np.concatenate(([len(self.words) - 1], self.tokens[:-1])).astype(np.int64)  # texts follow an end
+        places, pair = np.unique(self.previous * len(self.words) + self.tokens, return_inverse=True)
+        self.before, self.after = np.divmod(places, len(self.words))
+        codes = mix((self.words[self.before] * _FACTOR + self.words[self.after]).view(np.uint64))
+        part = (codes % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        self.before, self.after, self.part, self.pair = before[order], after[order], part[order], place[pair]
+        self.before, self.after, self.part, self.pair = self.before[order], self.after[order], part[order], place[pair]
+        self.codes = codes[order].view(np.int64)
+        self.n = np.bincount(self.pair, np.repeat(learns, self.lengths), len(order)).astype(np.int32)
 
-    def array(self, name: str) -> np.ndarray:
-        return self._block[name][0].values.to_numpy(zero_copy_only=False)
 
-    def fact(self, name: str) -> np.ndarray:
-        return self._facts[name].to_numpy()[self._order]
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
 
 
-def _starts(*columns: np.ndarray) -> np.ndarray:
-    """Where a row differs from the one before it."""
-    new = np.zeros(len(columns[0]), dtype=bool)
-    new[:1] = True
-    for column in columns:
-        new[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(new)
+def _pair_totals(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often all training texts have each pair of a block: ``_totals`` by ``_block`` and ``_part``.
 
+    A row without a block has ``_totals`` of 1 to ``TRUSTED_COUNT + 1``: how many pairs of a part occur so often.
+    """
 
-def _requests(blocks: DataFrame, facts: DataFrame, parts: int) -> DataFrame:
-    """The distinct pairs of each block, a row for each part: runs of equal first words, and for each pair its second
-    word, how often the block's training texts have the pair (``_n``) and all training texts the word (``_alone``)."""
-
-    def run(block: pa.Table, facts: pa.Table) -> pa.Table:
-        b = _Block(block, facts, parts)
-        learns = np.repeat(b.array("_learns"), b.lengths)[b.asked]
-        n = np.bincount(b.pair, learns, len(b.part)).astype(np.int32)
-        runs, rows = _starts(b.part, b.before), _starts(b.part)
-        ends = np.append(rows, len(b.part)).astype(np.int32)
-        run_ends = np.searchsorted(runs, ends).astype(np.int32)
-        listed = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
-        return pa.table({
-            "_part": b.part[rows], "_block": np.full(len(rows), block["_block"][0].as_py()),
-            "_before": listed(run_ends, b.words[b.before[runs]]),
-            "_runs": listed(run_ends, np.diff(np.append(runs, len(b.part))).astype(np.int32)),
-            "_after": listed(ends, b.words[b.after]), "_n": listed(ends, n), "_alone": listed(ends, b.n[b.after])})
-
-    return blocks.drop("_docs").groupBy("_block").cogroup(facts.groupBy("_of")).applyInArrow(
-        run, "_part int, _block long, _before array<long>, _runs array<int>, _after array<long>, _n array<int>, _alone array<long>")
-
-
-def _pair_counts(requests: DataFrame, parts: int, everything: float) -> DataFrame:
-    """Totals of the pairs that each block asked for, and in rows of their own what follows each first ``word``:
-    how many pairs occur once, twice, ..., all ``kinds``, the sum of the higher counts (``above``), and the chance
-    alone of all the second words (``chance``)."""
-    schema = StructType.fromDDL("_block long, _part int, _totals array<long>, word long, kinds long, above long, chance double, "
-                                + ", ".join(f"{name} long" for name in _TIMES))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                b = _Block({name: batch.column(name)[i].values for name in batch.schema.names if name != "_block"}, parts)
+                rows = _starts(b.part)
+                listed = lambda values: pa.ListArray.from_arrays(pa.array(np.append(rows, len(b.part)).astype(np.int32)), pa.array(values))
+                block = np.full(len(rows), batch.column("_block")[i].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(b.part[rows]), pa.array(block), listed(b.codes), listed(b.n)],
+                                                 ["_part", "_block", "_codes", "_n"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
         if not held:
             return
         rows = pa.Table.from_batches(held)
-        flat = lambda name: np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks])
-        before, after = np.repeat(flat("_before"), flat("_runs")), flat("_after")
-        codes = before * _FACTOR + after
+        codes, n = (np.concatenate([x.flatten().to_numpy() for x in rows[name].chunks]) for name in ("_codes", "_n"))
         order = np.argsort(codes)
         first = _starts(codes[order])
-        n = np.add.reduceat(flat("_n")[order].astype(np.int64), first)
+        sums = np.add.reduceat(n[order].astype(np.int64), first)
         totals = np.empty_like(codes)
-        totals[order] = np.repeat(n, np.diff(np.append(first, len(codes))))
-        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(rows["_after"]).to_numpy()))).astype(np.int32)
-        answers = [rows["_block"].combine_chunks(), rows["_part"].combine_chunks(), pa.ListArray.from_arrays(pa.array(ends), pa.array(totals))]
-        blank = lambda size: [pa.nulls(size, t) for t in types]
-        types = [pa.int64()] * 3 + [pa.float64()] + [pa.int64()] * len(_TIMES)
-        yield pa.RecordBatch.from_arrays([*answers, *blank(rows.num_rows)], schema.names)
-        one, n = order[first][n > 0], n[n > 0]
-        words, of = np.unique(before[one], return_inverse=True)
-        sums = lambda values: np.bincount(of, values, len(words))
-        whole = [np.bincount(of, minlength=len(words)), sums(np.where(n > TRUSTED_COUNT, n, 0)).astype(np.int64)]
-        times = [sums(n == r).astype(np.int64) for r in range(1, len(_TIMES) + 1)]
-        chance = sums((flat("_alone")[one] + ADDED) / everything)
-        types = [pa.int64(), pa.int32(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([*blank(len(words)), *map(pa.array, (words, *whole, chance, *times))], schema.names)
-
-    return requests.repartitionById(parts, "_part").mapInArrow(run, schema)
+        totals[order] = np.repeat(sums, np.diff(np.append(first, len(codes))))
+        ends = np.concatenate(([0], np.cumsum(pc.list_value_length(rows["_codes"]).to_numpy()))).astype(np.int32)
+        names = ["_block", "_part", "_totals"]
+        yield pa.RecordBatch.from_arrays([rows["_block"].combine_chunks(), rows["_part"].combine_chunks(),
+                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(totals))], names)
+        times = np.bincount(np.minimum(sums, TRUSTED_COUNT + 2), minlength=TRUSTED_COUNT + 3)[1:-1]
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), _row(pa.array(times))], names)
+
+    asked = blocks.select("_block", "_words", "_tokens", "_lengths", "_learns").mapInArrow(
+        ask, "_part int, _block long, _codes array<long>, _n array<int>")
+    return asked.repartitionById(parts, "_part").mapInArrow(answer, "_block long, _part int, _totals array<long>")
 
 
 def discounts(seen: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]:
@@ -207,47 +174,34 @@ def discounts(seen: dict[int, int], trusted: int = TRUSTED_COUNT) -> list[float]
     return kept
 
 
-def backoff_weights(follows: DataFrame, entries: int, kept: list[float]) -> DataFrame:
+def backoff_weights(follows: DataFrame, unseen: float) -> DataFrame:
     """For each ``word`` that something follows, its backoff ``weight`` and the ``scale`` that turns the discounted
     counts of its pairs into chances.
 
-    ``follows`` has, for each word, the figures that the pair counts give. Half a count is set aside for what was
-    never seen, so that some chance is left even where no count is discounted. After a word that all ``entries`` were
-    seen to follow, the pairs take all.
+    ``follows`` has the ``word``, its count ``n``, the discounted counts of its pairs (``mass``) and the chances alone
+    of what was seen to follow it (``seen``). Half a count is set aside for what was never seen, so that some chance is
+    left even where no count is discounted. ``unseen`` is the chance of a word that never occurs, which nothing is
+    followed by.
     """
-    counted = list(enumerate(_TIMES[:TRUSTED_COUNT], 1))
-    total = sum((F.col(name) * r for r, name in counted), F.col("above")) + 0.5
-    mass = sum((F.col(name) * (r * kept[r - 1]) for r, name in counted), F.col("above").cast("double"))
-    all_seen = F.col("kinds") == entries
-    return follows.select("word", F.when(all_seen, 1.0).otherwise((1 - mass / total) / (1 - F.col("chance"))).alias("weight"),
-                          (1 / F.when(all_seen, mass).otherwise(total)).alias("scale"))
-
-
-def _scores(blocks: DataFrame, facts: DataFrame, parts: int, total: int, everything: float, kept: list[float]) -> DataFrame:
-    """Scores of the blocks' texts. ``facts`` has the figures of each block's words, and its pairs' totals."""
-    doc = StructField("_doc", blocks.schema["_docs"].dataType.elementType)
-    schema = StructType([doc, *StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")])
-    share = np.array([0.0, *kept, 1.0])
+    total = F.col("n") + 0.5
+    return follows.select("word", ((1 - F.col("mass") / total) / F.greatest(1 - F.col("seen"), F.lit(unseen))).alias("weight"),
+                          (1 / total).alias("scale"))
+
+
+def _with_facts(blocks: DataFrame, facts: DataFrame, totals: DataFrame, parts: int, work, schema: StructType | str) -> DataFrame:
+    """``work`` on each block, with the columns of ``facts`` for its words and the totals of its pairs."""
 
     def run(block: pa.Table, facts: pa.Table) -> pa.Table:
-        answered = pc.is_valid(facts["_part"])
-        answers = facts.filter(answered)
-        b = _Block(block, facts.filter(pc.invert(answered)), parts)
-        n = np.zeros(len(b.tokens), dtype=np.int64)
-        if answers.num_rows:
-            in_order = answers["_totals"].take(pa.array(np.argsort(answers["_part"].to_numpy())))
-            n[b.asked] = np.concatenate([x.flatten().to_numpy() for x in in_order.chunks])[b.pair]
-        alone = (np.log10(b.n + ADDED) - np.log10(everything))[b.tokens]
-        backing_off = np.log10(b.fact("weight"))[b.previous] + alone
-        seen = np.log10(np.where(n > 0, n * share[np.minimum(n, len(share) - 1)], 1.0)) + np.log10(b.fact("scale"))[b.previous]
-        first = np.cumsum(b.lengths) - b.lengths
-        sums = lambda values: np.add.reduceat(values, first)
-        return pa.Table.from_arrays([
-            block["_docs"][0].values, *map(pa.array, (
-                b.lengths.astype(np.int64), sums((b.n > 0)[b.tokens].astype(np.int64)), np.full(len(first), total),
-                sums(alone), sums(np.where(n > 0, seen, backing_off))))], schema.names)
+        answered = pc.is_valid(block["_part"])
+        answers, block = block.filter(answered), block.filter(pc.invert(answered)).drop_columns(["_part", "_totals"])
+        lists = answers["_totals"].take(pa.array(np.argsort(answers["_part"].to_numpy())))
+        totals = np.concatenate([x.flatten().to_numpy() for x in lists.chunks])
+        order = np.argsort(facts["word"].to_numpy())
+        arrays = {name: block[name][0].values for name in block.schema.names if name != "_block"}
+        return work(_Block(arrays, parts), totals, lambda name: facts[name].to_numpy()[order], arrays.get("_docs"))
 
-    return blocks.groupBy("_block").cogroup(facts.groupBy("_of")).applyInArrow(run, schema)
+    both = blocks.drop("_learnt").unionByName(totals.where("_block is not null"), allowMissingColumns=True)
+    return both.groupBy("_block").cogroup(facts.groupBy("_of")).applyInArrow(run, schema)
 
 
 def score_texts(docs: DataFrame, trains: DataFrame | Column, work: Workspace, block_tokens: int = BLOCK_TOKENS,
@@ -269,25 +223,60 @@ def score_texts(docs: DataFrame, trains: DataFrame | Column, work: Workspace, bl
     if isinstance(trains, DataFrame):
         texts = texts.unionByName(trains.select(
             F.lit(None).cast(texts.schema["_doc"].dataType).alias("_doc"), F.lit(True).alias("_learns"), "text"))
-    blocks = work.save(_in_blocks(texts, block_tokens), "blocks", rows_per_file=BLOCKS_PER_FILE)
+    save = lambda table, name, **options: work.save(table, name, frees_shuffles=True, **options)
+    blocks = save(_in_blocks(texts, block_tokens), "blocks", rows_per_file=BLOCKS_PER_FILE)
+    parts = int(blocks.agg(F.sum(F.size("_tokens").cast("long"))).first()[0] or 0) // part_tokens + 1
+    totals = save(_pair_totals(blocks, parts), "pairs")
+    times = totals.where("_block is null").select(F.posexplode("_totals")).groupBy("pos").agg(F.sum("col")).collect()
+    kept = discounts({r + 1: pairs for r, pairs in times})
+    share = np.array([0.0, *kept, 1.0])
 
-    counts = work.save(blocks.select(F.explode(F.arrays_zip("_words", "_learnt", "_occurs")).alias("w"))
-                       .groupBy(F.col("w._words").alias("word"))
-                       .agg(F.sum("w._learnt").alias("n"), F.sum("w._occurs").alias("occurs")), "words")
-    total, distinct, size = (int(x or 0) for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("occurs")).first())
-    parts, everything = size // part_tokens + 1, total + ADDED * (distinct + 1)
+    counts = save(blocks.select(F.explode(F.arrays_zip("_words", "_learnt")).alias("w"))
+                  .groupBy(F.col("w._words").alias("word")).agg(F.sum("w._learnt").alias("n")), "words")
+    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    everything = total + ADDED * (distinct + 1)
     asked = blocks.select(F.col("_block").alias("_of"), F.explode("_words").alias("word"))
-    pairs = work.save(_pair_counts(_requests(blocks, asked.join(counts, "word"), parts), parts, everything), "pairs")
-
-    follows = pairs.where("word is not null").groupBy("word").agg(
-        *(F.sum(c).alias(c) for c in ("kinds", "above", "chance", *_TIMES)))
-    seen = follows.agg(*map(F.sum, _TIMES)).first()
-    kept = discounts({r: int(x or 0) for r, x in enumerate(seen, 1)})
-    # the words that never occur in training are one more entry
-    weights = work.save(backoff_weights(follows, distinct + 1, kept), "weights")
-    facts = asked.join(counts.join(weights, "word", "left").fillna(1.0, ["weight", "scale"]), "word")
-    facts = facts.unionByName(pairs.where("_block is not null").select(F.col("_block").alias("_of"), "_part", "_totals"), allowMissingColumns=True)
-    scores = _scores(blocks, facts, parts, total, everything, kept)
+    facts = save(asked.join(counts, "word"), "facts")
+
+    def in_turns(name: str, blocks: DataFrame, facts: DataFrame, work, schema: StructType | str) -> DataFrame:
+        now = lambda table, block, turn: table.where(F.pmod(F.xxhash64(block), F.lit(TURNS)) == turn)
+        done = [save(_with_facts(now(blocks, "_block", i), now(facts, "_of", i), now(totals, "_block", i), parts, work, schema),
+                     f"{name}-{i}") for i in range(TURNS)]
+        return reduce(DataFrame.unionByName, done)
+
+    def followed(b: _Block, totals: np.ndarray, fact, _docs) -> pa.Table:
+        # all blocks' shares of a pair add up to one
+        part = b.n / np.maximum(totals, 1)
+        seen = part * ((fact("n") + ADDED) / everything)[b.after]
+        sums = lambda values: np.bincount(b.before, values, len(b.words))
+        known = sums(b.n) > 0
+        return pa.table({"word": b.words[known], "mass": sums(b.n * share[np.minimum(totals, len(share) - 1)])[known],
+                         "seen": sums(seen)[known]})
+
+    follows = in_turns("sums", blocks.drop("_docs"), facts, followed, "word long, mass double, seen double")
+    follows = save(follows.groupBy("word").agg(F.sum("mass").alias("mass"), F.sum("seen").alias("seen")), "follows")
+    weights = save(counts.join(backoff_weights(follows.join(counts, "word"), ADDED / everything), "word", "left")
+                   .fillna(1.0, ["weight", "scale"]), "weights")
+    facts = save(facts.drop("n").join(weights, "word"), "weighted")
+    for name in ("words", "facts", "follows", *(f"sums-{i}" for i in range(TURNS))):
+        work.drop(name)
+
+    def scored(b: _Block, totals: np.ndarray, fact, docs: pa.Array) -> pa.Table:
+        n, known = totals[b.pair], fact("n") > 0
+        alone = (np.log10(fact("n") + ADDED) - np.log10(everything))[b.tokens]
+        backing_off = np.log10(fact("weight"))[b.previous] + alone
+        seen = np.log10(np.where(n > 0, n * share[np.minimum(n, len(share) - 1)], 1.0)) + np.log10(fact("scale"))[b.previous]
+        first = np.cumsum(b.lengths) - b.lengths
+        sums = lambda values: np.add.reduceat(values, first)
+        return pa.Table.from_arrays([docs, *map(pa.array, (
+            b.lengths.astype(np.int64), sums(known[b.tokens].astype(np.int64)), np.full(len(first), total), sums(alone),
+            sums(np.where(n > 0, seen, backing_off))))], schema.names)
+
+    schema = StructType([StructField("_doc", blocks.schema["_docs"].dataType.elementType), *StructType.fromDDL(
+        "n_tokens long, n_known long, train_tokens long, base_score double, score double")])
+    scores = in_turns("scores", blocks, facts, scored, schema)
+    for name in ("blocks", "pairs", "weights", "weighted"):
+        work.drop(name)
     return scores.where("_doc._scored").select("_doc.*", *added[1:]).drop("_scored")
 
 

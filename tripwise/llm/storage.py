@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripwise.session import shared_dir
 
+FREES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A fresh folder in the cluster's shared folder for one run's intermediate tables.
@@ -25,9 +27,19 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, table: DataFrame, name: str, partition_by: list[str] | None = None, rows_per_file: int = 0) -> DataFrame:
-        """Write ``table`` once and return it as read back (also when it has no rows). 0 rows a file: no limit."""
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(self.path(name), partitionBy=partition_by, compression="zstd")
+    def save(self, table: DataFrame, name: str, partition_by: list[str] | None = None, rows_per_file: int = 0,
+             frees_shuffles: bool = False) -> DataFrame:
+        """Write ``table`` once and return it as read back (also when it has no rows).
+
+        0 rows a file means no limit. ``frees_shuffles`` removes the step's shuffle files as soon as it is written.
+        """
+        before = self.spark.conf.get(FREES_SHUFFLES)
+        self.spark.conf.set(FREES_SHUFFLES, str(frees_shuffles or before == "true").lower())
+        try:
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(
+                self.path(name), partitionBy=partition_by, compression="zstd")
+        finally:
+            self.spark.conf.set(FREES_SHUFFLES, before)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def drop(self, name: str) -> None:
