@@ -68,3 +68,18 @@ def test_vectors_link_as_by_comparing_all(spark, tmp_path):
     assert sum(got[i] for i in linked) >= 0.95 * sum(linked.values())
     assert all(r.n_links == 0 and r.kept and r.component_id == r.vec_id for r in found if r.vec_id and r.vec_id >= 900)
     assert {r.component_id for r in found if r.vec_id in (0, 160, 161)} == {0}
+
+
+def test_vectors_of_one_group_meet_across_batches_and_nothing_is_broadcast(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(6, 16))
+    made = [(i, [float(x) for x in base[i % 6] + rng.normal(scale=0.01, size=16)]) for i in range(60)]
+    spark.createDataFrame(made, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "v"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        found = near_duplicate_vectors(spark.read.parquet(str(tmp_path / "v")), Workspace(spark, "test"))
+        assert {(r.vec_id, r.n_links, r.component_id) for r in found.collect()} == {(i, 9, i % 6) for i in range(60)}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # a table with a row for each vector would pass through the driver's memory
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

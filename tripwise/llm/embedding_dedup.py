@@ -9,13 +9,15 @@ in double precision, and only links that join separate parts of a cell are kept.
 
 Links exist only within connected components, so each vector's links are then
 counted exactly inside its component. Equal vectors are one entry throughout. Large
-cells and components are compared in square blocks spread over tasks.
+cells and components are compared in square blocks spread over tasks. Tables that grow with the
+vectors are joined by sorting: their files are so small for their rows that Spark would
+take them for small tables and send them through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -65,13 +67,15 @@ def closest_lattice_points(x: np.ndarray) -> np.ndarray:
     return np.where((((x - whole) ** 2).sum(axis=1) <= ((x - half) ** 2).sum(axis=1))[:, None], whole, half)
 
 
-def lattice_cells(unit: np.ndarray, tables: int, probes: int, scale: float) -> np.ndarray:
+def lattice_cells(unit: np.ndarray, tables: range, probes: int, scale: float) -> np.ndarray:
     """The cells that each vector enters, as 64-bit hashes: one row per vector."""
     random = np.random.default_rng(unit.shape[1])
     primes = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
+    drawn = [(random.normal(scale=scale, size=(unit.shape[1], 8)), random.random(8)) for _ in range(tables.stop)]
     cells = []
-    for table in range(tables):
-        at = unit @ random.normal(scale=scale, size=(unit.shape[1], 8)) + random.random(8)
+    for table in tables:
+        directions, shift = drawn[table]
+        at = unit @ directions + shift
         home = closest_lattice_points(at)
         # to the squared distance, a step v adds v.v - 2 v.(at - home), and v.v is 2 for all of them
         steps = np.argsort(-((at - home) @ _shortest().T), axis=1, kind="stable")[:, :probes]
@@ -88,7 +92,7 @@ def _unit_vectors(column: pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _with_cells(entries: DataFrame, tables: int, probes: int, scale: float) -> DataFrame:
+def _with_cells(entries: DataFrame, tables: range, probes: int, scale: float) -> DataFrame:
     """``entries`` once for each cell that its vector enters."""
     schema = StructType([*entries.schema.fields, StructField("cells", ArrayType(LongType()))])
 
@@ -112,40 +116,34 @@ def _compare(rows: DataFrame, key: str, schema: str,
     ``found`` turns two blocks' columns and the matrix of their cosines into columns of
     ``schema``, and is told whether both are the same block. A group of several blocks is
     dealt out as all pairs of its blocks, each a unit of work of its own, so that a large
-    group is spread over tasks.
+    group is spread over tasks. Tasks get their units sorted and hold one at a time.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") > 1).select(
+    # at most one row for every BLOCK vectors, so this can be sent to all tasks
+    large = rows.groupBy(key).count().where(F.col("count") > BLOCK).select(
         key, F.ceil(F.col("count") / BLOCK).cast("int").alias("_blocks"))
-    dealt = (rows.join(sizes, key).withColumn("_own", F.pmod(F.xxhash64("node"), "_blocks").cast("int"))
+    dealt = (rows.join(F.broadcast(large), key, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+             .withColumn("_own", F.pmod(F.xxhash64("node"), "_blocks").cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select(F.col(key).alias("_key"), F.least("_own", "_other").alias("_i"),
                      F.greatest("_own", "_other").alias("_j"), "_own", "node", "copies", "embedding"))
     names = StructType.fromDDL(schema).names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches).combine_chunks()
-        key, i, j, own, node, copies = (table[c].to_numpy() for c in ("_key", "_i", "_j", "_own", "node", "copies"))
-        order = np.lexsort((own, j, i, key))
-        new = np.ones(len(order) + 1, dtype=bool)
-        new[1:-1] = np.any([np.diff(x[order]) != 0 for x in (key, i, j)], axis=0)
-        bounds = np.flatnonzero(new)
+    def compared(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        i, j, own, node, copies = (table[c].to_numpy() for c in ("_i", "_j", "_own", "node", "copies"))
         vectors = table["embedding"].combine_chunks()
-        width = np.diff(vectors.offsets.to_numpy())
+        width = vectors.value_lengths().to_numpy()
         unit = {w: _unit_vectors(vectors.filter(pa.array(width == w))) for w in np.unique(width).tolist()}
         place = np.zeros(len(width), dtype=np.int64)
         for w in unit:
             place[width == w] = np.arange(len(unit[w]))
         several = np.diff(bounds) > 1
         for a, b in zip(bounds[:-1][several].tolist(), bounds[1:][several].tolist()):
-            group = order[a:b]
-            same = i[group[0]] == j[group[0]]
-            cut = len(group) if same else int(np.searchsorted(own[group], j[group[0]]))
-            left, right = group[:cut], group if same else group[cut:]
-            if not len(left) or not len(right):
+            same = i[a] == j[a]
+            cut = b if same else a + int(np.searchsorted(own[a:b], j[a]))
+            left, right = slice(a, cut), slice(a if same else cut, b)
+            if a == cut or cut == b and not same:
                 continue
-            all_units = unit[int(width[group[0]])]
+            all_units = unit[int(width[a])]
             x = all_units[place[left]]
             cosine = x @ (x if same else all_units[place[right]]).T
             columns = found({"node": node[left], "copies": copies[left]},
@@ -153,7 +151,22 @@ def _compare(rows: DataFrame, key: str, schema: str,
             if len(columns[0]):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return dealt.repartition("_key", "_i", "_j").mapInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([*(table.to_batches() if table else []), batch])
+            new = np.any([np.diff(table[c].to_numpy()) != 0 for c in ("_key", "_i", "_j")], axis=0)
+            bounds = np.concatenate(([0], np.flatnonzero(new) + 1))
+            if bounds[-1]:
+                yield from compared(table.slice(0, bounds[-1]), bounds)
+            table = table.slice(bounds[-1])  # the last unit may go on in the next batch
+        if table is not None and len(table):
+            yield from compared(table, np.array([0, len(table)]))
+
+    units = dealt.repartition("_key", "_i", "_j").sortWithinPartitions("_key", "_i", "_j", "_own")
+    return units.mapInArrow(run, schema)
 
 
 def near_duplicate_vectors(vectors: DataFrame, work: Workspace, min_cosine: float = MIN_COSINE, tables: int = TABLES,
@@ -183,8 +196,12 @@ def near_duplicate_vectors(vectors: DataFrame, work: Workspace, min_cosine: floa
         keep = local_forest(a, b)
         return [a[keep], b[keep]]
 
-    cells = _with_cells(entries.select("node", "copies", "embedding"), tables, probes, scale)
-    parts = work.save(connected_components(_compare(cells, "cell", "a long, b long", links), work), "parts")
+    # one table of cells at a time, as each sends every vector to several cells
+    found = []
+    for table in range(tables):
+        cells = _with_cells(entries.select("node", "copies", "embedding"), range(table, table + 1), probes, scale)
+        found.append(work.save(_compare(cells, "cell", "a long, b long", links), f"links-{table}", frees_shuffles=True))
+    parts = work.save(connected_components(reduce(DataFrame.union, found), work), "parts")
 
     def counts(left: dict, right: dict, cosine: np.ndarray, same: bool) -> list[np.ndarray]:
         near = cosine >= min_cosine
@@ -194,15 +211,15 @@ def near_duplicate_vectors(vectors: DataFrame, work: Workspace, min_cosine: floa
         return [np.concatenate((left["node"], right["node"])),
                 np.concatenate((near @ right["copies"], left["copies"] @ near))]
 
-    members = entries.join(parts, "node").select("node", "embedding", "copies", "component")
+    members = entries.join(parts.hint("merge"), "node").select("node", "embedding", "copies", "component")
     linked = _compare(members, "component", "node long, linked long", counts).groupBy("node").agg(
         F.sum("linked").alias("linked"))
-    placed = entries.drop("embedding").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = entries.drop("embedding").join(parts.hint("merge"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    result = work.save(placed.join(linked, "node", "left").join(least, "component").select(
+    result = work.save(placed.join(linked.hint("merge"), "node", "left").join(least.hint("merge"), "component").select(
         "key", "component_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")), "classes")
     component = F.when(F.col("key").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
-    return keyed.select("vec_id", "key").join(result, "key", "left").select(
+    return keyed.select("vec_id", "key").join(result.hint("merge"), "key", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"))
 
