@@ -37,6 +37,15 @@ def test_spans_equal_brute_force(seed):
     assert demand.best_spans(np.array(counts), 2.0, 3) == brute_force_spans(counts, 2.0, 3)
 
 
+def test_series_searched_together_keep_their_own_spans(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = rng.poisson(rng.choice([0, 1, 9], size=(50, 3)).repeat(4, axis=1))
+    monkeypatch.setattr(demand, "SERIES", 7)
+    found = demand.all_best_spans(counts, 2.0, 3)
+    assert found == [brute_force_spans(row.tolist(), 2.0, 3) for row in counts]
+    assert len({len(spans) for spans in found}) > 2
+
+
 def trip(day, a, b, surcharge=0.0, fleet="Yellow", month=None, minutes=10, amount=20.0):
     start = dt.datetime.combine(day, dt.time(9))
     month = month or day.isoformat()[:7]

@@ -20,6 +20,8 @@ from tripwise.schema import FLEETS
 from tripwise.sources.feeds import file_month
 
 ROUTE = ("taxi_type", "pickup_loc", "dropoff_loc")
+#: Series searched at once: their arrays stay in the processor's cache.
+SERIES = 32
 
 
 def in_file_month(clean: DataFrame) -> DataFrame:
@@ -47,40 +49,73 @@ def _days(months: list[str]) -> list[dt.date]:
 
 
 def best_spans(counts: np.ndarray, penalty: float, min_days: int) -> list[int]:
-    """Where the spans of a daily series begin, with its length at the end.
+    """Where the spans of a daily series begin, with its length at the end."""
+    return all_best_spans(counts[None], penalty, min_days)[0]
+
+
+def all_best_spans(counts: np.ndarray, penalty: float, min_days: int) -> list[list[int]]:
+    """Where the spans of each row of ``counts``, a daily series, begin, with its length at the end.
 
     A span of S trips in n days scores S ln(S / n), which is how well a steady rate explains
-    it; every cut costs ``penalty``. The best cuts of what is left from each day on are
-    found from the last day to the first. Of equal scores, fewer cuts win, then earlier ones.
+    it; every cut costs ``penalty``. Of equal scores, fewer cuts win, then earlier ones.
     """
-    size = len(counts)
-    total = np.concatenate(([0], np.cumsum(counts)))
-    if size < 2 * min_days or not total[-1]:
-        return [0, size]
+    size = counts.shape[1]
+    found = [[0, size] for _ in counts]
+    rows = np.flatnonzero(counts.any(axis=1))
+    if size < 2 * min_days or not len(rows):
+        return found
+    total = np.zeros((len(rows), size + 1))
+    np.cumsum(counts[rows], axis=1, out=total[:, 1:])
+    every = total[:, -1]
     # no span has more trips a day than the busiest short one, which bounds what cuts can gain
-    busiest = max((total[n:] - total[:-n]).max() / n for n in range(min_days, 2 * min_days) if n <= size)
-    most = total[-1] * np.log(busiest * size / total[-1])
-    if most < penalty:
-        return [0, size]
-    if most < 2 * penalty:  # one cut at most
-        cut = np.arange(min_days, size - min_days + 1)
-        left, right = total[cut], total[-1] - total[cut]
+    busiest = np.max([(total[:, n:] - total[:, :-n]).max(axis=1) / n for n in range(min_days, 2 * min_days) if n <= size], axis=0)
+    most = every * np.log(busiest * size / every)
+    cut = np.arange(min_days, size - min_days + 1)
+    for i in np.flatnonzero((most >= penalty) & (most < 2 * penalty)).tolist():  # one cut at most
+        left, right = total[i, cut], every[i] - total[i, cut]
         gain = left * np.log(np.maximum(left, 1) / cut) + right * np.log(np.maximum(right, 1) / (size - cut))
-        gain -= total[-1] * np.log(total[-1] / size) + penalty
-        return [0, int(cut[np.argmax(gain >= gain.max() - 1e-9)]), size] if gain.max() > 1e-9 else [0, size]
-    score, cuts, follow = np.full(size + 1, -np.inf), np.zeros(size + 1, dtype=int), np.full(size + 1, size)
-    score[size], cuts[size] = penalty, -1  # the end is no cut
-    length = np.log(np.arange(1, size + 1))
+        gain -= every[i] * np.log(every[i] / size) + penalty
+        if gain.max() > 1e-9:
+            found[rows[i]] = [0, int(cut[np.argmax(gain >= gain.max() - 1e-9)]), size]
+    many = np.flatnonzero(most >= 2 * penalty)
+    for part in (many[i : i + SERIES] for i in range(0, len(many), SERIES)):
+        for i, spans in zip(rows[part].tolist(), _search(total[part], penalty, min_days)):
+            found[i] = spans
+    return found
+
+
+def _search(total: np.ndarray, penalty: float, min_days: int) -> list[list[int]]:
+    """The best spans of series given as running totals: the best cuts of what is left from each
+    day on are found from the last day to the first, for all series at once."""
+    size = total.shape[1] - 1
+    score, cuts, follow = np.full(total.shape, -np.inf), np.zeros(total.shape, dtype=int), np.full(total.shape, size)
+    score[:, size], cuts[:, size] = penalty, -1  # the end is no cut
+    length, each = np.log(np.arange(1, size + 1)), np.arange(len(total))
+    # looking logarithms up is faster, as long as the table is small
+    logs = np.log(np.maximum(np.arange(total.max() + 1), 1)) if total.max() < 1 << 17 else None
+    total = total.astype(np.int64)
     for day in [*range(size - min_days, min_days - 1, -1), 0]:
-        trips = total[day + min_days :] - total[day]
-        value = trips * (np.log(np.maximum(trips, 1)) - length[min_days - 1 : size - day]) + score[day + min_days :] - penalty
-        best = np.flatnonzero(value >= value.max() - 1e-9 * max(1.0, abs(value.max()))) + day + min_days
-        follow[day] = best[np.argmin(cuts[best])]
-        score[day], cuts[day] = value[follow[day] - day - min_days], cuts[follow[day]] + 1
-    spans = [0]
-    while spans[-1] < size:
-        spans.append(int(follow[spans[-1]]))
-    return spans
+        trips = total[:, day + min_days :] - total[:, day, None]
+        value = np.log(np.maximum(trips, 1)) if logs is None else logs[trips]
+        value -= length[min_days - 1 : size - day]
+        value *= trips
+        value += score[:, day + min_days :]
+        value -= penalty
+        best = value.max(axis=1)
+        equal = value >= (best - 1e-9 * np.maximum(1.0, np.abs(best)))[:, None]
+        at = equal.argmax(axis=1)
+        for i in np.flatnonzero(np.count_nonzero(equal, axis=1) > 1).tolist():
+            ends = np.flatnonzero(equal[i])
+            at[i] = ends[np.argmin(cuts[i, ends + day + min_days])]
+        follow[:, day] = at + day + min_days
+        score[:, day], cuts[:, day] = value[each, at], cuts[each, follow[:, day]] + 1
+    found = []
+    for steps in follow.tolist():
+        spans = [0]
+        while spans[-1] < size:
+            spans.append(steps[spans[-1]])
+        found.append(spans)
+    return found
 
 
 def route_demand_breaks(clean: DataFrame, months: dict[str, list[str]], penalty: float = 15.0,
@@ -92,19 +127,20 @@ def route_demand_breaks(clean: DataFrame, months: dict[str, list[str]], penalty:
     """
     days = {fleet: _days(known) for fleet, known in months.items()}
     daily = in_file_month(clean).groupBy(*ROUTE, F.to_date("pickup_time").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    series = daily.groupBy(*ROUTE).agg(F.collect_list("day").alias("day"), F.collect_list("n").alias("n"))
+    series = daily.groupBy(*ROUTE).agg(F.collect_list(F.unix_date("day")).alias("day"), F.collect_list("n").alias("n"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = {fleet: {day: i for i, day in enumerate(known)} for fleet, known in days.items()}
+        numbers = {fleet: np.array(known, dtype="datetime64[D]").astype(np.int64) for fleet, known in days.items()}
         for batch in batches:
             rows = []
-            for fleet, start, end, day, n in batch.itertuples(index=False):
-                counts = np.zeros(len(days[fleet]), dtype=np.int64)
-                counts[[place[fleet][d] for d in day]] = n
-                spans = best_spans(counts, penalty, min_days)
-                for a, b in zip(spans, spans[1:]):
-                    trips = int(counts[a:b].sum())
-                    rows.append((fleet, start, end, days[fleet][a], days[fleet][b - 1], trips, trips / (b - a)))
+            for fleet, routes in batch.groupby("taxi_type"):
+                counts = np.zeros((len(routes), len(days[fleet])), dtype=np.int64)
+                row = np.repeat(np.arange(len(routes)), routes["day"].map(len))
+                counts[row, np.searchsorted(numbers[fleet], np.concatenate([*routes["day"]]))] = np.concatenate([*routes["n"]])
+                for start, end, own, spans in zip(routes["pickup_loc"], routes["dropoff_loc"], counts,
+                                                  all_best_spans(counts, penalty, min_days)):
+                    for a, b, trips in zip(spans, spans[1:], np.add.reduceat(own, spans[:-1]).tolist()):
+                        rows.append((fleet, start, end, days[fleet][a], days[fleet][b - 1], trips, trips / (b - a)))
             out = pd.DataFrame(rows, columns=[*ROUTE, "first_day", "last_day", "trips", "trips_per_day"])
             yield out.astype({"pickup_loc": "Int32", "dropoff_loc": "Int32"})
 
