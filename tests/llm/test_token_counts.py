@@ -1,0 +1,27 @@
+"""Token counts from remembered parts of texts against encoding whole texts."""
+
+import json
+import os
+
+import tokenizers
+
+from tripwise.llm import token_counts
+
+
+def test_repeated_parts_are_encoded_once_and_counts_are_those_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER), "rb") as file:
+        model = file.read()
+    assert token_counts._parts_at_blanks(json.loads(model))
+    whole = tokenizers.Tokenizer.from_str(model.decode())
+    asked = []
+
+    def count(parts):
+        asked.extend(parts)
+        return [len(whole.encode(part, add_special_tokens=False)) for part in parts]
+
+    # made up for the test: blanks in a row, special strings, short endings, other scripts
+    texts = ["", " ", "a  b", "it's 's x's", " lead", "tail ", "a \n b\tc", "x<|endoftext|> y <|endoftext|>", "é b é", "12 3.4 a b a b"]
+    counts = token_counts._remembering(count)
+    for _ in range(2):
+        assert counts(texts) == [len(whole.encode(text, add_special_tokens=False)) for text in texts]
+    assert len(asked) == len(set(asked))

@@ -10,8 +10,11 @@ text that is missing once, and appends the new counts.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from tripwise.llm.words import pieces
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 1024
+#: Distinct parts of texts whose counts a task remembers.
+REMEMBERED = 1 << 19
 CACHE_SCHEMA = "tokenizer string, content string, n_tokens long"
 
 
@@ -40,7 +45,33 @@ def _counter(name: str, model: bytes):
     tokenizer = tokenizers.Tokenizer.from_str(model.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    whole = lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return _remembering(whole) if _parts_at_blanks(json.loads(model)) else whole
+
+
+def _parts_at_blanks(settings: dict) -> bool:
+    """Whether a ``tokenizers`` file always begins a token at a blank between two printable characters."""
+    first = settings["pre_tokenizer"] or {}
+    return (settings["model"]["type"] == "BPE" and not settings["model"].get("dropout") and not settings["normalizer"]
+            and first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space", True)
+            and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+                        for token in settings["added_tokens"]))
+
+
+def _remembering(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """``count`` for whole texts that are cut at such blanks, so that a part that comes again is not encoded again."""
+    cut = re.compile("(?<=[!-~])(?= [!-~])").split
+    known: dict[str, int] = {}
+
+    def total(texts: list[str]) -> list[int]:
+        parts = [*map(cut, texts)]
+        if len(known) > REMEMBERED:
+            known.clear()
+        if new := list(set(chain.from_iterable(parts)) - known.keys()):
+            known.update(zip(new, count(new)))
+        return [sum(map(known.__getitem__, part)) for part in parts]
+
+    return total
 
 
 def stored_counts(spark: SparkSession, cache: str) -> DataFrame:
