@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from tripwise.llm import token_alignment as module
 from tripwise.llm.token_alignment import BYTE_LEVEL, PIECES, PairIndex, align_documents, aligned_documents, hash_slice
@@ -98,3 +100,27 @@ def test_empty_tables_and_tables_without_tokens(spark, tmp_path):
     report = aligned_documents(spark, str(tmp_path))
     assert sorted(map(tuple, report.collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
     assert report.columns[-1] == "groups_sha256"
+
+
+def test_tasks_get_small_batches(spark, capsys):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    def largest_batch():
+        long_rows = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000))
+        return long_rows.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+    class Watched(Workspace):
+        largest = []
+
+        def save(self, table, name, **options):
+            self.largest.append(largest_batch())
+            return super().save(table, name, **options)
+
+    usual = largest_batch()
+    table = spark.createDataFrame([(1, "some words"), (2, "more words")], "doc_id long, text string")
+    found = align_documents(table, *PATHS, Watched(spark, "test"))
+    assert max(Watched.largest) < 5 << 20 < usual == largest_batch()
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out  # no work is left for a time when batches are large again

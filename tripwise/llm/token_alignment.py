@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripwise.llm.storage import Workspace, read
+from tripwise.llm.storage import BATCH_BYTES, Workspace, read, setting
 from tripwise.llm.words import mix, pieces
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -40,6 +40,10 @@ FAN_IN = 64
 #: Links worked on at once, and distinct texts between blanks whose tokens a task remembers.
 LINKS = 1 << 18
 REMEMBERED = 1 << 17
+#: Such texts that are encoded together.
+TOGETHER = 1 << 8
+#: Bytes of texts or tokens that Spark hands to a task's Python worker at once; both sides hold such a batch in memory.
+BYTES_AT_ONCE = 4 << 20
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
@@ -79,7 +83,7 @@ class Vocabularies:
     """Byte lengths of both tokenizers' entries; a pair of ids is one number, its ``key``."""
 
     def __init__(self, a_bytes: list[bytes], b_bytes: list[bytes]):
-        self.a_length, self.b_length = (np.array([*map(len, x)]) for x in (a_bytes, b_bytes))
+        self.lengths = self.a_length, self.b_length = tuple(np.array([*map(len, x)]) for x in (a_bytes, b_bytes))
 
     def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where groups begin among the tokens ``a`` and ``b`` of the same bytes, with the ends of both."""
@@ -149,17 +153,35 @@ class Tokenizers:
         self._same = np.zeros(0, dtype=bool)  # whether their tokens' bytes are theirs
         self._tokens = [(np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)) for _ in range(2)]
 
-    def _learn(self, parts: list[str]) -> None:
-        encoded = [*map(self.a.encode_ordinary, parts)], self.b.encode([part[1:] for part in parts], num_threads=1)
+    def _encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
+        """The tokens of each text, which begins with a blank, and whether the bytes of both are the text's."""
+        encoded = [*map(self.a.encode_ordinary, texts)], self.b.encode([text[1:] for text in texts], num_threads=1)
         a, b = (x.__getitem__ for x in self.bytes)
-        same = [b"".join(map(a, x)) == b"".join(map(b, y)) == part.encode() for x, y, part in zip(*encoded, parts)]
-        self._same = np.concatenate((self._same, np.array(same)))
-        self._known.update(zip(parts, range(len(self._known), len(self._known) + len(parts))))
-        for k, rows in enumerate(encoded):
-            flat, first = self._tokens[k]
-            ends = first[-1] + np.cumsum([*map(len, rows)])
-            new = np.fromiter(chain.from_iterable(rows), dtype=np.int32, count=ends[-1] - first[-1])
-            self._tokens[k] = np.concatenate((flat, new)), np.concatenate((first, ends))
+        return *encoded, [b"".join(map(a, x)) == b"".join(map(b, y)) == text.encode() for x, y, text in zip(*encoded, texts)]
+
+    def _learn(self, parts: list[str]) -> None:
+        # where texts can be cut, parts can be joined: many are encoded as one text, unless its tokens are not its bytes
+        joined, alone = [], []
+        for part in parts:
+            (joined if self._cut and len(part) > 1 and "!" <= part[-1] <= "~" else alone).append(part)
+        blocks = [joined[i : i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
+        learnt, new = [], [([flat], [first]) for flat, first in self._tokens]
+        for block, *found, same in zip(blocks, *self._encode([*map("".join, blocks)])):
+            if not same:
+                alone += block
+                continue
+            learnt += block
+            part_ends = np.cumsum([len(part.encode()) for part in block])
+            for ids, length, (flat, first) in zip(found, self.vocabularies.lengths, new):
+                flat.append(np.array(ids, dtype=np.int32))
+                first.append(first[-1][-1] + np.searchsorted(np.cumsum(length[flat[-1]]), part_ends, side="right"))
+        *found, same = self._encode(alone)
+        for rows, (flat, first) in zip(found, new):
+            flat.append(np.fromiter(chain.from_iterable(rows), dtype=np.int32))
+            first.append(first[-1][-1] + np.cumsum([*map(len, rows)], dtype=np.int64))
+        self._same = np.concatenate((self._same, np.ones(len(learnt), dtype=bool), np.array(same, dtype=bool)))
+        self._known.update(zip(learnt + alone, range(len(self._known), len(self._known) + len(parts))))
+        self._tokens = [(np.concatenate(flat), np.concatenate(first)) for flat, first in new]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For A and B, the tokens of all texts and where each text's begin, with the end.
@@ -352,18 +374,24 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Wo
     A text that is null or empty, or that a tokenizer does not give back byte for byte, has
     no tokens: zeros and an empty ``groups``. Repeated rows count as documents of their own.
     """
+    with setting(docs.sparkSession, BATCH_BYTES, BYTES_AT_ONCE):
+        return _align(docs, read_models(byte_level, piece_model), work)
+
+
+def _align(docs: DataFrame, models: list[bytes], work: Workspace) -> DataFrame:
     spark = docs.sparkSession
-    models = read_models(byte_level, piece_model)
     tokens = work.save(tokenized(docs, models), "tokens")
     vocabularies = spark.sparkContext.broadcast(Tokenizers(*models).vocabularies)
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.int64)
+        seen = last = np.array([np.iinfo(np.int64).max])  # in order; no pair is that large
         for batch in batches:
             for _, keys in vocabularies.value.links(batch):
-                new = np.setdiff1d(keys, seen)
+                new = np.unique(keys)
+                new = new[seen[np.searchsorted(seen, new)] != new]
                 yield pa.RecordBatch.from_arrays([pa.array(new)], ["key"])
-                seen = np.union1d(seen, new) if len(seen) < SLICE_PAIRS * BLOCK_SLICES else new
+                seen = seen if len(seen) < SLICE_PAIRS * BLOCK_SLICES else last
+                seen = np.insert(seen, np.searchsorted(seen, new), new)
 
     pairs = work.save(tokens.select("a", "b").mapInArrow(distinct, "key long").distinct(), "pairs")
     slices = -(-pairs.count() // SLICE_PAIRS)
@@ -406,9 +434,8 @@ def align_documents(docs: DataFrame, byte_level: str, piece_model: str, work: Wo
         shared = spark.sparkContext.broadcast((_load(rows, first, slices), np.concatenate([*values, [0]])))
         last = first == blocks[-1]
         schema = StructType([f for f in scored.schema.fields if not (last and f.name in ("a", "b"))])
-        scored = scored.mapInArrow(_adder(shared, vocabularies, best, schema.names), schema)
-        if not last:
-            scored = work.save(scored, f"scored-{first}")
+        scored = work.save(scored.mapInArrow(_adder(shared, vocabularies, best, schema.names), schema), f"scored-{first}")
+        shared.unpersist()
     return scored.select(*[F.col(f"doc.`{c}`") for c in kept], "n_a", "n_b", "n_groups", "n_links", "n_best",
                          "count_sum", "groups")
 
