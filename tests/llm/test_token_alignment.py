@@ -81,6 +81,16 @@ def test_equals_brute_force(spark, monkeypatch, links, slice_pairs, block):
         assert row[1:] == expected, texts[row[0]]
 
 
+def test_pairs_do_not_depend_on_links_at_once(monkeypatch):
+    texts = [text or "" for text in made_up_texts()]
+    both = module.Tokenizers(*module.read_models(*PATHS))
+    usual = both.align(texts)
+    monkeypatch.setattr(module, "LINKS", 50)
+    assert both.align(texts) == usual
+    pairs, links, n_links = usual[0].to_pylist(), usual[1].to_pylist(), usual[5].to_pylist()
+    assert [*map(sum, links)] == n_links and all(row == sorted(set(row)) for row in pairs)
+
+
 def test_hash_is_minimal_and_perfect():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 31, 30_000))
     parts = [keys[module._slice_of(keys, 5) == i] for i in range(5)]

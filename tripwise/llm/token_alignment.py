@@ -9,7 +9,7 @@ The distinct linked pairs are numbered without gaps by a minimal perfect hash fu
 It takes about three bits a pair, is built slice by slice in tasks, and turns corpus counts
 into plain vectors: tasks add up dense vectors indexed by hash, and the vectors are summed
 in a tree. The pairs themselves are kept at their hashes, so every lookup is verified. A
-second pass aligns the documents again and looks up the counts of their pairs. Pairs are
+second pass looks up the counts of each document's pairs, which are kept from its alignment. Pairs are
 handled in blocks of bounded size, however many there are.
 """
 
@@ -39,7 +39,7 @@ BLOCK_SLICES = 1 << 8
 FAN_IN = 64
 #: Links worked on at once, and distinct texts between blanks whose tokens a task remembers.
 LINKS = 1 << 18
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 #: Such texts that are encoded together.
 TOGETHER = 1 << 8
 #: Bytes of texts or tokens that Spark hands to a task's Python worker at once; both sides hold such a batch in memory.
@@ -115,15 +115,22 @@ class Vocabularies:
             yield row[part], a[part] * len(self.b_length) + b[_ranges(first[i:k], width[i:k])]
             i = k
 
-    def pairs_by_row(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """The keys in each row of a batch, once a row."""
+    def pairs(self, batch: pa.RecordBatch) -> list[pa.ListArray]:
+        """The keys in each row of a batch, once a row and in order, and how many links each has there."""
         size = len(self.a_length) * len(self.b_length)
-        open_row = np.zeros(0, dtype=np.int64)  # of a row that goes on in the next part
+        found = [(np.zeros(0, dtype=np.int64),) * 2]  # rows and keys as one number, and links
         for row, key in self.links(batch):
-            code = np.setdiff1d(row * size + key, open_row)
-            yield code % size
-            both = np.concatenate((open_row, code))
-            open_row = both[both // size == row[-1]]
+            # the last row may go on in the next part
+            codes, counts = map(np.concatenate, zip(found.pop(), np.unique(row * size + key, return_counts=True)))
+            order = np.argsort(codes, kind="stable")
+            codes, counts = codes[order], counts[order]
+            new = np.flatnonzero(np.diff(codes, prepend=-1))
+            codes, counts = codes[new], np.add.reduceat(counts, new)
+            done = np.searchsorted(codes, row[-1] * size)
+            found += (codes[:done], counts[:done]), (codes[done:], counts[done:])
+        codes, counts = map(np.concatenate, zip(*found))
+        first = pa.array(np.searchsorted(codes, np.arange(len(batch) + 1) * size).astype(np.int32))
+        return [pa.ListArray.from_arrays(first, pa.array(x)) for x in (codes % size, counts)]
 
 
 class Tokenizers:
@@ -204,7 +211,7 @@ class Tokenizers:
         return found
 
     def align(self, texts: list[str]) -> list[pa.Array]:
-        """The tokens of both (lists) and, for each text, the columns ``COUNTS``."""
+        """For each text its pairs of linked tokens (lists of keys and of links), and the columns ``COUNTS``."""
         (a, a_first), (b, b_first) = self.encode(texts)
         a_cut, b_cut = self.vocabularies.cuts(a, b)
         a_size, b_size = np.diff(a_cut), np.diff(b_cut)
@@ -222,6 +229,7 @@ class Tokenizers:
             digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
         lists = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids))
                  for ids, first in ((a, a_first), (b, b_first))]
+        lists = self.vocabularies.pairs(pa.RecordBatch.from_arrays(lists, ["a", "b"]))
         return lists + [pa.array(np.diff(x)) for x in (a_first, b_first, first_group, links)] + [pa.array(digests, pa.string())]
 
 
@@ -234,14 +242,15 @@ def read_models(byte_level: str, piece_model: str) -> list[bytes]:
 
 
 def tokenized(docs: DataFrame, models: list[bytes]) -> DataFrame:
-    """``docs`` as ``doc`` (its columns but ``text``), with token ids ``a`` and ``b`` and what the alignment counts.
+    """``docs`` as ``doc`` (its columns but ``text``), with its pairs of linked tokens and what the alignment counts.
 
+    ``pairs`` holds each linked pair's key once, ``links`` how many links it has in the text.
     ``groups`` is the SHA-256 of the groups in text form, or empty without tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     other = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
     rows = docs.select(other.alias("doc"), "text")
-    schema = StructType([rows.schema["doc"], *StructType.fromDDL(f"a array<int>, b array<int>, {COUNTS}").fields])
+    schema = StructType([rows.schema["doc"], *StructType.fromDDL(f"pairs array<long>, links array<long>, {COUNTS}").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = None
@@ -386,14 +395,13 @@ def _align(docs: DataFrame, models: list[bytes], work: Workspace) -> DataFrame:
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = last = np.array([np.iinfo(np.int64).max])  # in order; no pair is that large
         for batch in batches:
-            for _, keys in vocabularies.value.links(batch):
-                new = np.unique(keys)
-                new = new[seen[np.searchsorted(seen, new)] != new]
-                yield pa.RecordBatch.from_arrays([pa.array(new)], ["key"])
-                seen = seen if len(seen) < SLICE_PAIRS * BLOCK_SLICES else last
-                seen = np.insert(seen, np.searchsorted(seen, new), new)
-
-    pairs = work.save(tokens.select("a", "b").mapInArrow(distinct, "key long").distinct(), "pairs")
+            new = np.unique(batch.column("pairs").flatten().to_numpy())
+            new = new[seen[np.searchsorted(seen, new)] != new]
+            yield pa.RecordBatch.from_arrays([pa.array(new)], ["key"])
+            seen = seen if len(seen) < SLICE_PAIRS * BLOCK_SLICES else last
+            seen = np.insert(seen, np.searchsorted(seen, new), new)
+
+    pairs = work.save(tokens.select("pairs").mapInArrow(distinct, "key long").distinct(), "pairs")
     slices = -(-pairs.count() // SLICE_PAIRS)
     index = work.save(_build_slices(pairs, slices), "index")
     blocks = range(0, slices, BLOCK_SLICES)
@@ -408,15 +416,14 @@ def _align(docs: DataFrame, models: list[bytes], work: Workspace) -> DataFrame:
             known = shared.value
             counts = np.zeros(len(known.keys), dtype=np.int64)
             for batch in batches:
-                for keys in vocabularies.value.pairs_by_row(batch):
-                    found = known.find(keys)
-                    counts += np.bincount(found[found >= 0], minlength=len(counts))
+                found = known.find(batch.column("pairs").flatten().to_numpy())
+                counts += np.bincount(found[found >= 0], minlength=len(counts))
             for i, (a, b) in enumerate(zip(known.key_start[:-1].tolist(), known.key_start[1:].tolist())):
                 if counts[a:b].any():
                     yield pa.RecordBatch.from_arrays([pa.array([known.first + i]), pa.array([counts[a:b].tobytes()])],
                                                      ["slice", "counts"])
 
-        vectors = tokens.select("a", "b").mapInArrow(count, "slice long, counts binary").withColumn(
+        vectors = tokens.select("pairs").mapInArrow(count, "slice long, counts binary").withColumn(
             "branch", F.floor(F.spark_partition_id() / FAN_IN))
         _summed(vectors).write.mode("append").parquet(work.path("counts"))
         shared.unpersist()
@@ -433,7 +440,7 @@ def _align(docs: DataFrame, models: list[bytes], work: Workspace) -> DataFrame:
         values = [np.frombuffer(x, np.int64) for x in rows.sort_by("slice")["counts"].to_pylist()]
         shared = spark.sparkContext.broadcast((_load(rows, first, slices), np.concatenate([*values, [0]])))
         last = first == blocks[-1]
-        schema = StructType([f for f in scored.schema.fields if not (last and f.name in ("a", "b"))])
+        schema = StructType([f for f in scored.schema.fields if not (last and f.name in ("pairs", "links"))])
         scored = work.save(scored.mapInArrow(_adder(shared, vocabularies, best, schema.names), schema), f"scored-{first}")
         shared.unpersist()
     return scored.select(*[F.col(f"doc.`{c}`") for c in kept], "n_a", "n_b", "n_groups", "n_links", "n_best",
@@ -463,10 +470,11 @@ def _adder(shared, vocabularies, best, names: list[str]) -> Callable[[Iterator[p
         size = len(vocabularies.value.b_length)
         for batch in batches:
             sums = [batch.column("n_best").to_numpy().copy(), batch.column("count_sum").to_numpy().copy()]
-            for row, key in vocabularies.value.links(batch):
-                value = counts[known.find(key)]  # the last one, 0, where the pair is in another block
-                np.add.at(sums[0], row[(value > 0) & (value == best.value[key // size])], 1)
-                np.add.at(sums[1], row, value)
+            key, links = (batch.column(c).flatten().to_numpy() for c in ("pairs", "links"))
+            row = np.repeat(np.arange(len(batch)), batch.column("pairs").value_lengths().to_numpy())
+            value = counts[known.find(key)]  # the last one, 0, where the pair is in another block
+            np.add.at(sums[0], row, links * ((value > 0) & (value == best.value[key // size])))
+            np.add.at(sums[1], row, links * value)
             columns = dict(zip(batch.schema.names, batch.columns)) | {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
             yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
 
