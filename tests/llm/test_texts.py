@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tripwise.llm.decontamination import benchmark_hits, without_contaminated
+from tripwise.llm.decontamination import WORD_BYTES, benchmark_hits, without_contaminated
 from tripwise.llm.language_model import backoff_weights, discounts, document_scores, score_texts
 from tripwise.llm.line_dedup import remove_repeated_lines
 from tripwise.llm.quality_classifier import _text_features, fit_quality_model, score_quality
@@ -22,6 +23,7 @@ from tripwise.llm.source_mixing import mix_sources
 from tripwise.llm.storage import Workspace
 from tripwise.llm.substring_dedup import remove_repeats
 from tripwise.llm.token_counts import count_tokens, stored_counts
+from tripwise.llm.words import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, seed string, mix string"
 
@@ -280,6 +282,28 @@ def test_classifier_finds_unlabelled_bad_documents(spark):
     assert score_quality(docs, labels.limit(0)).where("accepted").count() == 601
 
 
+def test_text_features_cost_little_more_than_hashing_the_words():
+    rng = np.random.default_rng(3)
+    made = [" ".join(f"{w}word" for w in rng.integers(50_000, size=200)) for _ in range(700)]
+    buffer, offsets = np.frombuffer("".join(made).encode(), np.uint8), np.cumsum([0, *map(len, made)])
+
+    def seconds(work):
+        times = []
+        for _ in range(7):
+            start = time.process_time()
+            work()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    hashing = seconds(lambda: Texts(buffer, offsets, WORD_BYTES, lower=True).hashes())
+    assert seconds(lambda: _text_features(buffer, offsets)) < 4 * hashing
+    found = _text_features(buffer, offsets)
+    for i, text in enumerate(made[:50]):
+        parts = {w[:n] for w in text.split() for n in (None, 4, 5)}
+        alone = [_text_features(np.frombuffer(p.encode(), np.uint8), np.array([0, len(p)])).index for p in parts]
+        assert found.index[found.first[i] : found.first[i + 1]].tolist() == sorted(set(np.concatenate(alone).tolist()))
+
+
 @pytest.mark.parametrize("job", [remove_repeats, remove_repeated_lines, one_per_group, mix_sources])
 def test_results_do_not_depend_on_how_files_are_split(spark, rows, tmp_path, job):
     rows.repartition(7).write.parquet(str(tmp_path / "docs"))
